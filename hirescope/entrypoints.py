@@ -7,10 +7,15 @@ the query's DataFrame without running it, so callers choose the sink.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from hirescope.operators import inject, prepare, sampling
 from hirescope.plans import context, funnel, offers, profiling, quality, recruiters, representation, sources, time_to_fill
-from hirescope.schema import Tables, open_tables
-from hirescope.session import prepare_session
+from hirescope.schema import Tables, open_tables, read_parquet_table
+from hirescope.session import prepare_session, run_dir
+from hirescope.sources import export
+from hirescope.sources import tables as store
+from hirescope.streaming import feed
 
 
 def _open(spark: SparkSession, tables_dir: str) -> Tables:
@@ -489,3 +494,128 @@ def dq_filled_requisitions_have_at_least_one_hire(spark: SparkSession, tables_di
 
 def dq_offer_seniority_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.rule_violations(_open(spark, tables_dir), "dq_offer_seniority_consistency")
+
+
+# preparation, sampling and defect injection
+
+def sample_exact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _open(spark, tables_dir)
+    return sampling.sample_exact(t.cands, "id", 100, seed=42).select("id", "first_name", "last_name", "email")
+
+
+def sample_by_quota(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Up to headcount applications per filled requisition."""
+    t = _open(spark, tables_dir)
+    filled = t.reqs.where(F.col("status") == "filled").select(F.col("id").alias("requisition_id"), "headcount")
+    rows = t.apps.select("id", "requisition_id", "candidate_id").join(filled, "requisition_id")
+    return sampling.sample_by_quota(rows, "requisition_id", "headcount", "id", seed=42).select(
+        "requisition_id", "id", "candidate_id")
+
+
+def assign_period_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return prepare.assign_period_codes(_open(spark, tables_dir).reqs)
+
+
+def unique_slugs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return prepare.unique_slugs(_open(spark, tables_dir).cands)
+
+
+def inject_nulls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    reqs = _open(spark, tables_dir).reqs
+    return inject.inject_nulls(reqs, "department", 0.01, seed=42).select("id", "req_code", "department", "status")
+
+
+def inject_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    cands = _open(spark, tables_dir).cands
+    return inject.inject_near_duplicates(cands, 0.02, seed=42).select("id", "first_name", "last_name", "email", "phone")
+
+
+def inject_backdating(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _open(spark, tables_dir)
+    return inject.inject_backdating(t.stages, t.apps, 0.005, seed=42).select("id", "application_id", "entered_at")
+
+
+def inject_reordering(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _open(spark, tables_dir)
+    return inject.inject_reordering(t.stages, 0.01, seed=42).select("id", "application_id", "stage_order")
+
+
+def inject_orphans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _open(spark, tables_dir)
+    pool = context.applications_without_offer_stage(t)
+    return inject.inject_orphans(t.offers, pool, t.apps, 0.003, seed=42).select(
+        "id", "application_id", "offer_version", "status")
+
+
+# sources and sinks
+
+def read_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    prepare_session(spark)
+    return store.read_table(spark, "applications", f"{tables_dir.rstrip('/')}/applications.parquet", "parquet")
+
+
+def validate_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return store.validate_load(_open(spark, tables_dir))
+
+
+def append_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Append all applications to a new applications table; orphan rows make the batch fail validation."""
+    t = _open(spark, tables_dir)
+    target = f"{run_dir(spark, 'append_table')}/applications"
+    parents = {"candidates": t.cands, "job_requisitions": t.reqs}
+    return store.append_table(t.apps, "applications", target, parents)
+
+
+def replace_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _open(spark, tables_dir)
+    target = f"{run_dir(spark, 'replace_table')}/offers"
+    stored = store.replace_table(t.offers, "offers", target)
+    return stored.select("id", "application_id", "offer_version", "status", "base_salary", "offer_sent_at",
+                         "offer_responded_at", "decline_reason")
+
+
+def export_tables_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _open(spark, tables_dir)
+    return export.export_tables_csv(t, run_dir(spark, "export_tables_csv"))
+
+
+def export_reports_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _open(spark, tables_dir)
+    return export.export_reports_csv(t, run_dir(spark, "export_reports_csv"))
+
+
+# stage feed
+
+def _land_feed(spark: SparkSession, tables_dir: str, job: str) -> tuple[str, DataFrame]:
+    work = run_dir(prepare_session(spark), job)
+    feed.land_stage_feed(spark, tables_dir, f"{work}/landed", f"{work}/_checkpoint", file_glob="stage_feed.parquet")
+    return work, feed.read_landed(spark, f"{work}/landed")
+
+
+def conform_stage_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    prepare_session(spark)
+    return feed.conformed_view(read_parquet_table(spark, tables_dir, "stage_feed"))
+
+
+def ingest_stage_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the feed in, quarantine invalid changes and upsert the rest into the stage table."""
+    t = _open(spark, tables_dir)
+    work, landed = _land_feed(spark, tables_dir, "ingest_stage_feed")
+    stages, quarantine = feed.upsert_stages(t.stages, landed, t.apps)
+    quarantine.write.mode("errorifexists").parquet(f"{work}/quarantine")
+    return store.replace_table(stages, "pipeline_stages", f"{work}/pipeline_stages").select(*feed.STAGE_COLUMNS)
+
+
+def feed_quality_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _open(spark, tables_dir)
+    work, landed = _land_feed(spark, tables_dir, "feed_quality_by_day")
+    out = feed.feed_quality_by_day(landed, t.apps)
+    out.write.mode("errorifexists").parquet(f"{work}/daily_checks")
+    return spark.read.parquet(f"{work}/daily_checks")
+
+
+def stage_changes_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    work, landed = _land_feed(spark, tables_dir, "stage_changes_by_day")
+    out = feed.stage_changes_by_day(landed, final=True)
+    out.write.mode("errorifexists").parquet(f"{work}/daily_changes")
+    return spark.read.parquet(f"{work}/daily_changes")
