@@ -9,8 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hirescope import jobs
 from hirescope.operators import inject, prepare, sampling
-from hirescope.plans import context, funnel, offers, profiling, quality, recruiters, representation, sources, time_to_fill
+from hirescope.plans import (
+    context, funnel, modeling, offers, people, profiling, quality, recruiters, representation, sources, time_to_fill,
+)
 from hirescope.schema import Tables, open_tables, read_parquet_table
 from hirescope.session import prepare_session, run_dir
 from hirescope.sources import export
@@ -619,3 +622,45 @@ def stage_changes_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = feed.stage_changes_by_day(landed, final=True)
     out.write.mode("errorifexists").parquet(f"{work}/daily_changes")
     return spark.read.parquet(f"{work}/daily_changes")
+
+
+# people, models and batch jobs
+
+def candidate_entity_resolution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return people.candidate_entity_resolution(_open(spark, tables_dir))
+
+
+def candidate_dedup_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge applications onto surviving candidate records and write the merged table."""
+    t = _open(spark, tables_dir)
+    persons = people.candidate_entity_resolution(t).checkpoint(eager=True)
+    merged = people.merge_applications(t.apps, persons)
+    target = f"{run_dir(spark, 'candidate_dedup_merge')}/applications"
+    merged.write.mode("errorifexists").parquet(target)
+    return spark.read.parquet(target).select("id", "original_candidate_id", "candidate_id", "requisition_id", "status")
+
+
+def ttf_survival(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return modeling.ttf_survival(_open(spark, tables_dir))
+
+
+def source_hire_odds_adjusted(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return modeling.source_hire_odds_adjusted(_open(spark, tables_dir))
+
+
+def approx_stage_duration_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return modeling.approx_stage_duration_quantiles(_open(spark, tables_dir))
+
+
+def approx_distinct_candidates_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return modeling.approx_distinct_candidates_by_month(_open(spark, tables_dir))
+
+
+def quality_gated_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _open(spark, tables_dir)
+    work = run_dir(spark, "quality_gated_publish")
+    return jobs.publish_if_clean(t, f"{work}/released", quality.DEFAULT_AS_OF, work_dir=work)
+
+
+def nightly_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return jobs.nightly_refresh(spark, tables_dir, run_dir(spark, "nightly_refresh"))
