@@ -35,6 +35,8 @@ CSV_OPTIONS = {
     "nullValue": "",
     "dateFormat": "yyyy-MM-dd",
 }
+# Stands in for a quoted empty field while reading, so it is not taken for NULL.
+EMPTY_MARK = "\u0000empty\u0000"
 CSV_WRITE_TIMESTAMP = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 CSV_READ_TIMESTAMP = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
 
@@ -59,13 +61,20 @@ def read_table(spark: SparkSession, name: str, location: str, fmt: str = "parque
     if fmt == "parquet":
         return spark.read.schema(spec.schema).parquet(location)
     if fmt == "csv":
-        return (
+        raw = (
             spark.read.schema(spec.schema)
             .options(**CSV_OPTIONS)
             .option("timestampNTZFormat", CSV_READ_TIMESTAMP)
+            .option("emptyValue", EMPTY_MARK)
             .option("mode", "FAILFAST")
             .csv(location)
         )
+        # A quoted empty field ("") is an empty string; a bare empty field is NULL.
+        return raw.select(*[
+            F.when(F.col(f.name) == EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+            if f.dataType.typeName() == "string" else F.col(f.name)
+            for f in spec.schema.fields
+        ])
     raise ValueError(f"unknown format {fmt!r}")
 
 
