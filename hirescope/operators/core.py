@@ -109,21 +109,32 @@ def duplicate_groups(df: DataFrame, keys: Mapping[str, str | Column], count_name
 
 
 def sequence_violations(df: DataFrame, key: str, position: str, order: Sequence[str | Column]) -> DataFrame:
-    """Distinct keys where some row's stored position differs from its row number under ``order``."""
-    w = Window.partitionBy(key).orderBy(*_cols(order))
+    """Distinct keys where some row's stored position differs from its row number under ``order``.
+
+    Rows are numbered by a range-partitioned global sort (``number_within``), so
+    a key holding a large share of all rows is spread over many tasks instead of
+    one window partition.
+    """
+    from hirescope.operators.sampling import number_within
+
+    extra = [c for c in order if isinstance(c, str) and c not in (key, position)]
+    rows = df.select(key, position, *extra)
+    numbered = number_within(rows, [key], order, "_rn")
     return (
-        df.select(key, position, *[c for c in order if isinstance(c, str) and c not in (key, position)])
-        .withColumn("_rn", F.row_number().over(w))
-        .where(F.col(position).isNull() | (F.col(position) != F.col("_rn")))
+        numbered.where(F.col(position).isNull() | (F.col(position) != F.col("_rn")))
         .select(key)
         .distinct()
     )
 
 
 def latest_rows(df: DataFrame, key: str, order: str) -> DataFrame:
-    """Rows at each key's maximum ``order``, keeping ties."""
-    w = Window.partitionBy(key)
-    return df.withColumn("_max", F.max(order).over(w)).where(F.col(order) == F.col("_max")).drop("_max")
+    """Rows at each key's maximum ``order``, keeping ties.
+
+    The maximum is a partial aggregate per key, joined back, so a hot key is
+    never sorted or windowed in one task.
+    """
+    top = df.groupBy(key).agg(F.max(order).alias(order))
+    return df.join(top, [key, order], "left_semi")
 
 
 def version_pairs(df: DataFrame, key: str, version: str, a: int = 1, b: int = 2, cols: Sequence[str] = ()) -> DataFrame:

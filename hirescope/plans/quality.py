@@ -8,8 +8,11 @@ the verdict.
 
 Rules that test one row of one table at a time carry that test as a column
 predicate.  The scorecard evaluates all of a table's row predicates in a
-single ``count_if`` aggregate, so each table is scanned once for them, and
-evaluates the join-based rules as separate counts in the same Spark job.
+single ``count_if`` aggregate, so each table is scanned once for them; rules
+that need the same join (applications with per-application stage and offer
+flags, offers with their application and requisition, stage rows with their
+application, applications with their requisition) are counted in one pass over
+that join.  The rest are counted from their own outputs, all in one Spark job.
 """
 
 from __future__ import annotations
@@ -351,16 +354,112 @@ def rule_violations(t: Tables, name: str, as_of: dt.datetime = DEFAULT_AS_OF) ->
     return RULES_BY_NAME[name].violations(t, as_of)
 
 
+def _stage_flags(t: Tables) -> DataFrame:
+    """One row per application id with what its stage rows show."""
+    return t.stages.groupBy(_c("application_id").alias("id")).agg(
+        F.max(_c("stage_name") == "hired").alias("_hired_stage"),
+        F.max(_c("stage_name") == "offer").alias("_offer_stage"),
+        F.max(_c("outcome") == "rejected").alias("_rejected"),
+        F.max(_c("outcome") == "withdrew").alias("_withdrew"),
+        F.max(_c("outcome").isin("hired", "rejected", "withdrew")).alias("_terminal"),
+    )
+
+
+def _no(flag: str) -> Column:
+    return ~F.coalesce(_c(flag), F.lit(False))
+
+
+def _application_status_counts(t: Tables, as_of: dt.datetime) -> DataFrame:
+    """Status/stage/offer consistency rules in one pass over applications with per-application flags."""
+    offers = t.offers.groupBy(_c("application_id").alias("id")).agg(
+        F.max(_c("status") == "accepted").alias("_accepted"))
+    j = t.apps.select("id", "status").join(_stage_flags(t), "id", "left").join(offers, "id", "left")
+    s = _c("status")
+    return j.agg(
+        F.count_if((s == "hired") & _no("_hired_stage")).alias("dq_hired_application_has_hired_stage"),
+        F.count_if((s == "rejected") & _no("_rejected")).alias("dq_rejected_application_has_rejected_outcome"),
+        F.count_if((s == "withdrawn") & _no("_withdrew")).alias("dq_withdrawn_application_has_withdrew_outcome"),
+        F.count_if((s == "active") & F.coalesce(_c("_terminal"), F.lit(False))).alias(
+            "dq_active_applications_have_no_terminal_outcome"),
+        F.count_if((s == "hired") & _no("_accepted")).alias("dq_hired_applications_have_offer"),
+    )
+
+
+def _offer_counts(t: Tables, as_of: dt.datetime) -> DataFrame:
+    """Offer rules in one pass over offers joined to stage flags, applications and requisitions."""
+    flags = _stage_flags(t).select(_c("id").alias("application_id"), "_offer_stage")
+    apps = t.apps.select(_c("id").alias("application_id"), "requisition_id", _c("status").alias("_app_status"),
+                         F.lit(True).alias("_app"))
+    reqs = t.reqs.select(_c("id").alias("requisition_id"), "seniority_level", "salary_range_min", "salary_range_max",
+                         F.lit(True).alias("_req"))
+    j = (t.offers.select("application_id", "offer_version", "status", "base_salary")
+         .join(flags, "application_id", "left").join(apps, "application_id", "left")
+         .join(reqs, "requisition_id", "left"))
+    floors = F.create_map(*[x for k, v in SENIORITY_SALARY_FLOOR.items() for x in (F.lit(k), F.lit(v))])
+    v1, band_set = _c("offer_version") == 1, _c("salary_range_min").isNotNull() & _c("salary_range_max").isNotNull()
+    outside = (_c("base_salary") < _c("salary_range_min") * F.lit(0.9).cast("decimal(2,1)")) | (
+        _c("base_salary") > _c("salary_range_max") * F.lit(1.1).cast("decimal(2,1)"))
+    return j.agg(
+        F.count_if(_c("_app").isNull()).alias("dq_no_orphan_offers_to_applications"),
+        F.count_if(_no("_offer_stage")).alias("dq_offers_have_offer_stage"),
+        F.count_if((_c("offer_version") == 2) & (_c("status") == "accepted")
+                   & _c("_app_status").isin("rejected", "withdrawn")).alias("dq_v2_accepted_matches_application_status"),
+        F.count_if(_c("_req") & v1 & band_set & outside).alias("dq_offer_salary_within_requisition_band"),
+        F.count_if(_c("_req") & (_c("base_salary") < F.try_element_at(floors, _c("seniority_level")))).alias(
+            "dq_offer_seniority_consistency"),
+    )
+
+
+def _stage_row_counts(t: Tables, as_of: dt.datetime) -> DataFrame:
+    """Stage rows against their application: orphans and visits entered before the application."""
+    apps = t.apps.select(_c("id").alias("application_id"), "applied_at", F.lit(True).alias("_app"))
+    j = t.stages.select("application_id", "entered_at").join(apps, "application_id", "left")
+    return j.agg(
+        F.count_if(_c("_app").isNull()).alias("dq_no_orphan_stages"),
+        F.count_if(_c("entered_at") < _c("applied_at")).alias("dq_stage_after_application"),
+    )
+
+
+def _application_role_counts(t: Tables, as_of: dt.datetime) -> DataFrame:
+    """Applications against their requisition: orphans and applications dated before the opening."""
+    reqs = t.reqs.select(_c("id").alias("requisition_id"), "opened_at", F.lit(True).alias("_req"))
+    j = t.apps.select("requisition_id", "applied_at").join(reqs, "requisition_id", "left")
+    return j.agg(
+        F.count_if(_c("_req").isNull()).alias("dq_no_orphan_applications_to_requisitions"),
+        F.count_if(_c("applied_at") < _c("opened_at")).alias("dq_application_after_requisition_opened"),
+    )
+
+
+# Rules counted together because they share one join; the counts equal those of the rules' own outputs.
+FUSED_COUNTS = (_application_status_counts, _offer_counts, _stage_row_counts, _application_role_counts)
+
+
+def _stacked(counts: DataFrame, names: list[str]) -> DataFrame:
+    stack = ", ".join(f"'{n}', `{n}`" for n in names)
+    return counts.selectExpr(f"stack({len(names)}, {stack}) as (rule, violations)")
+
+
 def scorecard(t: Tables, as_of: dt.datetime = DEFAULT_AS_OF, rules: list[Rule] | None = None) -> DataFrame:
     """One row per rule: rule, category, severity, violations, tolerance, verdict.
 
-    All counts run in one Spark job.  Single-row rules share one aggregate per table.
+    All counts run in one Spark job.  Single-row rules share one aggregate per
+    table, and rules that need the same join share one pass over it.
     """
     rules = RULES if rules is None else rules
+    wanted = {r.name for r in rules}
     spark = t.spark
     parts: list[DataFrame] = []
+    covered: set[str] = set()
+    for fused in FUSED_COUNTS:
+        counts = fused(t, as_of)
+        names = [n for n in counts.columns if n in wanted]
+        if names:
+            parts.append(_stacked(counts.select(*names), names))
+            covered.update(names)
     by_table: dict[str, list[Rule]] = {}
     for r in rules:
+        if r.name in covered:
+            continue
         if r.row_test is not None:
             by_table.setdefault(r.row_test[0], []).append(r)
         else:
@@ -368,13 +467,13 @@ def scorecard(t: Tables, as_of: dt.datetime = DEFAULT_AS_OF, rules: list[Rule] |
                          .select(F.lit(r.name).alias("rule"), "violations"))
     for table, group in by_table.items():
         counts = _table(t, table).agg(*[F.count_if(r.row_test[1](as_of)).alias(r.name) for r in group])
-        stack = ", ".join(f"'{r.name}', `{r.name}`" for r in group)
-        parts.append(counts.selectExpr(f"stack({len(group)}, {stack}) as (rule, violations)"))
+        parts.append(_stacked(counts, [r.name for r in group]))
     counts = reduce(DataFrame.unionByName, parts)
     meta = spark.createDataFrame(
         [(r.name, r.category, r.severity, r.tolerance) for r in rules],
         "rule string, category string, severity string, tolerance bigint",
     )
+    # The metadata has one row per rule: a fixed, small size.
     out = F.broadcast(meta).join(counts, "rule")
     return out.select(
         "rule", "category", "severity", F.col("violations").cast("long").alias("violations"), "tolerance",

@@ -93,3 +93,13 @@ def test_planted_faults_are_caught(spark):
                  "dq_stage_after_application", "dq_stage_exited_after_entered",
                  "dq_active_applications_have_no_terminal_outcome"):
         assert card[rule] == 1, rule
+
+
+def test_scorecard_counts_equal_each_rules_rows(spark, sf_dir):
+    from hirescope.schema import open_tables
+
+    t = open_tables(spark, sf_dir)
+    card = {r["rule"]: r["violations"] for r in quality.scorecard(t).collect()}
+    assert len(card) == 39
+    for rule in quality.RULES:
+        assert card[rule.name] == rule.violations(t).count(), rule.name
