@@ -93,35 +93,37 @@ def _c(name: str) -> Column:
 @_register("dq_no_orphan_applications_to_candidates", "referential")
 def no_orphan_applications_to_candidates(t: Tables, as_of: dt.datetime) -> DataFrame:
     """Applications whose candidate does not exist."""
-    return unmatched(t.apps.select("id", "candidate_id"), t.cands.select(_c("id").alias("candidate_id")), "candidate_id")
+    return unmatched(t.apps.select("id", "candidate_id"), t.cands.select(_c("id").alias("candidate_id")),
+                     "candidate_id").select("id", "candidate_id")
 
 
 @_register("dq_no_orphan_applications_to_requisitions", "referential")
 def no_orphan_applications_to_requisitions(t: Tables, as_of: dt.datetime) -> DataFrame:
     """Applications whose requisition does not exist."""
     return unmatched(t.apps.select("id", "requisition_id"), t.reqs.select(_c("id").alias("requisition_id")),
-                     "requisition_id")
+                     "requisition_id").select("id", "requisition_id")
 
 
 @_register("dq_no_orphan_stages", "referential")
 def no_orphan_stages(t: Tables, as_of: dt.datetime) -> DataFrame:
     """Stage rows whose application does not exist."""
     return unmatched(t.stages.select("id", "application_id"), t.apps.select(_c("id").alias("application_id")),
-                     "application_id")
+                     "application_id").select("id", "application_id")
 
 
 @_register("dq_no_orphan_offers_to_applications", "referential")
 def no_orphan_offers_to_applications(t: Tables, as_of: dt.datetime) -> DataFrame:
     """Offers whose application does not exist."""
     return unmatched(t.offers.select("id", "application_id"), t.apps.select(_c("id").alias("application_id")),
-                     "application_id")
+                     "application_id").select("id", "application_id")
 
 
 @_register("dq_offers_have_offer_stage", "referential", "info", 20)
 def offers_have_offer_stage(t: Tables, as_of: dt.datetime) -> DataFrame:
     """Offers whose application never had an offer stage (including offers without an application)."""
     offer_stages = t.stages.where(_c("stage_name") == "offer").select("application_id")
-    return unmatched(t.offers.select("id", "application_id"), offer_stages, "application_id")
+    return unmatched(t.offers.select("id", "application_id"), offer_stages, "application_id").select(
+        "id", "application_id")
 
 
 _row_rule("dq_referral_applications_have_referrer_name", "referential", "applications",
