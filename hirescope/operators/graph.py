@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 
 def min_label_components(members: DataFrame, node: str = "node", group: str = "group",
-                         max_rounds: int = 50) -> DataFrame:
+                         max_rounds: int = 1000) -> DataFrame:
     """Connected components of a node-group membership table.
 
     ``members`` has one row per (node, group) membership; nodes must be
@@ -37,5 +37,5 @@ def min_label_components(members: DataFrame, node: str = "node", group: str = "g
         changed = updated.where("_changed").limit(1).count()
         labels = updated.drop("_changed")
         if changed == 0:
-            break
-    return labels.select(F.col("node"), F.col("label").alias("component"))
+            return labels.select(F.col("node"), F.col("label").alias("component"))
+    raise RuntimeError(f"components did not settle within {max_rounds} rounds")
