@@ -108,18 +108,31 @@ def duplicate_groups(df: DataFrame, keys: Mapping[str, str | Column], count_name
     return out.select(*keys.keys(), count_name)
 
 
-def sequence_violations(df: DataFrame, key: str, position: str, order: Sequence[str | Column]) -> DataFrame:
+HOT_KEY_ROWS = 1_000_000
+
+
+def sequence_violations(df: DataFrame, key: str, position: str, order: Sequence[str | Column],
+                        hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Distinct keys where some row's stored position differs from its row number under ``order``.
 
-    Rows are numbered by a range-partitioned global sort (``number_within``), so
-    a key holding a large share of all rows is spread over many tasks instead of
-    one window partition.
+    Keys with at most ``hot_key_rows`` rows are numbered by a window per key.
+    Keys above it, found with one partial aggregate, are numbered by a
+    range-partitioned global sort (``number_within``) that spreads each of them
+    over many tasks.  There are at most rows / hot_key_rows such keys, so their
+    list is small enough to broadcast.
     """
     from hirescope.operators.sampling import number_within
 
     extra = [c for c in order if isinstance(c, str) and c not in (key, position)]
     rows = df.select(key, position, *extra)
-    numbered = number_within(rows, [key], order, "_rn")
+    hot = rows.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > hot_key_rows).select(key)
+    w = Window.partitionBy(key).orderBy(*_cols(order))
+    if hot.limit(1).count() == 0:
+        numbered = rows.withColumn("_rn", F.row_number().over(w))
+    else:
+        hot = hot.checkpoint(eager=True)
+        cold = rows.join(F.broadcast(hot), key, "left_anti").withColumn("_rn", F.row_number().over(w))
+        numbered = cold.unionByName(number_within(rows.join(F.broadcast(hot), key, "left_semi"), [key], order, "_rn"))
     return (
         numbered.where(F.col(position).isNull() | (F.col(position) != F.col("_rn")))
         .select(key)

@@ -79,6 +79,22 @@ def write_csv(df: DataFrame, folder: str, single_file: bool = False) -> int:
     return int(obs.get["rows"])
 
 
+def _promote_single_file(spark: SparkSession, folder: str, target: str) -> None:
+    """Move the one CSV part file Spark wrote into ``folder`` to ``target``, then drop the folder.
+
+    The folder was created by this run for this file only.
+    """
+    jvm = spark.sparkContext._jvm
+    src = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = src.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    part_files = [st.getPath() for st in fs.listStatus(src) if st.getPath().getName().startswith("part-")]
+    if len(part_files) != 1:
+        raise RuntimeError(f"expected one part file in {folder}, found {len(part_files)}")
+    if not fs.rename(part_files[0], jvm.org.apache.hadoop.fs.Path(target)):
+        raise RuntimeError(f"could not move {part_files[0]} to {target}")
+    fs.delete(src, True)
+
+
 def export_tables_csv(t: Tables, out_dir: str) -> DataFrame:
     """Write the five tables as CSV folders under ``out_dir``; one row per table with rows and bytes written."""
     spark = t.spark
@@ -93,7 +109,7 @@ def export_tables_csv(t: Tables, out_dir: str) -> DataFrame:
 
 
 def export_reports_csv(t: Tables, out_dir: str, raise_on_failure: bool = True) -> DataFrame:
-    """Write every report as one CSV file under ``out_dir``; returns the manifest.
+    """Write every report as one CSV file ``out_dir/<file_name>`` with a header; returns the manifest.
 
     A failing report is recorded and the others still run.  The manifest is
     written to ``out_dir/_manifest``; then, if any report failed and
@@ -101,10 +117,12 @@ def export_reports_csv(t: Tables, out_dir: str, raise_on_failure: bool = True) -
     """
     spark = t.spark
     rows = []
+    out = out_dir.rstrip("/")
     for report, file_name, build in REPORTS:
-        folder = f"{out_dir.rstrip('/')}/{file_name}"
+        parts = f"{out}/_parts/{file_name}"
         try:
-            n = write_csv(build(t), folder, single_file=True)
+            n = write_csv(build(t), parts, single_file=True)
+            _promote_single_file(spark, parts, f"{out}/{file_name}.csv")
             rows.append((report, f"{file_name}.csv", n, "ok"))
         except Exception:
             log.exception("report %s failed", report)

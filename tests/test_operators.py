@@ -54,3 +54,13 @@ def test_sequence_violations_tie_break_by_id(spark):
         [(1, 1, 1, 5), (2, 1, 2, 5), (3, 2, 2, 1), (4, 2, 1, 2)], "id long, app long, pos int, t long")
     got = [r[0] for r in sequence_violations(df, "app", "pos", ["t", "id"]).collect()]
     assert got == [2]
+
+
+def test_sequence_violations_hot_key_path_agrees(spark):
+    rows = [(i, 1 if i < 300 else 2, p, t) for i, (p, t) in enumerate(
+        [(k + 1, k) for k in range(300)] + [(1, 5), (3, 6), (2, 7)])]
+    rows[10] = (10, 1, 99, 10)
+    df = spark.createDataFrame(rows, "id long, app long, pos int, t long")
+    plain = sorted(r[0] for r in sequence_violations(df, "app", "pos", ["t", "id"]).collect())
+    split = sorted(r[0] for r in sequence_violations(df, "app", "pos", ["t", "id"], hot_key_rows=100).collect())
+    assert plain == split == [1, 2]

@@ -63,3 +63,15 @@ def test_validate_load_reasons(spark):
     assert ("candidates", 1, "length:email") in got
     assert ("applications", 1, "fk:requisition_id") in got
     assert ("applications", 1, "fk:candidate_id") not in got
+
+
+def test_report_export_writes_one_named_file_per_report(spark):
+    t = tables(spark, reqs=[{"status": "filled", "opened_at": ts(2024, 1, 1)}],
+               apps=[{"status": "hired", "applied_at": ts(2024, 1, 3)}])
+    out = scratch()
+    manifest = {r["report"]: r for r in export.export_reports_csv(t, out).collect()}
+    assert len(manifest) == 32 and all(r["status"] == "ok" for r in manifest.values())
+    files = sorted(f for f in os.listdir(out) if f.endswith(".csv"))
+    assert files == sorted(r["file_name"] for r in manifest.values())
+    with open(os.path.join(out, manifest["ttf_overall"]["file_name"])) as fh:
+        assert fh.readline().strip() == "filled_requisitions,avg_days_to_fill,p25_days,median_days,p75_days"
