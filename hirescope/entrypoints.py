@@ -611,18 +611,16 @@ def ingest_stage_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def feed_quality_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the feed in and count, per arrival day, the changes failing each check."""
     t = _open(spark, tables_dir)
-    work, landed = _land_feed(spark, tables_dir, "feed_quality_by_day")
-    out = feed.feed_quality_by_day(landed, t.apps)
-    out.write.mode("errorifexists").parquet(f"{work}/daily_checks")
-    return spark.read.parquet(f"{work}/daily_checks")
+    work = run_dir(spark, "feed_quality_by_day")
+    return feed.stream_feed_quality_by_day(spark, tables_dir, t.apps, work, file_glob="stage_feed.parquet")
 
 
 def stage_changes_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
-    work, landed = _land_feed(spark, tables_dir, "stage_changes_by_day")
-    out = feed.stage_changes_by_day(landed, final=True)
-    out.write.mode("errorifexists").parquet(f"{work}/daily_changes")
-    return spark.read.parquet(f"{work}/daily_changes")
+    """Stream the feed in and count changes per change day and stage, late ones apart."""
+    work = run_dir(prepare_session(spark), "stage_changes_by_day")
+    return feed.stream_stage_changes_by_day(spark, tables_dir, work, file_glob="stage_feed.parquet")
 
 
 # people, models and batch jobs

@@ -21,6 +21,8 @@ how they were batched:
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -89,9 +91,14 @@ def conformed_view(feed: DataFrame) -> DataFrame:
 
 
 def land_stage_feed(spark: SparkSession, feed_dir: str, landing: str, checkpoint: str,
-                    file_glob: str = "*.parquet", max_files_per_trigger: int | None = None) -> None:
+                    file_glob: str = "*.parquet", max_files_per_trigger: int | None = None,
+                    on_batch: Callable[[SparkSession, int], None] | None = None) -> None:
     """Stream the raw feed files in ``feed_dir`` matching ``file_glob`` into the landing table,
-    until all input available at start is processed."""
+    until all input available at start is processed.
+
+    ``on_batch(spark, batch_id)`` runs after each batch has landed; it must be
+    idempotent per batch id, since a restarted stream replays its last batch.
+    """
     reader = spark.readStream.schema(STAGE_FEED_SCHEMA).option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -100,6 +107,8 @@ def land_stage_feed(spark: SparkSession, feed_dir: str, landing: str, checkpoint
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         # Overwriting the batch's own partition makes a replayed batch idempotent.
         batch.write.mode("overwrite").parquet(f"{landing.rstrip('/')}/batch_id={batch_id}")
+        if on_batch is not None:
+            on_batch(batch.sparkSession, batch_id)
 
     query = (
         stream.writeStream.foreachBatch(write_batch)
@@ -110,8 +119,47 @@ def land_stage_feed(spark: SparkSession, feed_dir: str, landing: str, checkpoint
     query.awaitTermination()
 
 
-def read_landed(spark: SparkSession, landing: str) -> DataFrame:
-    return spark.read.parquet(landing)
+def read_landed(spark: SparkSession, landing: str, up_to_batch: int | None = None) -> DataFrame:
+    """The landed deliveries, optionally only those of batches up to ``up_to_batch``."""
+    landed = spark.read.parquet(landing)
+    if up_to_batch is not None:
+        landed = landed.where(F.col("batch_id") <= up_to_batch)
+    return landed.drop("batch_id")
+
+
+def append_change(results: str, batch_id: int, now: DataFrame, before: DataFrame | None,
+                  keys: Sequence[str], measures: Sequence[str]) -> None:
+    """Append to ``results`` what batch ``batch_id`` changed: ``now`` minus ``before``, per key.
+
+    Summing the appended rows per key over all batches gives ``now`` of the last
+    batch, however the input was split into batches.  The batch's partition is
+    overwritten, so a replayed batch is not counted twice.
+    """
+    if before is None:
+        change = now
+    else:
+        neg = before.select(*keys, *[(-F.col(m)).alias(m) for m in measures])
+        change = now.select(*keys, *measures).unionByName(neg).groupBy(*keys).agg(
+            *[F.sum(m).alias(m) for m in measures])
+    nonzero = F.lit(False)
+    for m in measures:
+        nonzero = nonzero | (F.col(m) != 0)
+    change.where(nonzero).write.mode("overwrite").parquet(f"{results.rstrip('/')}/batch_id={batch_id}")
+
+
+def read_results(spark: SparkSession, results: str, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    """The running totals of an appended results table, one row per key with any non-zero measure."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(results)
+    if not path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
+        types = {"change_date": "date", "received_date": "date"}
+        schema = ", ".join(f"{k} {types.get(k, 'string')}" for k in keys) + ", " + ", ".join(f"{m} bigint" for m in measures)
+        return spark.createDataFrame([], schema)
+    totals = spark.read.parquet(results).groupBy(*keys).agg(*[F.sum(m).cast("long").alias(m) for m in measures])
+    nonzero = F.lit(False)
+    for m in measures:
+        nonzero = nonzero | (F.col(m) != 0)
+    return totals.where(nonzero)
 
 
 def _events(landed: DataFrame) -> DataFrame:
@@ -207,3 +255,51 @@ def stage_changes_by_day(landed: DataFrame, final: bool = True) -> DataFrame:
         F.count_if(F.col("_on_time")).alias("events"),
         F.count_if(~F.col("_on_time")).alias("late_events"),
     ).orderBy("change_date", "stage_name")
+
+
+CHANGE_KEYS, CHANGE_MEASURES = ("change_date", "stage_name"), ("events", "late_events")
+CHECK_KEYS, CHECK_MEASURES = ("received_date", "check"), ("events",)
+
+
+def stream_stage_changes_by_day(spark: SparkSession, feed_dir: str, work: str, file_glob: str = "*.parquet",
+                                max_files_per_trigger: int | None = None) -> DataFrame:
+    """Run the daily change count as a stream; returns the counts so far.
+
+    After each micro-batch lands, the days whose two-day allowance has passed
+    by the latest arrival are appended to ``work/daily_changes`` once, and
+    events arriving for an already reported day are appended as late events,
+    never dropped.  Days still inside their allowance when the input ends are
+    included in the returned counts; the results table receives them once a
+    later batch closes them.
+    """
+    landing, results = f"{work}/landed", f"{work}/daily_changes"
+
+    def on_batch(s: SparkSession, batch_id: int) -> None:
+        now = stage_changes_by_day(read_landed(s, landing, batch_id), final=False)
+        before = stage_changes_by_day(read_landed(s, landing, batch_id - 1), final=False) if batch_id > 0 else None
+        append_change(results, batch_id, now, before, CHANGE_KEYS, CHANGE_MEASURES)
+
+    land_stage_feed(spark, feed_dir, landing, f"{work}/_checkpoint", file_glob, max_files_per_trigger, on_batch)
+    landed = read_landed(spark, landing)
+    reported = read_results(spark, results, CHANGE_KEYS, CHANGE_MEASURES)
+    pending = stage_changes_by_day(landed, final=True).select(*CHANGE_KEYS, *CHANGE_MEASURES).unionByName(
+        stage_changes_by_day(landed, final=False).select(
+            *CHANGE_KEYS, *[(-F.col(m)).alias(m) for m in CHANGE_MEASURES]))
+    total = reported.unionByName(pending).groupBy(*CHANGE_KEYS).agg(
+        *[F.sum(m).cast("long").alias(m) for m in CHANGE_MEASURES])
+    return total.where((F.col("events") != 0) | (F.col("late_events") != 0)).orderBy(*CHANGE_KEYS)
+
+
+def stream_feed_quality_by_day(spark: SparkSession, feed_dir: str, apps: DataFrame, work: str,
+                               file_glob: str = "*.parquet", max_files_per_trigger: int | None = None) -> DataFrame:
+    """Run the daily feed checks as a stream; each micro-batch appends the counts it adds to
+    ``work/daily_checks``.  Returns the running totals, equal to a batch run over all deliveries."""
+    landing, results = f"{work}/landed", f"{work}/daily_checks"
+
+    def on_batch(s: SparkSession, batch_id: int) -> None:
+        now = feed_quality_by_day(read_landed(s, landing, batch_id), apps)
+        before = feed_quality_by_day(read_landed(s, landing, batch_id - 1), apps) if batch_id > 0 else None
+        append_change(results, batch_id, now, before, CHECK_KEYS, CHECK_MEASURES)
+
+    land_stage_feed(spark, feed_dir, landing, f"{work}/_checkpoint", file_glob, max_files_per_trigger, on_batch)
+    return read_results(spark, results, CHECK_KEYS, CHECK_MEASURES).orderBy(*CHECK_KEYS)

@@ -64,15 +64,22 @@ def test_stream_landing_gives_the_same_result_for_any_batching(spark):
     # Five flat files, as a feed drop folder would hold them.
     for i in range(5):
         pq.write_table(delivered.slice(i * 7, 7), os.path.join(src, f"chunk{i}.parquet"))
-    results = []
+    apps = tables(spark, apps=[{"applied_at": dt.datetime(2025, 11, 3)}]).apps
+    results, checks = [], []
     for per_trigger in (1, 100):
         work = tempfile.mkdtemp(prefix="hirescope-land-")
-        feed.land_stage_feed(spark, src, f"{work}/landed", f"{work}/cp", file_glob="*.parquet",
-                             max_files_per_trigger=per_trigger)
-        landed = feed.read_landed(spark, f"{work}/landed")
+        streamed = feed.stream_stage_changes_by_day(spark, src, work, max_files_per_trigger=per_trigger)
+        results.append(as_rows(streamed.collect()))
         # A second run against the same checkpoint finds nothing new and repeats nothing.
-        feed.land_stage_feed(spark, src, f"{work}/landed", f"{work}/cp", file_glob="*.parquet")
+        again = feed.stream_stage_changes_by_day(spark, src, work)
+        assert as_rows(again.collect()) == results[-1]
         assert feed.read_landed(spark, f"{work}/landed").count() == 34
-        results.append(as_rows(feed.stage_changes_by_day(landed).collect()))
-    assert results[0] == results[1]
+        batch = as_rows(feed.stage_changes_by_day(feed.read_landed(spark, f"{work}/landed")).collect())
+        assert results[-1] == batch
+        work2 = tempfile.mkdtemp(prefix="hirescope-checks-")
+        streamed_checks = feed.stream_feed_quality_by_day(spark, src, apps, work2, max_files_per_trigger=per_trigger)
+        landed2 = feed.read_landed(spark, f"{work2}/landed")
+        assert as_rows(streamed_checks.collect()) == as_rows(feed.feed_quality_by_day(landed2, apps).collect())
+        checks.append(as_rows(streamed_checks.collect()))
+    assert results[0] == results[1] and checks[0] == checks[1]
     assert sum(r[2] + r[3] for r in results[0]) == 30
