@@ -169,3 +169,56 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
 def one_row(df: DataFrame) -> DataFrame:
     """Mark a DataFrame known to hold one row so joins against it are broadcast."""
     return F.broadcast(df)
+
+
+def funnel(events: DataFrame, population: DataFrame, entity: str, stage: str, advanced: Column,
+           by: Sequence[str] = (), total_name: str = "_total") -> DataFrame:
+    """Distinct entities at each stage and those with an advancing event there, beside the population total.
+
+    ``events`` holds (by..., entity, stage) rows; ``population`` one row per
+    group of ``by`` with ``total_name`` (or one row with no ``by``).  Events are
+    reduced to one row per (group, stage, entity) before counting, so no
+    distinct aggregate expands rows.
+    """
+    by = list(by)
+    visits = events.groupBy(*by, stage, entity).agg(F.max(advanced).alias("_adv"))
+    counts = visits.groupBy(*by, stage).agg(
+        F.count(F.lit(1)).alias("applications_at_stage"), F.count_if(F.col("_adv")).alias("applications_advanced"))
+    if by:
+        return counts.join(population, by)
+    return counts.crossJoin(F.broadcast(population))
+
+
+def outcome_rates(df: DataFrame, by: Sequence[str | Column], outcomes: Mapping[str, Column],
+                  labels: Mapping[str, str | Column] | None = None, total: str = "total",
+                  min_total: int = 0) -> DataFrame:
+    """Row count and conditional counts per group, dropping groups below ``min_total`` rows.
+
+    ``outcomes`` maps an output name to a condition; ``labels`` are taken as the
+    group minimum (for groups keyed by a text key).
+    """
+    labels = dict(labels or {})
+    out = df.groupBy(*_cols(by)).agg(
+        *[F.min(col(c)).alias(n) for n, c in labels.items()],
+        F.count(F.lit(1)).alias(total),
+        *[F.count_if(cond).alias(n) for n, cond in outcomes.items()],
+    )
+    return out.where(F.col(total) >= min_total) if min_total else out
+
+
+def representation_lift(df: DataFrame, dim: str, selected: Column) -> DataFrame:
+    """Per value of ``dim``: rows, selected rows and both totals (``_n``, ``_h``) for shares and lift.
+
+    Totals are window sums over the already grouped rows.
+    """
+    out = df.groupBy(dim).agg(F.count(F.lit(1)).alias("_rows"), F.count_if(selected).alias("_selected"))
+    whole = Window.partitionBy()
+    return out.withColumn("_n", F.sum("_rows").over(whole)).withColumn("_h", F.sum("_selected").over(whole))
+
+
+def null_profile(df: DataFrame, cols: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """Per group: rows, and for each column its non-null (``with_<c>``) and null (``without_<c>``) counts."""
+    aggs = [F.count(F.lit(1)).alias("rows")]
+    for c in cols:
+        aggs += [F.count_if(F.col(c).isNotNull()).alias(f"with_{c}"), F.count_if(F.col(c).isNull()).alias(f"without_{c}")]
+    return (df.groupBy(*by) if by else df.groupBy()).agg(*aggs)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirescope.functions.expressions import ordinal, pct, text_key, whole_days
-from hirescope.operators.core import one_row, rank_quantiles
+from hirescope.operators.core import funnel, rank_quantiles
 from hirescope.plans.common import apps_with_roles
 from hirescope.schema import OUTCOME, SENIORITY, STAGE, Tables
 
@@ -24,32 +24,21 @@ def _stage_visits(stages: DataFrame) -> DataFrame:
     )
 
 
-def _stage_counts(visits: DataFrame, by: list[str]) -> DataFrame:
-    return visits.groupBy(*by, "stage_name").agg(
-        F.count(F.lit(1)).alias("applications_at_stage"),
-        F.count_if(F.col("_adv")).alias("applications_advanced"),
-    )
-
-
 def funnel_overall(t: Tables) -> DataFrame:
     """Per stage: applications that reached it, their share of all applications, advance and drop-off rates."""
-    visits = _stage_visits(t.stages.where(F.col("stage_name").isin(*STAGE)))
-    total = one_row(t.apps.agg(F.count(F.lit(1)).alias("_total")))
+    events = t.stages.where(F.col("stage_name").isin(*STAGE))
+    total = t.apps.agg(F.count(F.lit(1)).alias("_total"))
+    counts = funnel(events, total, "application_id", "stage_name", F.col("outcome") == "advanced")
     at, adv = F.col("applications_at_stage"), F.col("applications_advanced")
-    return (
-        _stage_counts(visits, [])
-        .crossJoin(total)
-        .select(
-            ordinal("stage_name", STAGE).alias("stage_order"),
-            "stage_name",
-            at,
-            pct(at, "_total").alias("pct_of_all_applicants"),
-            adv,
-            pct(adv, at).alias("advance_rate_pct"),
-            pct(at - adv, at).alias("drop_off_rate_pct"),
-        )
-        .orderBy("stage_order")
-    )
+    return counts.select(
+        ordinal("stage_name", STAGE).alias("stage_order"),
+        "stage_name",
+        at,
+        pct(at, "_total").alias("pct_of_all_applicants"),
+        adv,
+        pct(adv, at).alias("advance_rate_pct"),
+        pct(at - adv, at).alias("drop_off_rate_pct"),
+    ).orderBy("stage_order")
 
 
 def _funnel_by(t: Tables, group_col: str, key, min_total: int, total_name: str, pct_name: str) -> DataFrame:
@@ -61,11 +50,11 @@ def _funnel_by(t: Tables, group_col: str, key, min_total: int, total_name: str,
         .agg(F.min("_label").alias(group_col), F.count(F.lit(1)).alias(total_name))
         .where(F.col(total_name) >= min_total)
     )
+    # Stage rows are reduced per (application, stage) first, then tagged with their group.
     visits = _stage_visits(t.stages).join(apps.select("application_id", "_k"), "application_id")
     at = F.col("applications_at_stage")
     return (
-        _stage_counts(visits, ["_k"])
-        .join(totals, "_k")
+        funnel(visits, totals, "application_id", "stage_name", F.col("_adv"), by=["_k"])
         .select(
             group_col,
             ordinal("stage_name", STAGE).alias("stage_order"),

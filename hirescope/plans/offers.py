@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirescope.functions.expressions import cents, ordinal, pct, round_div, round_div_int, text_key
-from hirescope.operators.core import rank_quantiles, version_pairs
+from hirescope.operators.core import outcome_rates, rank_quantiles, version_pairs
 from hirescope.plans.common import first_offers, offers_with_apps
 from hirescope.schema import SENIORITY, Tables
 
@@ -52,12 +52,10 @@ def offer_decline_reasons(t: Tables) -> DataFrame:
 
 def acceptance_by(rows: DataFrame, group_col: str, key: Column, min_offers: int) -> DataFrame:
     """First-offer acceptance per group with at least ``min_offers`` offers of any status."""
-    out = rows.where(F.col(group_col).isNotNull()).groupBy(key.alias("_k")).agg(
-        F.min(group_col).alias(group_col),
-        F.count(F.lit(1)).alias("total_offers"),
-        F.count_if(F.col("status") == "accepted").alias("accepted"),
-        F.count_if(F.col("status") == "declined").alias("declined"),
-    ).where(F.col("total_offers") >= min_offers)
+    status = F.col("status")
+    out = outcome_rates(rows.where(F.col(group_col).isNotNull()), [key.alias("_k")],
+                        {"accepted": status == "accepted", "declined": status == "declined"},
+                        labels={group_col: group_col}, total="total_offers", min_total=min_offers)
     return out.select(
         group_col, "total_offers", "accepted", "declined",
         pct("accepted", "total_offers").alias("acceptance_rate_pct"),

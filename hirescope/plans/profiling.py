@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirescope.functions.expressions import band, cents, ordinal, pct, round_div, text_key
-from hirescope.operators.core import latest_rows, matched, one_row, version_pairs
+from hirescope.operators.core import latest_rows, matched, null_profile, one_row, version_pairs
 from hirescope.operators.sampling import sample_exact
 from hirescope.plans import quality
 from hirescope.plans.offers import _money_mean
@@ -160,9 +160,9 @@ def application_statuses(t: Tables) -> DataFrame:
 
 
 def referrer_coverage(t: Tables) -> DataFrame:
-    ref = F.col("referral_employee_name")
-    out = t.apps.groupBy("source").agg(
-        F.count_if(ref.isNotNull()).alias("with_referral"), F.count_if(ref.isNull()).alias("without_referral"))
+    out = null_profile(t.apps, ["referral_employee_name"], ["source"]).select(
+        "source", F.col("with_referral_employee_name").alias("with_referral"),
+        F.col("without_referral_employee_name").alias("without_referral"))
     return out.orderBy(ordinal("source", SOURCE))
 
 
@@ -236,9 +236,9 @@ def latest_stage_state(t: Tables) -> DataFrame:
 
 
 def interview_rating_coverage(t: Tables) -> DataFrame:
-    r = F.col("scorecard_rating")
-    out = t.stages.groupBy("stage_name").agg(
-        F.count_if(r.isNotNull()).alias("with_scorecard"), F.count_if(r.isNull()).alias("without_scorecard"))
+    out = null_profile(t.stages, ["scorecard_rating"], ["stage_name"]).select(
+        "stage_name", F.col("with_scorecard_rating").alias("with_scorecard"),
+        F.col("without_scorecard_rating").alias("without_scorecard"))
     return out.orderBy(ordinal("stage_name", STAGE), "stage_name")
 
 

@@ -9,12 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hirescope.functions.expressions import band, pct, round_div, text_key
-from hirescope.plans.common import apps_with_people, milestone_reach, offers_with_apps, first_offers
+from hirescope.functions.expressions import band, ordinal, pct, round_div, text_key
+from hirescope.operators.core import representation_lift
+from hirescope.plans.common import apps_with_people, first_offers, milestone_reach, offers_with_apps
 from hirescope.plans.offers import acceptance_by
-from hirescope.plans.sources import _progression
+from hirescope.plans.sources import progression_shares
 from hirescope.schema import SOURCE, Tables
-from hirescope.functions.expressions import ordinal
 
 EXPERIENCE_EDGES = (2, 5, 10, 15)
 EXPERIENCE_BANDS = ("0-2", "2-5", "5-10", "10-15", "15+")
@@ -42,23 +42,19 @@ def country_progression(t: Tables, min_applications: int = 100) -> DataFrame:
     reach = milestone_reach(apps, t.stages, ["_k"])
     labels = apps.groupBy("_k").agg(F.min("location_country").alias("location_country"))
     reach = reach.join(labels, "_k").where(F.col("total_applications") >= min_applications)
-    return _progression(reach, "location_country").orderBy(F.desc("pct_hired"), "location_country")
+    return progression_shares(reach, "location_country").orderBy(F.desc("pct_hired"), "location_country")
 
 
 def education_lift(t: Tables) -> DataFrame:
     """Hire share over applicant share per education level, from unrounded shares."""
     rows = apps_with_people(t).where(F.col("highest_education_level").isNotNull())
-    out = rows.groupBy("highest_education_level").agg(
-        F.count(F.lit(1)).alias("all_applicants"), F.count_if(F.col("status") == "hired").alias("hires")
-    )
-    whole = Window.partitionBy()
-    out = out.withColumn("_n", F.sum("all_applicants").over(whole)).withColumn("_h", F.sum("hires").over(whole))
+    out = representation_lift(rows, "highest_education_level", F.col("status") == "hired")
     return out.select(
-        "highest_education_level", "all_applicants",
-        pct("all_applicants", "_n").alias("all_applicants_pct"),
-        "hires",
-        pct("hires", "_h").alias("hired_pct"),
-        round_div(F.col("hires") * F.col("_n"), F.col("_h") * F.col("all_applicants"), 2).alias("lift"),
+        "highest_education_level", F.col("_rows").alias("all_applicants"),
+        pct("_rows", "_n").alias("all_applicants_pct"),
+        F.col("_selected").alias("hires"),
+        pct("_selected", "_h").alias("hired_pct"),
+        round_div(F.col("_selected") * F.col("_n"), F.col("_h") * F.col("_rows"), 2).alias("lift"),
     ).orderBy(F.desc("lift"), "highest_education_level")
 
 

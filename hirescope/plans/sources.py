@@ -69,7 +69,8 @@ def source_time_to_hire(t: Tables) -> DataFrame:
     ).orderBy("median_days", "source")
 
 
-def _progression(reach: DataFrame, group_col: str) -> DataFrame:
+def progression_shares(reach: DataFrame, group_col: str) -> DataFrame:
+    """Milestone and hire shares of weighted applications from ``milestone_reach`` output."""
     total = F.col("total_applications")
     return reach.select(
         group_col,
@@ -82,7 +83,7 @@ def _progression(reach: DataFrame, group_col: str) -> DataFrame:
 def source_progression(t: Tables) -> DataFrame:
     """Per source: shares reaching screen, panel and offer stages, and share hired (join fan-out weighted)."""
     reach = milestone_reach(t.apps.select("id", "source", "status"), t.stages, ["source"])
-    return _progression(reach, "source").orderBy(F.desc("pct_hired"), "source")
+    return progression_shares(reach, "source").orderBy(F.desc("pct_hired"), "source")
 
 
 def top_referrers(t: Tables, min_referrals: int = 3, k: int = 20) -> DataFrame:

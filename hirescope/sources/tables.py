@@ -102,6 +102,48 @@ def read_jdbc(spark: SparkSession, name: str, url: str, properties: Mapping[str,
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in spec.schema.fields])
 
 
+# Column defaults of the source schema, used when a loaded batch lacks the column.
+COLUMN_DEFAULTS = {
+    "job_requisitions": {"status": "draft", "headcount": 1, "salary_currency": "USD"},
+    "candidates": {"location_country": "US"},
+    "applications": {"status": "active"},
+    "pipeline_stages": {"outcome": "pending"},
+    "offers": {"offer_version": 1, "status": "draft", "currency": "USD"},
+}
+
+
+def conform(df: DataFrame, name: str, as_of, id_floor: int = 0) -> DataFrame:
+    """Shape a raw batch into table ``name``: declared types, defaults, ids and audit times.
+
+    Present columns are cast with ``try_cast`` (a value that does not convert
+    becomes NULL, which validation then reports); absent columns take the
+    schema default or NULL.  Rows without an id get consecutive new ids above
+    ``id_floor`` in a content order that does not depend on partitioning.
+    Missing ``created_at``/``updated_at`` become ``as_of``.
+    """
+    from hirescope.operators.sampling import sequence_number
+
+    spec = SPECS[name]
+    defaults = COLUMN_DEFAULTS.get(name, {})
+    cols = []
+    for f in spec.schema.fields:
+        if f.name in df.columns:
+            c = F.col(f.name).try_cast(f.dataType)
+        elif f.name in defaults:
+            c = F.lit(defaults[f.name]).cast(f.dataType)
+        else:
+            c = F.lit(None).cast(f.dataType)
+        if f.name in ("created_at", "updated_at"):
+            c = F.coalesce(c, F.lit(as_of).cast("timestamp_ntz"))
+        cols.append(c.alias(f.name))
+    typed = df.select(*cols)
+    with_id = typed.where(F.col("id").isNotNull())
+    without = typed.where(F.col("id").isNull()).drop("id")
+    numbered = sequence_number(without, [c for c in without.columns], "_n").select(
+        (F.lit(id_floor).cast("long") + F.col("_n")).alias("id"), *without.columns)
+    return with_id.unionByName(numbered).select(*spec.columns)
+
+
 # Validation ------------------------------------------------------------------
 
 def _row_reasons(df: DataFrame, spec: TableSpec) -> DataFrame:

@@ -75,3 +75,19 @@ def test_report_export_writes_one_named_file_per_report(spark):
     assert files == sorted(r["file_name"] for r in manifest.values())
     with open(os.path.join(out, manifest["ttf_overall"]["file_name"])) as fh:
         assert fh.readline().strip() == "filled_requisitions,avg_days_to_fill,p25_days,median_days,p75_days"
+
+
+def test_conform_casts_defaults_and_new_ids(spark):
+    import datetime as dt
+
+    # Made-up raw rows: one with an id, two without, one with an unconvertible headcount.
+    raw = spark.createDataFrame(
+        [("7", "REQ-A", "Analyst", "full_time", "mid", "3"), (None, "REQ-B", "Clerk", "contract", "entry", "x"),
+         (None, "REQ-C", "Lead", "full_time", "senior", None)],
+        "id string, req_code string, title string, employment_type string, seniority_level string, headcount string")
+    as_of = dt.datetime(2025, 11, 1)
+    out = {r["req_code"]: r for r in store.conform(raw, "job_requisitions", as_of, id_floor=100).collect()}
+    assert out["REQ-A"]["id"] == 7 and out["REQ-A"]["headcount"] == 3 and out["REQ-A"]["status"] == "draft"
+    assert sorted([out["REQ-B"]["id"], out["REQ-C"]["id"]]) == [101, 102]
+    assert out["REQ-B"]["headcount"] is None and out["REQ-C"]["salary_currency"] == "USD"
+    assert out["REQ-C"]["created_at"] == as_of and out["REQ-C"]["opened_at"] is None
