@@ -186,7 +186,7 @@ def funnel(events: DataFrame, population: DataFrame, entity: str, stage: str, ad
         F.count(F.lit(1)).alias("applications_at_stage"), F.count_if(F.col("_adv")).alias("applications_advanced"))
     if by:
         return counts.join(population, by)
-    return counts.crossJoin(F.broadcast(population))
+    return counts.withColumn(total_name, population.select(total_name).scalar())
 
 
 def outcome_rates(df: DataFrame, by: Sequence[str | Column], outcomes: Mapping[str, Column],

@@ -175,7 +175,7 @@ def headcount_reconciliation(t: Tables) -> DataFrame:
     """Approved headcount of filled requisitions beside all hired applications."""
     allowed = t.reqs.where(F.col("status") == "filled").agg(F.sum("headcount").cast("long").alias("max_allowed_hires"))
     hires = t.apps.agg(F.count_if(F.col("status") == "hired").alias("actual_hires"))
-    return one_row(allowed).crossJoin(one_row(hires))
+    return allowed.select("max_allowed_hires", hires.scalar().alias("actual_hires"))
 
 
 def repeat_applicant_history(t: Tables, candidate_id: int | None = None, min_applications: int = 3) -> DataFrame:
@@ -186,8 +186,9 @@ def repeat_applicant_history(t: Tables, candidate_id: int | None = None, min_app
             .where(F.col("_n") >= min_applications).agg(F.min("candidate_id").alias("candidate_id"))
         )
     else:
-        chosen = t.spark.range(1).select(F.lit(candidate_id).cast("long").alias("candidate_id"))
-    apps = matched(t.apps, one_row(chosen), "candidate_id")
+        chosen = None
+    target = chosen.scalar() if chosen is not None else F.lit(candidate_id).cast("long")
+    apps = t.apps.where(F.col("candidate_id") == target)
     cands = t.cands.select(F.col("id").alias("candidate_id"), "first_name", "last_name", "email")
     reqs = t.reqs.select(F.col("id").alias("requisition_id"), "req_code", "title", "department")
     return apps.join(cands, "candidate_id").join(reqs, "requisition_id").select(
@@ -222,7 +223,7 @@ def stages_per_application(t: Tables) -> DataFrame:
 def hired_stage_coverage(t: Tables) -> DataFrame:
     hired = t.apps.where(F.col("status") == "hired").select("id").distinct()
     reached = matched(hired, t.stages.where(F.col("stage_name") == "hired").select(F.col("application_id").alias("id")), "id")
-    return one_row(_count(hired, "hired_apps")).crossJoin(one_row(_count(reached, "reached_hired_stage")))
+    return _count(hired, "hired_apps").select("hired_apps", _count(reached, "n").scalar().alias("reached_hired_stage"))
 
 
 def latest_stage_state(t: Tables) -> DataFrame:
@@ -258,8 +259,9 @@ def application_journey(t: Tables, application_id: int | None = None) -> DataFra
         chosen = matched(hired, t.stages.select("application_id"), "application_id").agg(
             F.min("application_id").alias("application_id"))
     else:
-        chosen = t.spark.range(1).select(F.lit(application_id).cast("long").alias("application_id"))
-    return matched(t.stages, one_row(chosen), "application_id").orderBy("stage_order", "entered_at", "id").select(
+        chosen = None
+    target = chosen.scalar() if chosen is not None else F.lit(application_id).cast("long")
+    return t.stages.where(F.col("application_id") == target).orderBy("stage_order", "entered_at", "id").select(
         "stage_order", "stage_name", "entered_at", "exited_at", "outcome", "scorecard_rating")
 
 
@@ -278,7 +280,8 @@ def hired_offer_coverage(t: Tables) -> DataFrame:
     hired = t.apps.where(F.col("status") == "hired").select("id").distinct()
     v1 = t.offers.where((F.col("offer_version") == 1) & (F.col("status") == "accepted")).select(
         F.col("application_id").alias("id"))
-    return one_row(_count(hired, "hired_apps")).crossJoin(one_row(_count(matched(hired, v1, "id"), "with_v1_accepted")))
+    with_v1 = _count(matched(hired, v1, "id"), "n").scalar()
+    return _count(hired, "hired_apps").select("hired_apps", with_v1.alias("with_v1_accepted"))
 
 
 def salary_by_seniority(t: Tables) -> DataFrame:
@@ -329,8 +332,9 @@ def negotiation_history(t: Tables, application_id: int | None = None) -> DataFra
         chosen = t.offers.where((F.col("offer_version") == 2) & (F.col("status") == "accepted")).agg(
             F.min("application_id").alias("application_id"))
     else:
-        chosen = t.spark.range(1).select(F.lit(application_id).cast("long").alias("application_id"))
-    offers = matched(t.offers, one_row(chosen), "application_id")
+        chosen = None
+    target = chosen.scalar() if chosen is not None else F.lit(application_id).cast("long")
+    offers = t.offers.where(F.col("application_id") == target)
     apps = t.apps.select(F.col("id").alias("application_id"), "candidate_id", "requisition_id")
     cands = t.cands.select(F.col("id").alias("candidate_id"), "first_name", "last_name")
     reqs = t.reqs.select(F.col("id").alias("requisition_id"), "title", "department")

@@ -221,8 +221,8 @@ def append_table(batch: DataFrame, name: str, target: str, parents: Mapping[str,
     batch = batch.select(*[F.col(f.name).cast(f.dataType) for f in spec.schema.fields])
     existing = read_table(spark, name, target) if _exists(spark, target) else None
     invalid_ids = validate_rows(batch, name, existing, parents).select("id").distinct()
-    stats = batch.agg(F.count(F.lit(1)).alias("offered")).crossJoin(
-        invalid_ids.agg(F.count(F.lit(1)).alias("invalid"))).first()
+    stats = batch.agg(F.count(F.lit(1)).alias("offered")).select(
+        "offered", invalid_ids.agg(F.count(F.lit(1))).scalar().alias("invalid")).first()
     offered, invalid = int(stats["offered"]), int(stats["invalid"])
     appended = 0
     if invalid == 0:

@@ -249,8 +249,8 @@ def stage_changes_by_day(landed: DataFrame, final: bool = True) -> DataFrame:
     rows = events.select(day.alias("change_date"), "stage_name",
                          (F.col("first_received_at") <= deadline).alias("_on_time"), deadline.alias("_deadline"))
     if not final:
-        horizon = landed.agg(F.max("received_at").alias("_now"))
-        rows = rows.crossJoin(F.broadcast(horizon)).where(F.col("_deadline") <= F.col("_now")).drop("_now")
+        now = landed.agg(F.max("received_at")).scalar()
+        rows = rows.where(F.col("_deadline") <= now)
     return rows.groupBy("change_date", "stage_name").agg(
         F.count_if(F.col("_on_time")).alias("events"),
         F.count_if(~F.col("_on_time")).alias("late_events"),
