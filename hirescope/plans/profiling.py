@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirescope.functions.expressions import band, cents, ordinal, pct, round_div, text_key
-from hirescope.operators.core import latest_rows, matched, null_profile, one_row, version_pairs
+from hirescope.operators.core import latest_rows, matched, null_profile, one_row, top_k, version_pairs
 from hirescope.operators.sampling import sample_exact
 from hirescope.plans import quality
 from hirescope.plans.offers import _money_mean
@@ -113,10 +113,8 @@ def _name_company_groups(t: Tables) -> DataFrame:
 def candidate_duplicate_groups(t: Tables, k: int = 10) -> DataFrame:
     """The ``k`` largest groups of records sharing name and current company."""
     return (
-        _name_company_groups(t)
-        .orderBy(F.desc("appearances"), F.asc_nulls_first("first_name"), F.asc_nulls_first("last_name"),
-                 F.asc_nulls_first("current_company"))
-        .limit(k)
+        top_k(_name_company_groups(t), [F.desc("appearances"), F.asc_nulls_first("first_name"),
+                                        F.asc_nulls_first("last_name"), F.asc_nulls_first("current_company")], k)
         .select("first_name", "last_name", "current_company", "appearances")
     )
 

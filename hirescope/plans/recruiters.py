@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirescope.functions.expressions import pct, text_key
+from hirescope.operators.core import top_k
 from hirescope.plans.common import fill_stats, fills
 from hirescope.plans.offers import acceptance_by, first_offers_with_roles
 from hirescope.schema import Tables
@@ -26,7 +27,7 @@ def recruiter_workload(t: Tables, k: int = 20) -> DataFrame:
         F.count_if(s == "filled").alias("filled_reqs"),
         F.count_if(s == "cancelled").alias("cancelled_reqs"),
     )
-    return out.orderBy(F.desc("total_reqs"), "recruiter_name").limit(k).drop("_k")
+    return top_k(out, [F.desc("total_reqs"), F.col("recruiter_name")], k).drop("_k")
 
 
 def recruiter_fill_rate(t: Tables, min_closed: int = 5) -> DataFrame:
@@ -74,7 +75,6 @@ def recruiter_by_department(t: Tables, k: int = 30) -> DataFrame:
         F.count_if(s == "filled").alias("filled_reqs"),
     )
     return (
-        out.orderBy(F.desc("total_reqs"), "recruiter_name", "department")
-        .limit(k)
+        top_k(out, [F.desc("total_reqs"), F.col("recruiter_name"), F.col("department")], k)
         .select("recruiter_name", "department", "total_reqs", "open_reqs", "filled_reqs")
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirescope.functions.expressions import pct, round_div, text_key, whole_days
-from hirescope.operators.core import rank_quantiles
+from hirescope.operators.core import rank_quantiles, top_k
 from hirescope.plans.common import MILESTONES, apps_with_roles, milestone_reach
 from hirescope.schema import Tables
 
@@ -97,7 +97,6 @@ def top_referrers(t: Tables, min_referrals: int = 3, k: int = 20) -> DataFrame:
         F.count_if(F.col("status") == "hired").alias("hires"),
     ).where(F.col("total_referrals") >= min_referrals)
     return (
-        out.orderBy(F.desc("hires"), F.desc("total_referrals"), "referrer")
-        .limit(k)
+        top_k(out, [F.desc("hires"), F.desc("total_referrals"), F.col("referrer")], k)
         .select("referrer", "total_referrals", "hires", pct("hires", "total_referrals").alias("hire_rate_pct"))
     )

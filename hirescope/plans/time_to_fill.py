@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirescope.functions.expressions import ordinal, text_key
+from hirescope.operators.core import top_k
 from hirescope.plans.common import fill_stats, fills
 from hirescope.schema import SENIORITY, Tables
 
@@ -57,9 +58,7 @@ def ttf_by_quarter(t: Tables) -> DataFrame:
 def ttf_slowest(t: Tables, k: int = 10) -> DataFrame:
     """The ``k`` slowest fills with their requisition; ties broken by application id."""
     return (
-        fills(t)
-        .orderBy(F.desc("days_to_fill"), "application_id")
-        .limit(k)
+        top_k(fills(t), [F.desc("days_to_fill"), F.col("application_id")], k)
         .select(
             "req_code", "title", "department", "seniority_level", "location",
             F.to_date("opened_at").alias("opened_at"),
