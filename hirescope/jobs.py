@@ -21,7 +21,8 @@ log = logging.getLogger(__name__)
 def write_scorecard(t: Tables, out_dir: str, as_of: dt.datetime = quality.DEFAULT_AS_OF) -> DataFrame:
     """Score every rule, write the scorecard to ``out_dir/scorecard`` and return it read back."""
     path = f"{out_dir.rstrip('/')}/scorecard"
-    quality.scorecard(t, as_of).coalesce(1).write.mode("errorifexists").parquet(path)
+    # Sorting first keeps the rule counts parallel; only the 39 sorted rows are merged into one file.
+    quality.scorecard(t, as_of).orderBy("rule").coalesce(1).write.mode("errorifexists").parquet(path)
     return t.spark.read.parquet(path)
 
 

@@ -74,6 +74,7 @@ def write_csv(df: DataFrame, folder: str, single_file: bool = False) -> int:
     obs = Observation()
     observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
     if single_file:
+        # Reports end in a sort, a global aggregate or a top-k, so only their small final stage becomes one task.
         observed = observed.coalesce(1)
     _csv_writer(observed).csv(folder)
     return int(obs.get["rows"])
