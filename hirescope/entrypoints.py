@@ -117,6 +117,10 @@ def comp_by_location(spark: SparkSession, tables_dir: str) -> DataFrame:
     return offers.comp_by_location(_open(spark, tables_dir))
 
 
+def offer_response_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return offers.offer_response_days(_open(spark, tables_dir))
+
+
 # recruiters
 
 def recruiter_workload(spark: SparkSession, tables_dir: str) -> DataFrame:

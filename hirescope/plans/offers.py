@@ -9,10 +9,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hirescope.functions.expressions import cents, ordinal, pct, round_div, round_div_int, text_key
+from hirescope.functions.expressions import cents, ordinal, pct, round_div, round_div_int, text_key, whole_days
 from hirescope.operators.core import outcome_rates, rank_quantiles, version_pairs
 from hirescope.plans.common import first_offers, offers_with_apps
-from hirescope.schema import SENIORITY, Tables
+from hirescope.schema import OFFER_STATUS, SENIORITY, Tables
 
 
 def _money_mean(sum_col: str, n_col: str) -> Column:
@@ -134,3 +134,24 @@ def comp_by_location(t: Tables, min_offers: int = 10) -> DataFrame:
         F.col("p75").alias("p75_base_salary"),
     ).orderBy(F.desc("median_base_salary"), "location")
 
+
+
+def offer_response_days(t: Tables) -> DataFrame:
+    """Whole days from sending a first offer to the candidate's response, per outcome.
+
+    Offers with both times set and a response not before sending; count, exact
+    mean (1 decimal) and floor-rank quartiles, outcomes in status order.
+    """
+    rows = first_offers(t).where(
+        F.col("offer_sent_at").isNotNull() & F.col("offer_responded_at").isNotNull()
+        & (F.col("offer_responded_at") >= F.col("offer_sent_at"))
+    ).withColumn("days", whole_days("offer_sent_at", "offer_responded_at"))
+    q = rank_quantiles(rows, "days", ["status"])
+    return q.select(
+        "status",
+        F.col("n").alias("responded_offers"),
+        round_div("sum_value", "n", 1).alias("avg_days"),
+        F.col("p25").cast("long").alias("p25_days"),
+        F.col("median").cast("long").alias("median_days"),
+        F.col("p75").cast("long").alias("p75_days"),
+    ).orderBy(ordinal("status", OFFER_STATUS))
