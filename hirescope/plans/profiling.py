@@ -189,9 +189,8 @@ def repeat_applicant_history(t: Tables, candidate_id: int | None = None, min_app
     apps = t.apps.where(F.col("candidate_id") == target)
     cands = t.cands.select(F.col("id").alias("candidate_id"), "first_name", "last_name", "email")
     reqs = t.reqs.select(F.col("id").alias("requisition_id"), "req_code", "title", "department")
-    return apps.join(cands, "candidate_id").join(reqs, "requisition_id").select(
-        "first_name", "last_name", "email", "req_code", "title", "department", "source", "status", "applied_at"
-    ).orderBy("applied_at")
+    return apps.join(cands, "candidate_id").join(reqs, "requisition_id").orderBy("applied_at", "id").select(
+        "first_name", "last_name", "email", "req_code", "title", "department", "source", "status", "applied_at")
 
 
 # Pipeline stages -------------------------------------------------------------
@@ -336,9 +335,10 @@ def negotiation_history(t: Tables, application_id: int | None = None) -> DataFra
     apps = t.apps.select(F.col("id").alias("application_id"), "candidate_id", "requisition_id")
     cands = t.cands.select(F.col("id").alias("candidate_id"), "first_name", "last_name")
     reqs = t.reqs.select(F.col("id").alias("requisition_id"), "title", "department")
-    return offers.join(apps, "application_id").join(cands, "candidate_id").join(reqs, "requisition_id").select(
+    return offers.join(apps, "application_id").join(cands, "candidate_id").join(reqs, "requisition_id").orderBy(
+        "offer_version", "offer_sent_at", "id").select(
         "first_name", "last_name", "title", "department", "offer_version", "status", "base_salary", "decline_reason",
-        "offer_sent_at", "offer_responded_at").orderBy("offer_version", "offer_sent_at")
+        "offer_sent_at", "offer_responded_at")
 
 
 def table_row_counts(t: Tables) -> DataFrame:
