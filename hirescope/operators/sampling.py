@@ -4,7 +4,7 @@ Choices come from a hash of the row key and a seed, so they do not depend on
 partitioning or row order.
 
 ``hash_rank`` numbers rows 1..n in hash order without sorting the table into
-one task: a histogram over the top bits of the hash (at most 2**16 rows) gives
+one task: a histogram over the top bits of the hash (at most 2**20 rows) gives
 every bucket its starting offset, and rows are only ranked within their own
 bucket.  ``sample_exact`` then keeps ranks up to n, and only the buckets that
 can hold those ranks are shuffled at all.
@@ -24,7 +24,9 @@ from pyspark.sql import functions as F
 
 from hirescope.functions.expressions import col
 
-BUCKET_BITS = 16
+# 2**20 hash buckets: a million-row histogram at most (about 16 MB to broadcast), and
+# about a million rows per bucket to rank for a table of 10**12 rows.
+BUCKET_BITS = 20
 
 
 def key_hash(keys: Sequence[str | Column], seed: int) -> Column:
@@ -43,7 +45,7 @@ def hash_rank(df: DataFrame, keys: Sequence[str] | str, seed: int, limit: int |
     counts = hashed.groupBy("_b").agg(F.count(F.lit(1)).alias("_bn"))
     before = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_off", F.coalesce(F.sum("_bn").over(before), F.lit(0)))
-    # At most 2**BUCKET_BITS rows: safe to broadcast whatever the table size.
+    # At most 2**BUCKET_BITS rows (and never more than the table): a fixed bound, safe to broadcast.
     ranked = hashed.join(F.broadcast(offsets.select("_b", "_off")), "_b")
     if limit is not None:
         ranked = ranked.where(F.col("_off") < F.lit(limit))
