@@ -28,6 +28,7 @@ def rank_quantiles(
     probs: Mapping[str, float] | None = None,
     labels: Mapping[str, str | Column] | None = None,
     sums: Mapping[str, str | Column] | None = None,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Count, sum and floor-rank quantiles of ``value`` per group.
 
@@ -37,6 +38,11 @@ def rank_quantiles(
     a hot group with many rows but few distinct values costs no more than a
     small one.  ``labels`` are taken as the minimum per group, ``sums`` summed.
 
+    For a continuous measure with many distinct values per group, ``buckets``
+    adds a coarse pass: each group's range is cut into that many equal buckets,
+    running counts are taken over buckets, and only the distinct values inside
+    the buckets that hold a wanted rank are sorted.  The result is the same.
+
     Output columns: ``by``, ``n``, ``sum_value``, one per quantile, labels, sums.
     With no ``by`` there is exactly one output row, also for empty input.
     """
@@ -54,23 +60,56 @@ def rank_quantiles(
             *[F.sum(col(c)).alias(n) for n, c in sums.items()],
         )
     )
-    running = Window.partitionBy(*by).orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = Window.partitionBy(*by)
-    per_value = per_value.withColumn("_cum", F.sum("_c").over(running)).withColumn("_n", F.sum("_c").over(whole))
-    quantile_aggs = []
+    ranks = {}
     for name, p in probs.items():
         frac = Fraction(p).limit_denominator(10_000)
-        rank = F.expr(f"(_n * {frac.numerator}) div {frac.denominator}")
-        quantile_aggs.append(F.min(F.when((rank >= 1) & (F.col("_cum") >= rank), F.col("_v"))).alias(name))
+        ranks[name] = (frac.numerator, frac.denominator)
     grouped = per_value.groupBy(*by) if by else per_value.groupBy()
-    out = grouped.agg(
+    totals = grouped.agg(
         F.coalesce(F.sum("_c"), F.lit(0)).cast("long").alias("n"),
         F.sum(F.col("_v") * F.col("_c")).alias("sum_value"),
-        *quantile_aggs,
         *[F.min(n).alias(n) for n in labels],
         *[F.sum(n).alias(n) for n in sums],
     )
-    return out
+    if buckets is None:
+        running = Window.partitionBy(*by).orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        whole = Window.partitionBy(*by)
+        ranked = per_value.withColumn("_cum", F.sum("_c").over(running)).withColumn("_n", F.sum("_c").over(whole))
+    else:
+        ranked = _ranked_in_buckets(per_value, by, ranks, buckets)
+    picks = []
+    for name, (num, den) in ranks.items():
+        rank = F.expr(f"(_n * {num}) div {den}")
+        picks.append(F.min(F.when((rank >= 1) & (F.col("_cum") >= rank), F.col("_v"))).alias(name))
+    chosen = (ranked.groupBy(*by) if by else ranked.groupBy()).agg(*picks)
+    if by:
+        return totals.join(chosen, by, "left").select(*by, "n", "sum_value", *probs, *labels, *sums)
+    picked = chosen.select(F.struct(*probs).alias("_q")).scalar()
+    return totals.select("n", "sum_value", *[picked.getField(name).alias(name) for name in probs], *labels, *sums)
+
+
+def _ranked_in_buckets(per_value: DataFrame, by: list[str], ranks: Mapping[str, tuple[int, int]],
+                       buckets: int) -> DataFrame:
+    """Distinct values with their exact running count, limited to the buckets that hold a wanted rank."""
+    bounds = (per_value.groupBy(*by) if by else per_value.groupBy()).agg(
+        F.min("_v").alias("_lo"), F.max("_v").alias("_hi"), F.sum("_c").alias("_n"))
+    width = (F.col("_hi") - F.col("_lo")).cast("double") / F.lit(buckets)
+    index = F.when(width > 0, F.least(F.floor((F.col("_v") - F.col("_lo")).cast("double") / width),
+                                      F.lit(buckets - 1))).otherwise(F.lit(0)).cast("long")
+    tagged = (per_value.join(bounds, by) if by else per_value.crossJoin(F.broadcast(bounds)))
+    tagged = tagged.withColumn("_bk", index)
+    per_bucket = tagged.groupBy(*by, "_bk", "_n").agg(F.sum("_c").alias("_bc"))
+    running = Window.partitionBy(*by).orderBy("_bk").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    per_bucket = per_bucket.withColumn("_end", F.sum("_bc").over(running)).withColumn(
+        "_start", F.col("_end") - F.col("_bc"))
+    holds = F.lit(False)
+    for num, den in ranks.values():
+        rank = F.expr(f"(_n * {num}) div {den}")
+        holds = holds | ((rank > F.col("_start")) & (rank <= F.col("_end")))
+    wanted = per_bucket.where(holds).select(*by, "_bk", "_start")
+    inside = tagged.join(wanted, [*by, "_bk"])
+    within = Window.partitionBy(*by, "_bk").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return inside.withColumn("_cum", F.col("_start") + F.sum("_c").over(within)).select(*by, "_v", "_c", "_cum", "_n")
 
 
 def distribution(df: DataFrame, dims: Sequence[str | Column], within: Sequence[str] = (), count_name: str = "count") -> DataFrame:

@@ -15,6 +15,10 @@ from hirescope.plans.common import first_offers, offers_with_apps
 from hirescope.schema import OFFER_STATUS, SENIORITY, Tables
 
 
+# Salaries are a continuous measure: their quartiles take a coarse pass over this many buckets per group.
+SALARY_BUCKETS = 4096
+
+
 def _money_mean(sum_col: str, n_col: str) -> Column:
     """Exact mean of decimal(·,2) money rounded to whole units, as a double."""
     return round_div(cents(sum_col), F.col(n_col) * F.lit(100), 0)
@@ -81,7 +85,8 @@ def comp_by_seniority(t: Tables) -> DataFrame:
     total_comp = (
         F.col("base_salary") + F.coalesce(F.col("signing_bonus"), F.lit(0)) + F.coalesce(F.col("equity_value"), F.lit(0))
     )
-    q = rank_quantiles(rows, "base_salary", ["seniority_level"], sums={"_total_comp": total_comp})
+    q = rank_quantiles(rows, "base_salary", ["seniority_level"], sums={"_total_comp": total_comp},
+                       buckets=SALARY_BUCKETS)
     return q.select(
         ordinal("seniority_level", SENIORITY).alias("seniority_order"),
         "seniority_level",
@@ -124,7 +129,7 @@ def comp_by_location(t: Tables, min_offers: int = 10) -> DataFrame:
     """Accepted first-offer base salary by requisition location."""
     rows = first_offers_with_roles(t).where((F.col("status") == "accepted") & F.col("location").isNotNull())
     q = rank_quantiles(rows.withColumn("_k", text_key("location")), "base_salary", ["_k"],
-                       labels={"location": "location"}).where(F.col("n") >= min_offers)
+                       labels={"location": "location"}, buckets=SALARY_BUCKETS).where(F.col("n") >= min_offers)
     return q.select(
         "location",
         F.col("n").alias("accepted_offers"),
