@@ -29,6 +29,7 @@ def rank_quantiles(
     labels: Mapping[str, str | Column] | None = None,
     sums: Mapping[str, str | Column] | None = None,
     buckets: int | None = None,
+    coarse_above: int = 1_000_000,
 ) -> DataFrame:
     """Count, sum and floor-rank quantiles of ``value`` per group.
 
@@ -38,10 +39,11 @@ def rank_quantiles(
     a hot group with many rows but few distinct values costs no more than a
     small one.  ``labels`` are taken as the minimum per group, ``sums`` summed.
 
-    For a continuous measure with many distinct values per group, ``buckets``
-    adds a coarse pass: each group's range is cut into that many equal buckets,
-    running counts are taken over buckets, and only the distinct values inside
-    the buckets that hold a wanted rank are sorted.  The result is the same.
+    For a continuous measure, ``buckets`` allows a coarse pass, taken when some
+    group has more than ``coarse_above`` distinct values (one aggregate finds
+    out): each group's range is cut into that many equal buckets, running
+    counts are taken over buckets, and only the distinct values inside the
+    buckets that hold a wanted rank are sorted.  The result is the same.
 
     Output columns: ``by``, ``n``, ``sum_value``, one per quantile, labels, sums.
     With no ``by`` there is exactly one output row, also for empty input.
@@ -64,24 +66,33 @@ def rank_quantiles(
     for name, p in probs.items():
         frac = Fraction(p).limit_denominator(10_000)
         ranks[name] = (frac.numerator, frac.denominator)
-    grouped = per_value.groupBy(*by) if by else per_value.groupBy()
-    totals = grouped.agg(
+    if buckets is not None:
+        widest = per_value.groupBy(*by).agg(F.count(F.lit(1)).alias("_d")).agg(F.max("_d")).first()[0]
+        if widest is None or widest <= coarse_above:
+            buckets = None
+
+    def picks():
+        out = []
+        for name, (num, den) in ranks.items():
+            rank = F.expr(f"(_n * {num}) div {den}")
+            out.append(F.min(F.when((rank >= 1) & (F.col("_cum") >= rank), F.col("_v"))).alias(name))
+        return out
+
+    totals_aggs = [
         F.coalesce(F.sum("_c"), F.lit(0)).cast("long").alias("n"),
         F.sum(F.col("_v") * F.col("_c")).alias("sum_value"),
         *[F.min(n).alias(n) for n in labels],
         *[F.sum(n).alias(n) for n in sums],
-    )
+    ]
     if buckets is None:
         running = Window.partitionBy(*by).orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
         whole = Window.partitionBy(*by)
         ranked = per_value.withColumn("_cum", F.sum("_c").over(running)).withColumn("_n", F.sum("_c").over(whole))
-    else:
-        ranked = _ranked_in_buckets(per_value, by, ranks, buckets)
-    picks = []
-    for name, (num, den) in ranks.items():
-        rank = F.expr(f"(_n * {num}) div {den}")
-        picks.append(F.min(F.when((rank >= 1) & (F.col("_cum") >= rank), F.col("_v"))).alias(name))
-    chosen = (ranked.groupBy(*by) if by else ranked.groupBy()).agg(*picks)
+        out = (ranked.groupBy(*by) if by else ranked.groupBy()).agg(*totals_aggs, *picks())
+        return out.select(*by, "n", "sum_value", *probs, *labels, *sums)
+    totals = (per_value.groupBy(*by) if by else per_value.groupBy()).agg(*totals_aggs)
+    ranked = _ranked_in_buckets(per_value, by, ranks, buckets)
+    chosen = (ranked.groupBy(*by) if by else ranked.groupBy()).agg(*picks())
     if by:
         return totals.join(chosen, by, "left").select(*by, "n", "sum_value", *probs, *labels, *sums)
     picked = chosen.select(F.struct(*probs).alias("_q")).scalar()

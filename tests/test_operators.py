@@ -70,15 +70,18 @@ def test_bucketed_quantiles_match_sorting(spark):
     rnd = random.Random(9)
     rows = [(g, rnd.randint(-500, 50_000) / 100) for g in range(20) for _ in range(rnd.randint(1, 400))]
     df = spark.createDataFrame(rows, "g long, v double").repartition(4)
-    plain = {r["g"]: tuple(r)[1:] for r in rank_quantiles(df, "v", ["g"]).collect()}
-    coarse = {r["g"]: tuple(r)[1:] for r in rank_quantiles(df, "v", ["g"], buckets=16).collect()}
+    def stats(df_):
+        return {r["g"]: (r["n"], r["p25"], r["median"], r["p75"]) for r in df_.collect()}
+
+    plain = stats(rank_quantiles(df, "v", ["g"]))
+    coarse = stats(rank_quantiles(df, "v", ["g"], buckets=16, coarse_above=0))
     assert plain == coarse
     for g in range(20):
         vals = [v for gg, v in rows if gg == g]
-        assert coarse[g][2:] == (brute_quantile(vals, 1, 4), brute_quantile(vals, 1, 2), brute_quantile(vals, 3, 4))
-    one = rank_quantiles(df, "v", buckets=8).first()
+        assert coarse[g][1:] == (brute_quantile(vals, 1, 4), brute_quantile(vals, 1, 2), brute_quantile(vals, 3, 4))
+    one = rank_quantiles(df, "v", buckets=8, coarse_above=0).first()
     vals = [v for _, v in rows]
     assert (one["p25"], one["median"], one["p75"]) == (
         brute_quantile(vals, 1, 4), brute_quantile(vals, 1, 2), brute_quantile(vals, 3, 4))
-    empty = rank_quantiles(spark.createDataFrame([], "v double"), "v", buckets=8).collect()
+    empty = rank_quantiles(spark.createDataFrame([], "v double"), "v", buckets=8, coarse_above=0).collect()
     assert len(empty) == 1 and empty[0]["n"] == 0 and empty[0]["median"] is None
