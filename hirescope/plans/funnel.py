@@ -2,8 +2,8 @@
 
 The funnel counts presence, not sequence: an application counts at every
 stage where it has a row, so later stages may exceed earlier ones.  Stage rows
-are first reduced to one row per (application, stage) with an "advanced" flag;
-only that reduced set is joined to applications and requisitions.
+are reduced to one row per (group, stage, application) with an "advanced"
+flag, then counted per (group, stage).
 """
 
 from __future__ import annotations
@@ -17,13 +17,6 @@ from hirescope.plans.common import apps_with_roles
 from hirescope.schema import OUTCOME, SENIORITY, STAGE, Tables
 
 
-def _stage_visits(stages: DataFrame) -> DataFrame:
-    """One row per (application, stage) with whether any of its rows there advanced."""
-    return stages.groupBy("application_id", "stage_name").agg(
-        F.max(F.col("outcome") == "advanced").alias("_adv")
-    )
-
-
 def funnel_overall(t: Tables) -> DataFrame:
     """Per stage: applications that reached it, their share of all applications, advance and drop-off rates."""
     events = t.stages.where(F.col("stage_name").isin(*STAGE))
@@ -50,11 +43,13 @@ def _funnel_by(t: Tables, group_col: str, key, min_total: int, total_name: str,
         .agg(F.min("_label").alias(group_col), F.count(F.lit(1)).alias(total_name))
         .where(F.col(total_name) >= min_total)
     )
-    # Stage rows are reduced per (application, stage) first, then tagged with their group.
-    visits = _stage_visits(t.stages).join(apps.select("application_id", "_k"), "application_id")
+    # Stage rows are tagged with their group by a join on application id; the funnel then reduces
+    # them per (group, stage, application) on the join's partitioning, without another exchange.
+    events = t.stages.select("application_id", "stage_name", "outcome").join(
+        apps.select("application_id", "_k"), "application_id")
     at = F.col("applications_at_stage")
     return (
-        funnel(visits, totals, "application_id", "stage_name", F.col("_adv"), by=["_k"])
+        funnel(events, totals, "application_id", "stage_name", F.col("outcome") == "advanced", by=["_k"])
         .select(
             group_col,
             ordinal("stage_name", STAGE).alias("stage_order"),
