@@ -4,7 +4,6 @@ from hirescope.functions.expressions import (
     TEXT_COLLATION,
     band,
     cents,
-    count_where,
     normalized_email,
     ordinal,
     pct,
@@ -16,6 +15,6 @@ from hirescope.functions.expressions import (
 )
 
 __all__ = [
-    "TEXT_COLLATION", "band", "cents", "count_where", "normalized_email", "ordinal", "pct", "round_div",
+    "TEXT_COLLATION", "band", "cents", "normalized_email", "ordinal", "pct", "round_div",
     "round_div_int", "text_key", "unit_hash", "whole_days",
 ]

@@ -89,11 +89,6 @@ def band(c: str | Column, edges: Sequence[float], labels: Sequence[str], null_la
     return expr.otherwise(F.lit(labels[len(edges)]))
 
 
-def count_where(cond: Column) -> Column:
-    """Rows where cond holds (0, never NULL)."""
-    return F.count_if(cond)
-
-
 def unit_hash(*cols: str | Column, seed: int = 0) -> Column:
     """A uniform value in [0, 1) from the given columns and a seed, independent of partitioning."""
     h = F.xxhash64(F.lit(seed).cast("long"), *[col(c) for c in cols])

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hirescope.functions.expressions import round_div, text_key, whole_days
+from hirescope.functions.expressions import round_div, whole_days
 from hirescope.operators.core import rank_quantiles
 from hirescope.schema import Tables
 
@@ -60,11 +60,6 @@ def first_offers(t: Tables) -> DataFrame:
     return t.offers.where(F.col("offer_version") == 1)
 
 
-def keyed(df: DataFrame, column: str, key: str = "_k") -> DataFrame:
-    """Rows with the column set, plus its text-comparison key."""
-    return df.where(F.col(column).isNotNull()).withColumn(key, text_key(column))
-
-
 def fill_stats(df: DataFrame, by: Sequence[str] = (), labels: dict[str, str | Column] | None = None) -> DataFrame:
     """Fill count, exact mean days (1 decimal) and floor-rank quartiles of ``days_to_fill``."""
     q = rank_quantiles(df, "days_to_fill", by, labels=labels)

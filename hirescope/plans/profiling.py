@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirescope.functions.expressions import band, cents, ordinal, pct, round_div, text_key
-from hirescope.operators.core import latest_rows, matched, null_profile, one_row, top_k, version_pairs
+from hirescope.operators.core import distribution, latest_rows, matched, null_profile, one_row, top_k, version_pairs
 from hirescope.operators.sampling import sample_exact
 from hirescope.plans import quality
 from hirescope.plans.offers import _money_mean
@@ -28,8 +28,7 @@ def _count(df: DataFrame, name: str) -> DataFrame:
 
 
 def _share(df: DataFrame, dims: list, count_name: str = "count") -> DataFrame:
-    counts = df.groupBy(*dims).agg(F.count(F.lit(1)).alias(count_name))
-    return counts.withColumn("_total", F.sum(count_name).over(Window.partitionBy()))
+    return distribution(df, dims, count_name=count_name)
 
 
 # Requisitions ----------------------------------------------------------------
