@@ -343,6 +343,11 @@ def applications_without_offer_stage(spark: SparkSession, tables_dir: str) -> Da
 
 # quality rules
 
+def dq_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every rule's violating rows in one table."""
+    return quality.all_violations(_open(spark, tables_dir), quality.DEFAULT_AS_OF)
+
+
 def dq_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score every rule and write the scorecard table; each rule's rows stay available via ``quality.rule_violations``."""
     return jobs.write_scorecard(_open(spark, tables_dir), run_dir(spark, "dq_scorecard"), quality.DEFAULT_AS_OF)

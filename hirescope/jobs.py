@@ -52,7 +52,7 @@ def nightly_refresh(spark: SparkSession, tables_dir: str, out_dir: str,
 
     Steps and their outputs under ``out_dir``: ``landed`` and ``_checkpoint``
     (the feed stream), ``quarantine``, ``pipeline_stages`` (the upserted stage
-    table), ``scorecard``, ``reports`` and ``tables`` (CSV).  Returns one row per
+    table), ``scorecard``, ``violations`` (every rule's rows, by rule), ``reports`` and ``tables`` (CSV).  Returns one row per
     step with its status and output location; a failed report export marks its
     step failed without hiding the others.
     """
@@ -68,7 +68,10 @@ def nightly_refresh(spark: SparkSession, tables_dir: str, out_dir: str,
     steps.append(("ingest_stage_feed", "ok", f"{out}/pipeline_stages"))
     refreshed = Tables(t.reqs, t.cands, t.apps, stages, t.offers)
     write_scorecard(refreshed, out, as_of)
+    quality.all_violations(refreshed, as_of).write.mode("errorifexists").partitionBy("rule").parquet(
+        f"{out}/violations")
     steps.append(("dq_scorecard", "ok", f"{out}/scorecard"))
+    steps.append(("dq_violations", "ok", f"{out}/violations"))
     try:
         export.export_reports_csv(refreshed, f"{out}/reports")
         steps.append(("export_reports_csv", "ok", f"{out}/reports"))

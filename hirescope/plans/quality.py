@@ -481,3 +481,20 @@ def scorecard(t: Tables, as_of: dt.datetime = DEFAULT_AS_OF, rules: list[Rule] |
         "rule", "category", "severity", F.col("violations").cast("long").alias("violations"), "tolerance",
         verdict(F.col("violations"), F.col("tolerance")).alias("verdict"),
     )
+
+
+def all_violations(t: Tables, as_of: dt.datetime = DEFAULT_AS_OF, rules: list[Rule] | None = None) -> DataFrame:
+    """Every violating row of every rule in one table: rule, category, severity and the row as JSON.
+
+    The rules' outputs differ in shape, so each row's own columns are kept as a
+    JSON object in ``detail``; ``violations(rule)`` of the scorecard equals the
+    number of rows per rule here.
+    """
+    rules = RULES if rules is None else rules
+    parts = [
+        r.violations(t, as_of).select(
+            F.lit(r.name).alias("rule"), F.lit(r.category).alias("category"), F.lit(r.severity).alias("severity"),
+            F.to_json(F.struct("*")).alias("detail"))
+        for r in rules
+    ]
+    return reduce(DataFrame.unionByName, parts)

@@ -103,3 +103,12 @@ def test_scorecard_counts_equal_each_rules_rows(spark, sf_dir):
     assert len(card) == 39
     for rule in quality.RULES:
         assert card[rule.name] == rule.violations(t).count(), rule.name
+
+
+def test_all_violations_agree_with_scorecard(spark, sf_dir):
+    from hirescope.schema import open_tables
+
+    t = open_tables(spark, sf_dir)
+    per_rule = {r["rule"]: r["count"] for r in quality.all_violations(t).groupBy("rule").count().collect()}
+    card = {r["rule"]: r["violations"] for r in quality.scorecard(t).collect()}
+    assert {k: v for k, v in card.items() if v} == per_rule
