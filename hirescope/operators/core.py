@@ -272,3 +272,18 @@ def null_profile(df: DataFrame, cols: Sequence[str], by: Sequence[str] = ()) ->
     for c in cols:
         aggs += [F.count_if(F.col(c).isNotNull()).alias(f"with_{c}"), F.count_if(F.col(c).isNull()).alias(f"without_{c}")]
     return (df.groupBy(*by) if by else df.groupBy()).agg(*aggs)
+
+
+def weighted_version_pairs(df: DataFrame, key: str, version: str, cols_a: Sequence[str], cols_b: Sequence[str],
+                           a: int = 1, b: int = 2) -> DataFrame:
+    """Version-``a`` and version-``b`` rows of one key paired, with identical rows collapsed into a weight.
+
+    Each side is first reduced to its distinct (key, columns) with a count, so
+    copies of a row never multiply the pairs; ``_w`` is the number of row pairs
+    each output row stands for.  Sums of ``_w * x`` equal sums of x over all pairs.
+    """
+    left = df.where(F.col(version) == a).groupBy(key, *[F.col(c).alias(f"v{a}_{c}") for c in cols_a]).agg(
+        F.count(F.lit(1)).alias("_wa"))
+    right = df.where(F.col(version) == b).groupBy(key, *[F.col(c).alias(f"v{b}_{c}") for c in cols_b]).agg(
+        F.count(F.lit(1)).alias("_wb"))
+    return left.join(right, key).withColumn("_w", F.col("_wa") * F.col("_wb")).drop("_wa", "_wb")

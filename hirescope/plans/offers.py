@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirescope.functions.expressions import cents, ordinal, pct, round_div, round_div_int, text_key, whole_days
-from hirescope.operators.core import outcome_rates, rank_quantiles, version_pairs
+from hirescope.operators.core import outcome_rates, rank_quantiles, weighted_version_pairs
 from hirescope.plans.common import first_offers, offers_with_apps
 from hirescope.schema import OFFER_STATUS, SENIORITY, Tables
 
@@ -100,22 +100,27 @@ def comp_by_seniority(t: Tables) -> DataFrame:
 
 
 def counter_offer_success(t: Tables) -> DataFrame:
-    """One row: how second offers after a compensation decline turned out and the raise they carried."""
-    v1 = t.offers.where(
-        (F.col("offer_version") == 1) & (F.col("status") == "declined") & (F.col("decline_reason") == "compensation")
+    """One row: how second offers after a compensation decline turned out and the raise they carried.
+
+    Every (declined-for-compensation first offer, second offer) pair of an
+    application counts; identical rows are paired once with a weight.
+    """
+    firsts = t.offers.where(
+        (F.col("offer_version") == 2)
+        | ((F.col("offer_version") == 1) & (F.col("status") == "declined") & (F.col("decline_reason") == "compensation"))
     )
-    pairs = version_pairs(v1.unionByName(t.offers.where(F.col("offer_version") == 2)), "application_id",
-                          "offer_version", cols=["status", "base_salary"])
+    pairs = weighted_version_pairs(firsts, "application_id", "offer_version", ["base_salary"], ["status", "base_salary"])
+    w = F.col("_w")
     raise_cents = cents("v2_base_salary") - cents("v1_base_salary")
     pct_tenths = round_div_int(raise_cents * F.lit(100), cents("v1_base_salary"), 1)
     out = pairs.agg(
-        F.count(F.lit(1)).alias("total_counter_offers"),
-        F.count_if(F.col("v2_status") == "accepted").alias("v2_accepted"),
-        F.count_if(F.col("v2_status") == "declined").alias("v2_declined"),
-        F.count_if(F.col("v2_status") == "expired").alias("v2_expired"),
-        F.sum(raise_cents).alias("_raise_cents"),
-        F.sum(pct_tenths).alias("_pct_tenths"),
-        F.count(pct_tenths).alias("_pct_n"),
+        F.coalesce(F.sum(w), F.lit(0)).cast("long").alias("total_counter_offers"),
+        F.coalesce(F.sum(F.when(F.col("v2_status") == "accepted", w)), F.lit(0)).cast("long").alias("v2_accepted"),
+        F.coalesce(F.sum(F.when(F.col("v2_status") == "declined", w)), F.lit(0)).cast("long").alias("v2_declined"),
+        F.coalesce(F.sum(F.when(F.col("v2_status") == "expired", w)), F.lit(0)).cast("long").alias("v2_expired"),
+        F.sum(raise_cents * w).alias("_raise_cents"),
+        F.sum(pct_tenths * w).alias("_pct_tenths"),
+        F.sum(F.when(pct_tenths.isNotNull(), w)).alias("_pct_n"),
     )
     return out.select(
         "total_counter_offers", "v2_accepted", "v2_declined", "v2_expired",

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirescope.functions.expressions import band, cents, ordinal, pct, round_div, text_key
-from hirescope.operators.core import distribution, latest_rows, matched, null_profile, one_row, top_k, version_pairs
+from hirescope.operators.core import distribution, latest_rows, matched, null_profile, one_row, top_k, weighted_version_pairs
 from hirescope.operators.sampling import sample_exact
 from hirescope.plans import quality
 from hirescope.plans.offers import _money_mean
@@ -299,14 +299,19 @@ def decline_reason_counts(t: Tables) -> DataFrame:
 
 
 def counter_offer_by_status(t: Tables) -> DataFrame:
-    """Every first/second offer pair by the second offer's status, with the raise it carried."""
-    pairs = version_pairs(t.offers, "application_id", "offer_version", cols=["status", "base_salary"])
+    """Every first/second offer pair by the second offer's status, with the raise it carried.
+
+    Identical rows are paired once with a weight, so copies never multiply the pairs.
+    """
+    pairs = weighted_version_pairs(t.offers, "application_id", "offer_version", ["base_salary"],
+                                   ["status", "base_salary"])
+    w = F.col("_w")
     raise_cents = cents("v2_base_salary") - cents("v1_base_salary")
     ratio = F.try_divide((F.col("v2_base_salary") - F.col("v1_base_salary")) * F.lit(100),
                          F.col("v1_base_salary"))
     out = pairs.groupBy(F.col("v2_status")).agg(
-        F.count(F.lit(1)).alias("count"), F.sum(raise_cents).alias("_raise"),
-        F.sum(ratio).alias("_ratio_sum"), F.count(ratio).alias("_ratio_n"))
+        F.sum(w).cast("long").alias("count"), F.sum(raise_cents * w).alias("_raise"),
+        F.sum(ratio * w).alias("_ratio_sum"), F.sum(F.when(ratio.isNotNull(), w)).alias("_ratio_n"))
     return out.select(
         "v2_status", "count",
         round_div("_raise", F.col("count") * 100, 0).alias("avg_salary_increase"),

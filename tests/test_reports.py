@@ -81,3 +81,18 @@ def test_counter_offer_rounding(spark):
     assert row["total_counter_offers"] == 1 and row["v2_accepted"] == 1
     assert row["avg_salary_increase_dollars"] == 10050.0
     assert row["avg_salary_increase_pct"] == 10.1
+
+
+def test_counter_offers_with_copied_rows_count_every_pair(spark):
+    from hirescope.plans import profiling
+
+    v1 = {"application_id": 1, "status": "declined", "decline_reason": "compensation", "base_salary": Decimal("100.00")}
+    v2a = {"application_id": 1, "offer_version": 2, "status": "accepted", "base_salary": Decimal("110.00")}
+    v2b = {"application_id": 1, "offer_version": 2, "status": "declined", "base_salary": Decimal("125.00")}
+    t = tables(spark, apps=[{}], offers=[v1, v1, v2a, v2a, v2b])
+    row = offers.counter_offer_success(t).first()
+    # 2 first offers x 3 second offers = 6 pairs: 4 accepted (+10.00, 10.0 %), 2 declined (+25.00, 25.0 %).
+    assert (row["total_counter_offers"], row["v2_accepted"], row["v2_declined"]) == (6, 4, 2)
+    assert row["avg_salary_increase_dollars"] == 15.0 and row["avg_salary_increase_pct"] == 15.0
+    by_status = {r["v2_status"]: (r["count"], r["avg_salary_increase"]) for r in profiling.counter_offer_by_status(t).collect()}
+    assert by_status == {"accepted": (4, 10.0), "declined": (2, 25.0)}
