@@ -162,13 +162,29 @@ def read_results(spark: SparkSession, results: str, keys: Sequence[str], measure
     return totals.where(nonzero)
 
 
-def _events(landed: DataFrame) -> DataFrame:
-    """One row per event_id: its content and its earliest arrival."""
-    first = Window.partitionBy("event_id").orderBy("received_at", "changed_at")
-    return (
-        landed.withColumn("_rn", F.row_number().over(first))
-        .withColumn("first_received_at", F.min("received_at").over(Window.partitionBy("event_id")))
+def first_deliveries(landed: DataFrame) -> DataFrame:
+    """One row per event_id: the content of its earliest delivery and ``first_received_at``.
+
+    A partial aggregate (``min_by`` over arrival time) picks it, so an event
+    delivered very many times never gathers its copies in one task.
+    """
+    content = [c for c in landed.columns if c != "event_id"]
+    first = landed.groupBy("event_id").agg(
+        F.min_by(F.struct(*content), F.struct("received_at", "changed_at")).alias("_first"),
+        F.min("received_at").alias("first_received_at"),
     )
+    return first.select("event_id", *[F.col(f"_first.{c}").alias(c) for c in content], "first_received_at")
+
+
+def repeat_deliveries_by_day(landed: DataFrame) -> DataFrame:
+    """Per UTC arrival day, delivered rows beyond the first of their event_id."""
+    per_day = landed.groupBy("event_id", F.to_date("received_at").alias("received_date")).agg(
+        F.count(F.lit(1)).alias("_rows"), F.min("received_at").alias("_day_first"))
+    firsts = landed.groupBy("event_id").agg(F.min("received_at").alias("_first"))
+    extra = per_day.join(firsts, "event_id").select(
+        "received_date",
+        (F.col("_rows") - F.when(F.col("_day_first") == F.col("_first"), 1).otherwise(0)).alias("_extra"))
+    return extra.groupBy("received_date").agg(F.sum("_extra").alias("events")).where(F.col("events") > 0)
 
 
 def change_validity(changes: DataFrame, apps: DataFrame) -> DataFrame:
@@ -195,8 +211,7 @@ def upsert_stages(snapshot: DataFrame, landed: DataFrame, apps: DataFrame) -> tu
     to the greatest ``event_id``.  One aggregate of a struct picks it, so no
     stage row's history is ever sorted.
     """
-    events = _events(landed).where(F.col("_rn") == 1).drop("_rn")
-    judged = change_validity(events, apps)
+    judged = change_validity(first_deliveries(landed), apps)
     quarantine = judged.where(F.size("reasons") > 0).select(
         "event_id", "stage_id", "application_id", "changed_at", "first_received_at", "reasons")
     valid = judged.where(F.size("reasons") == 0)
@@ -214,8 +229,7 @@ def upsert_stages(snapshot: DataFrame, landed: DataFrame, apps: DataFrame) -> tu
 
 def feed_quality_by_day(landed: DataFrame, apps: DataFrame) -> DataFrame:
     """Per UTC arrival day and check, how many new events (or extra deliveries) fail it."""
-    ranked = _events(landed)
-    events = ranked.where(F.col("_rn") == 1)
+    events = first_deliveries(landed)
     applied = apps.groupBy(F.col("id").alias("application_id")).agg(F.min("applied_at").alias("_applied"))
     judged = change_validity(events, apps).join(applied, "application_id", "left")
     checks = [
@@ -232,10 +246,10 @@ def feed_quality_by_day(landed: DataFrame, apps: DataFrame) -> DataFrame:
         F.to_date("first_received_at").alias("received_date"),
         F.explode(F.filter(F.array(*checks), lambda x: x.isNotNull())).alias("check"),
     )
-    repeats = ranked.where(F.col("_rn") > 1).select(
-        F.to_date("received_at").alias("received_date"), F.lit("repeat_delivery").alias("check"))
-    return failed.unionByName(repeats).groupBy("received_date", "check").agg(
-        F.count(F.lit(1)).alias("events")).orderBy("received_date", "check")
+    checked = failed.groupBy("received_date", "check").agg(F.count(F.lit(1)).alias("events"))
+    repeats = repeat_deliveries_by_day(landed).select(
+        "received_date", F.lit("repeat_delivery").alias("check"), F.col("events").cast("long").alias("events"))
+    return checked.unionByName(repeats).orderBy("received_date", "check")
 
 
 def stage_changes_by_day(landed: DataFrame, final: bool = True) -> DataFrame:
@@ -243,7 +257,7 @@ def stage_changes_by_day(landed: DataFrame, final: bool = True) -> DataFrame:
 
     Unless ``final``, only days whose allowance has passed by the latest arrival are reported.
     """
-    events = _events(landed).where((F.col("_rn") == 1) & F.col("stage_name").isNotNull())
+    events = first_deliveries(landed).where(F.col("stage_name").isNotNull())
     day = F.to_date("changed_at")
     deadline = F.timestamp_add("DAY", F.lit(1 + LATENESS_DAYS), day.cast("timestamp_ntz"))
     rows = events.select(day.alias("change_date"), "stage_name",

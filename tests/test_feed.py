@@ -83,3 +83,15 @@ def test_stream_landing_gives_the_same_result_for_any_batching(spark):
         checks.append(as_rows(streamed_checks.collect()))
     assert results[0] == results[1] and checks[0] == checks[1]
     assert sum(r[2] + r[3] for r in results[0]) == 30
+
+
+def test_repeat_deliveries_counted_on_their_own_day(spark):
+    rows = [{"event_id": "e1", "received_at": dt.datetime(2025, 11, 2, 11)},
+            {"event_id": "e1", "received_at": dt.datetime(2025, 11, 2, 12)},
+            {"event_id": "e1", "received_at": dt.datetime(2025, 11, 4, 9)},
+            {"event_id": "e2", "received_at": dt.datetime(2025, 11, 3, 9)}]
+    landed = feed.conform_stage_feed(raw(spark, rows))
+    got = {(r["received_date"], r["events"]) for r in feed.repeat_deliveries_by_day(landed).collect()}
+    assert got == {(dt.date(2025, 11, 2), 1), (dt.date(2025, 11, 4), 1)}
+    firsts = {r["event_id"]: r["first_received_at"] for r in feed.first_deliveries(landed).collect()}
+    assert firsts == {"e1": dt.datetime(2025, 11, 2, 11), "e2": dt.datetime(2025, 11, 3, 9)}
