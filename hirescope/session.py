@@ -7,17 +7,28 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def prepare_session(spark: SparkSession) -> SparkSession:
-    """Pin the settings that results depend on.
+def prepare_session(spark: SparkSession, shuffle_partitions: int | None = None,
+                    advisory_partition_bytes: str | None = None) -> SparkSession:
+    """Pin the settings that results depend on, and optionally size shuffles for the cluster.
 
     Whole-day differences on zone-less times must not cross a daylight-saving
     change, so the session time zone is UTC.  Adaptive execution re-plans
     joins and shuffle sizes at run time and splits skewed join partitions.
+
+    On a large cluster pass a generous ``shuffle_partitions`` (for example a few
+    times the total cores, so each shuffle partition of the largest table stays
+    well under executor memory) and an ``advisory_partition_bytes`` such as
+    ``"256m"``; adaptive execution then merges the small partitions of
+    aggregated stages back together.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    if shuffle_partitions:
+        spark.conf.set("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if advisory_partition_bytes:
+        spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", advisory_partition_bytes)
     return spark
 
 
