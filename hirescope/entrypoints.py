@@ -121,6 +121,10 @@ def offer_response_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     return offers.offer_response_days(_open(spark, tables_dir))
 
 
+def time_to_first_offer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return offers.time_to_first_offer(_open(spark, tables_dir))
+
+
 # recruiters
 
 def recruiter_workload(spark: SparkSession, tables_dir: str) -> DataFrame:

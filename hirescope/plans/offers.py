@@ -165,3 +165,27 @@ def offer_response_days(t: Tables) -> DataFrame:
         F.col("median").cast("long").alias("median_days"),
         F.col("p75").cast("long").alias("p75_days"),
     ).orderBy(ordinal("status", OFFER_STATUS))
+
+
+def time_to_first_offer(t: Tables) -> DataFrame:
+    """Whole days from application to its first offer being sent, per department.
+
+    First-version offers with a send time, joined to their application and
+    requisition; departments compare under the text comparison and show their
+    smallest member.  Count, exact mean (1 decimal) and floor-rank quartiles.
+    """
+    v1 = first_offers(t).where(F.col("offer_sent_at").isNotNull()).select("application_id", "offer_sent_at")
+    apps = t.apps.select(F.col("id").alias("application_id"), "requisition_id", "applied_at")
+    reqs = t.reqs.where(F.col("department").isNotNull()).select(
+        F.col("id").alias("requisition_id"), "department", text_key("department").alias("_k"))
+    rows = v1.join(apps, "application_id").join(reqs, "requisition_id").withColumn(
+        "days", whole_days("applied_at", "offer_sent_at"))
+    q = rank_quantiles(rows, "days", ["_k"], labels={"department": "department"})
+    return q.select(
+        "department",
+        F.col("n").alias("offers_sent"),
+        round_div("sum_value", "n", 1).alias("avg_days"),
+        F.col("p25").cast("long").alias("p25_days"),
+        F.col("median").cast("long").alias("median_days"),
+        F.col("p75").cast("long").alias("p75_days"),
+    ).orderBy("median_days", "department")
