@@ -6,11 +6,11 @@ exactly under any partitioning.  Exact-count choices use ``hash_rank``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirescope.functions.expressions import unit_hash
-from hirescope.operators.sampling import hash_rank, key_hash
+from hirescope.operators.sampling import hash_rank, key_hash, sequence_number
 
 
 def _round_count(rate: float, n: int) -> int:
@@ -86,9 +86,17 @@ def inject_reordering(stages: DataFrame, rate: float = 0.01, seed: int = 0) -> D
     k = _round_count(rate, m)
     chosen = hash_rank(multi.select("application_id"), "application_id", seed, limit=k).select("application_id")
     picked = stages.join(F.broadcast(chosen) if k <= 100_000 else chosen, "application_id", "left_semi")
-    w = Window.partitionBy("application_id").orderBy("stage_order", "id")
-    rotated = picked.select(
-        "id", F.coalesce(F.lead("stage_order").over(w), F.first("stage_order").over(w)).alias("_new"))
+    # Each row takes the position of the next row of its application (by position, then id) and the
+    # last row takes the first one's. Numbering the picked rows globally and joining each to its
+    # successor does this without gathering an application's rows in one window partition.
+    seq = sequence_number(picked.select("id", "application_id", "stage_order"),
+                          ["application_id", "stage_order", "id"], "_s")
+    successor = seq.select((F.col("_s") - 1).alias("_s"), F.col("application_id").alias("_next_app"),
+                           F.col("stage_order").alias("_next_order"))
+    first = seq.groupBy("application_id").agg(F.min_by("stage_order", "_s").alias("_first_order"))
+    rotated = seq.join(successor, "_s", "left").join(first, "application_id").select(
+        "id", F.when(F.col("_next_app") == F.col("application_id"), F.col("_next_order"))
+        .otherwise(F.col("_first_order")).alias("_new"))
     out = stages.join(rotated, "id", "left").withColumn("stage_order", F.coalesce("_new", "stage_order"))
     return out.select(*stages.columns)
 
