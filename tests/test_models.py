@@ -65,3 +65,28 @@ def test_approximate_distinct_within_bounds(spark):
     got = df.groupBy("g").agg(F.approx_count_distinct("c", 0.01).alias("a"), F.count_distinct("c").alias("e")).collect()
     for r in got:
         assert abs(r["a"] - r["e"]) <= max(0.05 * r["e"], 50)
+
+
+def test_approximate_stage_quartiles_within_rank_bound(spark, sf_dir):
+    from hirescope.functions.expressions import whole_days
+    from hirescope.plans.modeling import approx_stage_duration_quantiles
+    from hirescope.schema import open_tables
+
+    t = open_tables(spark, sf_dir)
+    days = (t.stages.where(F.col("exited_at").isNotNull() & (F.col("exited_at") >= F.col("entered_at")))
+            .select("stage_name", whole_days("entered_at", "exited_at").alias("d")).collect())
+    by_stage = {}
+    for r in days:
+        by_stage.setdefault(r["stage_name"], []).append(r["d"])
+    for row in approx_stage_duration_quantiles(t).collect():
+        vals = sorted(by_stage[row["stage_name"]])
+        n = len(vals)
+        assert row["completed_stages"] == n
+        got = [row["p25_days"], row["median_days"], row["p75_days"]]
+        assert got == sorted(got)
+        for value, (num, den) in zip(got, [(1, 4), (1, 2), (3, 4)]):
+            target = (n * num) // den
+            # 1-based ranks held by this value: from its first to its last position.
+            first = vals.index(value) + 1
+            last = n - vals[::-1].index(value)
+            assert first - 0.01 * n <= target <= last + 0.01 * n
