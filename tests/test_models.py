@@ -90,3 +90,19 @@ def test_approximate_stage_quartiles_within_rank_bound(spark, sf_dir):
             first = vals.index(value) + 1
             last = n - vals[::-1].index(value)
             assert first - 0.01 * n <= target <= last + 0.01 * n
+
+
+def test_approximate_distinct_applicants_by_month_within_bounds(spark, sf_dir):
+    from hirescope.plans.modeling import approx_distinct_candidates_by_month
+    from hirescope.schema import open_tables
+
+    t = open_tables(spark, sf_dir)
+    exact = {(r["m"], r["source"]): (r["n"], r["d"]) for r in t.apps.groupBy(
+        F.trunc(F.to_date("applied_at"), "month").alias("m"), "source").agg(
+        F.count(F.lit(1)).alias("n"), F.count_distinct("candidate_id").alias("d")).collect()}
+    got = approx_distinct_candidates_by_month(t).collect()
+    assert len(got) == len(exact)
+    for r in got:
+        n, d = exact[(r["month"], r["source"])]
+        assert r["applications"] == n
+        assert abs(r["candidates_approx"] - d) <= (0.05 * d if d >= 1000 else 50)
