@@ -106,3 +106,40 @@ def test_approximate_distinct_applicants_by_month_within_bounds(spark, sf_dir):
         n, d = exact[(r["month"], r["source"])]
         assert r["applications"] == n
         assert abs(r["candidates_approx"] - d) <= (0.05 * d if d >= 1000 else 50)
+
+
+def test_ttf_survival_matches_direct_computation(spark, sf_dir):
+    from hirescope.plans.modeling import ttf_survival
+    from hirescope.plans.quality import DEFAULT_AS_OF
+    from hirescope.schema import open_tables
+
+    t = open_tables(spark, sf_dir)
+    first_hire = {}
+    for r in t.apps.where("status = 'hired'").select("requisition_id", "applied_at").collect():
+        prev = first_hire.get(r["requisition_id"])
+        first_hire[r["requisition_id"]] = r["applied_at"] if prev is None else min(prev, r["applied_at"])
+
+    def whole_days(a, b):
+        seconds = (b - a).total_seconds()
+        return int(seconds // 86400) if seconds >= 0 else -int((-seconds) // 86400)
+
+    durations = []
+    for r in t.reqs.where("opened_at IS NOT NULL").select("id", "status", "opened_at", "closed_at").collect():
+        hired = first_hire.get(r["id"])
+        if r["status"] == "filled" and hired is not None:
+            durations.append((whole_days(r["opened_at"], hired), True))
+        else:
+            durations.append((whole_days(r["opened_at"], r["closed_at"] or DEFAULT_AS_OF), False))
+    durations = [(d, e) for d, e in durations if d >= 0]
+    got = {r["days"]: r for r in ttf_survival(t).collect()}
+    s = 1.0
+    for day in sorted({d for d, _ in durations}):
+        at_risk = sum(1 for d, _ in durations if d >= day)
+        fills = sum(1 for d, e in durations if d == day and e)
+        if fills:
+            s *= 1 - fills / at_risk
+        row = got[day]
+        assert (row["at_risk"], row["fills"], row["censored"]) == (
+            at_risk, fills, sum(1 for d, e in durations if d == day and not e))
+        assert abs(row["survival"] - s) < 1e-12
+    assert len(got) == len({d for d, _ in durations})
