@@ -93,3 +93,20 @@ def test_near_duplicates(spark):
     assert out.count() == 210
     new = out.where(F.col("id") > 200)
     assert new.count() == 10 and new.join(t.cands.select("email"), "email", "left_semi").count() == 0
+
+
+def test_injected_orphans_on_real_tables_are_caught(spark, sf_dir):
+    from hirescope.schema import Tables, open_tables
+
+    t = open_tables(spark, sf_dir)
+    n = t.offers.count()
+    max_id = t.offers.agg(F.max("id")).first()[0]
+    pool = context.applications_without_offer_stage(t)
+    out = inject.inject_orphans(t.offers, pool, t.apps, rate=0.003, seed=5)
+    new = out.where(F.col("id") > max_id)
+    assert out.count() == n + round(0.003 * n) and new.count() == round(0.003 * n)
+    assert new.select("application_id").distinct().count() == new.count()
+    assert new.where("offer_version != 1 OR status != 'sent'").count() == 0
+    t2 = Tables(t.reqs, t.cands, t.apps, t.stages, out)
+    caught = quality.rule_violations(t2, "dq_offers_have_offer_stage").join(new.select("id"), "id", "left_semi")
+    assert caught.count() == new.count()
