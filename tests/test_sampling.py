@@ -110,3 +110,18 @@ def test_injected_orphans_on_real_tables_are_caught(spark, sf_dir):
     t2 = Tables(t.reqs, t.cands, t.apps, t.stages, out)
     caught = quality.rule_violations(t2, "dq_offers_have_offer_stage").join(new.select("id"), "id", "left_semi")
     assert caught.count() == new.count()
+
+
+def test_near_duplicates_on_real_tables(spark, sf_dir):
+    from hirescope.schema import open_tables
+
+    cands = open_tables(spark, sf_dir).cands
+    n, max_id = cands.count(), cands.agg(F.max("id")).first()[0]
+    out = inject.inject_near_duplicates(cands, rate=0.02, seed=8)
+    copies = out.where(F.col("id") > max_id)
+    assert copies.count() == round(0.02 * n) and out.count() == n + copies.count()
+    others = [c for c in cands.columns if c not in ("id", "email")]
+    # Each copy equals exactly one original in every column but id and email, with a different email.
+    paired = copies.alias("c").join(cands.alias("o"), [F.col(f"c.{c}").eqNullSafe(F.col(f"o.{c}")) for c in others])
+    assert paired.where(F.col("c.email") == F.col("o.email")).count() == 0
+    assert paired.select("c.id").distinct().count() == copies.count()
