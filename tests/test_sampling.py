@@ -125,3 +125,22 @@ def test_near_duplicates_on_real_tables(spark, sf_dir):
     paired = copies.alias("c").join(cands.alias("o"), [F.col(f"c.{c}").eqNullSafe(F.col(f"o.{c}")) for c in others])
     assert paired.where(F.col("c.email") == F.col("o.email")).count() == 0
     assert paired.select("c.id").distinct().count() == copies.count()
+
+
+def test_period_codes_and_slugs_on_real_tables(spark, sf_dir):
+    import re
+
+    from hirescope.schema import open_tables
+
+    t = open_tables(spark, sf_dir)
+    codes = [r["new_req_code"] for r in prepare.assign_period_codes(t.reqs).collect()]
+    assert len(codes) == t.reqs.count() == len(set(codes))
+    assert all(re.fullmatch(r"REQ-\d{4}-\d{4,}", c) for c in codes)
+    per_year = {}
+    for c in codes:
+        _, year, num = c.split("-")
+        per_year.setdefault(year, []).append(int(num))
+    assert all(sorted(v) == list(range(1, len(v) + 1)) for v in per_year.values())
+    slugs = [r["slug"] for r in prepare.unique_slugs(t.cands).collect()]
+    assert len(slugs) == t.cands.count() == len(set(slugs))
+    assert all(re.fullmatch(r"[a-z0-9]*", s) for s in slugs)
