@@ -136,12 +136,12 @@ def judge(measured: DataFrame, limits: DataFrame, lang: str = "lang", source: st
     limits = limits.select(F.col("lang").alias("_lang"), F.col("source").alias("_source"), "fence")
     joined = measured.join(
         limits, F.col(lang).eqNullSafe(F.col("_lang")) & F.col(source).eqNullSafe(F.col("_source")), "left")
-    within = F.lit(True)
-    for m in SLACK:
-        within &= F.col(f"measures.{m}") <= F.col(f"fence.{m}")
+    # One least() instead of a chain of conditions: a filter on it stays above the join as a whole,
+    # where conditions on measures alone would be pushed down and measure the texts again.
+    room = F.least(*[F.col(f"fence.{m}") - F.col(f"measures.{m}") for m in SLACK], F.when(base_failure(), -1.0))
     return joined.withColumns({
         "base_failed": base_failure(),
-        "kept": ~base_failure() & F.coalesce(within, F.lit(True)),
+        "kept": room >= 0,
     }).drop("_lang", "_source", "fence")
 
 
