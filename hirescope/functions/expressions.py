@@ -8,6 +8,7 @@ a truncated decimal quotient, so results are exact however large the counts.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -93,3 +94,11 @@ def unit_hash(*cols: str | Column, seed: int = 0) -> Column:
     """A uniform value in [0, 1) from the given columns and a seed, independent of partitioning."""
     h = F.xxhash64(F.lit(seed).cast("long"), *[col(c) for c in cols])
     return F.shiftrightunsigned(h, 11).cast("double") / F.lit(float(1 << 53))
+
+
+def zoneless(moment: dt.datetime) -> Column:
+    """A constant time without zone.
+
+    The text form is cast, because a Python datetime would first be read in the machine's own zone.
+    """
+    return F.lit(moment.replace(tzinfo=None).isoformat(sep=" ")).cast("timestamp_ntz")

@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hirescope.session import checkpointed
+
 
 def min_label_components(members: DataFrame, node: str = "node", group: str = "group") -> DataFrame:
     """Connected components of a node-group membership table.
@@ -24,18 +26,18 @@ def min_label_components(members: DataFrame, node: str = "node", group: str = "g
     comparable (the smallest node of a component labels it).  Returns
     (node, component) for every node that appears in ``members``.
     """
-    memberships = members.select(F.col(node).alias("node"), F.col(group).alias("group")).distinct().checkpoint(eager=True)
+    memberships = checkpointed(members.select(F.col(node).alias("node"), F.col(group).alias("group")).distinct())
     # A group of one node links nothing.
     linking = memberships.groupBy("group").agg(F.min("node").alias("first"), F.max("node").alias("last"))
     linking = linking.where("first < last").select("group")
-    edges = memberships.join(linking, "group", "left_semi").select("node", "group").checkpoint(eager=True)
+    edges = checkpointed(memberships.join(linking, "group", "left_semi").select("node", "group"))
     labels = edges.groupBy("node").agg(F.min("node").alias("label"))
     changed = True
     while changed:
         group_labels = edges.join(labels, "node").groupBy("group").agg(F.min("label").alias("label"))
         reached = edges.join(group_labels, "group").groupBy("node").agg(F.min("label").alias("reached"))
         moved = labels.join(reached, "node").select("node", F.col("label").alias("before"), F.least("label", "reached").alias("label"))
-        moved = moved.checkpoint(eager=True)
+        moved = checkpointed(moved)
         changed = bool(moved.where("label < before").limit(1).count())
         onward = moved.select(F.col("node").alias("label"), F.col("label").alias("onward"))
         labels = moved.join(onward, "label").select("node", F.col("onward").alias("label"))

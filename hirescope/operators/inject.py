@@ -85,7 +85,7 @@ def inject_reordering(stages: DataFrame, rate: float = 0.01, seed: int = 0) -> D
     m = multi.count()
     k = _round_count(rate, m)
     chosen = hash_rank(multi.select("application_id"), "application_id", seed, limit=k).select("application_id")
-    picked = stages.join(F.broadcast(chosen) if k <= 100_000 else chosen, "application_id", "left_semi")
+    picked = stages.join(chosen, "application_id", "left_semi")
     # Each row takes the position of the next row of its application (by position, then id) and the
     # last row takes the first one's. Numbering the picked rows globally and joining each to its
     # successor does this without gathering an application's rows in one window partition.

@@ -25,7 +25,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hirescope.functions.expressions import normalized_email
+from hirescope.functions.expressions import normalized_email, zoneless
 from hirescope.operators.core import duplicate_groups, matched, sequence_violations, unmatched, version_pairs
 from hirescope.schema import Tables
 
@@ -187,7 +187,7 @@ def v2_offer_sent_after_v1_responded(t: Tables, as_of: dt.datetime) -> DataFrame
 
 
 _row_rule("dq_no_future_dates", "temporal", "applications",
-          lambda a: _c("applied_at") > F.lit(a).cast("timestamp_ntz"), ("id", "applied_at"))
+          lambda a: _c("applied_at") > zoneless(a), ("id", "applied_at"))
 
 
 # Completeness ----------------------------------------------------------------

@@ -6,7 +6,7 @@ and drops a missing dimension.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirescope.functions.expressions import band, ordinal, pct, round_div, text_key
@@ -49,12 +49,17 @@ def education_lift(t: Tables) -> DataFrame:
     """Hire share over applicant share per education level, from unrounded shares."""
     rows = apps_with_people(t).where(F.col("highest_education_level").isNotNull())
     out = representation_lift(rows, "highest_education_level", F.col("status") == "hired")
+
+    def whole(name: str) -> Column:
+        """A count whose products do not overflow."""
+        return F.col(name).cast("decimal(19,0)")
+
     return out.select(
         "highest_education_level", F.col("_rows").alias("all_applicants"),
         pct("_rows", "_n").alias("all_applicants_pct"),
         F.col("_selected").alias("hires"),
         pct("_selected", "_h").alias("hired_pct"),
-        round_div(F.col("_selected") * F.col("_n"), F.col("_h") * F.col("_rows"), 2).alias("lift"),
+        round_div(whole("_selected") * whole("_n"), whole("_h") * whole("_rows"), 2).alias("lift"),
     ).orderBy(F.desc("lift"), "highest_education_level")
 
 

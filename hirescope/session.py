@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def prepare_session(spark: SparkSession, shuffle_partitions: int | None = None,
@@ -49,3 +49,13 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of a job, below the shared folder."""
     return f"{shared_dir(spark)}/hirescope/{job}/{uuid.uuid4().hex}"
+
+
+def checkpointed(df: DataFrame, rows_per_task: int = 500_000) -> DataFrame:
+    """The rows, computed once into the shared checkpoint folder, in as many partitions as they need.
+
+    A small result that comes out of a wide shuffle would otherwise start a task, and
+    leave shuffle files, for each of that shuffle's partitions in every later step.
+    """
+    stored = df.checkpoint(eager=True)
+    return stored.coalesce(max(1, -(-stored.count() // rows_per_task)))

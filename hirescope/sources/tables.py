@@ -20,7 +20,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirescope.functions.expressions import text_key
+from hirescope.functions.expressions import text_key, zoneless
 from hirescope.schema import SPECS, TableSpec, Tables
 
 # CSV layout shared by the writer and the reader: header line, values kept with their
@@ -134,10 +134,12 @@ def conform(df: DataFrame, name: str, as_of, id_floor: int = 0) -> DataFrame:
         else:
             c = F.lit(None).cast(f.dataType)
         if f.name in ("created_at", "updated_at"):
-            c = F.coalesce(c, F.lit(as_of).cast("timestamp_ntz"))
+            c = F.coalesce(c, zoneless(as_of))
         cols.append(c.alias(f.name))
     typed = df.select(*cols)
     with_id = typed.where(F.col("id").isNotNull())
+    # New ids start above the floor and above every id that the batch brings along.
+    id_floor = max(id_floor, with_id.agg(F.max("id")).first()[0] or 0)
     without = typed.where(F.col("id").isNull()).drop("id")
     numbered = sequence_number(without, [c for c in without.columns], "_n").select(
         (F.lit(id_floor).cast("long") + F.col("_n")).alias("id"), *without.columns)
