@@ -29,7 +29,7 @@ from pyspark.sql.functions import arrow_udf
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StructType
 
 from hirescope.operators.graph import min_label_components
-from hirescope.session import run_dir
+from hirescope.session import checkpointed, run_dir
 
 WORDS = 5
 SIMILARITY = 0.8
@@ -123,35 +123,48 @@ def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return joined.withColumn("similar", both >= SIMILARITY * (F.size("a") + F.size("b") - both)).drop("a", "b")
 
 
-def leaders(members: DataFrame, slots: int) -> DataFrame:
-    """Up to ``slots`` leaders of each band key: the most popular member of each slot."""
-    return members.groupBy("band", F.pmod(F.xxhash64("doc"), F.lit(slots))).agg(
-        F.max_by("doc", F.struct("popularity", "doc")).alias("leader")).select("band", "leader")
+def with_leaders(members: DataFrame, slots: int) -> DataFrame:
+    """Each membership with up to ``slots`` leaders of its band key: the most popular member of each slot.
+
+    Only leaders are met whose number of shingles allows the similarity at all; a
+    membership that meets none stays with a null leader.
+    """
+    best = F.max_by(F.struct(F.col("doc").alias("leader"), F.col("n_shingles").alias("leader_shingles"),
+                             F.col("home").alias("leader_home")), F.struct("popularity", "doc"))
+    chosen = members.groupBy(F.col("band").alias("_band"), F.pmod(F.xxhash64("doc"), F.lit(slots))).agg(
+        best.alias("best")).select("_band", "best.*")
+    sizes = (F.col("n_shingles"), F.col("leader_shingles"))
+    comparable = F.least(*sizes) >= SIMILARITY * F.greatest(*sizes)
+    return members.join(chosen, (F.col("band") == F.col("_band")) & comparable, "left").drop("_band", "leader_shingles")
 
 
 def similar_links(members: DataFrame, sets: DataFrame) -> DataFrame:
-    """Verified (doc, leader) links among texts that share band keys."""
+    """Verified (doc, leader) links among texts that share band keys.
+
+    ``members`` has band, doc, n_shingles and popularity.
+    """
     # First every text meets its most popular leader only, which joins most near copies.
-    first = members.join(leaders(members, 1), "band").groupBy("doc").agg(
+    first = with_leaders(members.withColumn("home", F.col("doc")), 1).groupBy("doc").agg(
         F.max_by("leader", F.struct("popularity", "leader")).alias("leader")).where("doc <> leader")
-    links = verified(first, sets).where("similar").select("doc", "leader").checkpoint(eager=True)
-    home = links.select("doc", F.col("leader").alias("home"))
-    members = members.join(home, "doc", "left").withColumn("home", F.coalesce("home", "doc"))
-    slots = 1
+    links = checkpointed(verified(first, sets).where("similar").select("doc", "leader"))
+    members = checkpointed(members.join(links.withColumnRenamed("leader", "home"), "doc", "left").withColumn(
+        "home", F.coalesce("home", "doc")))
+    columns, slots = members.columns, 1
     while True:
-        members = members.checkpoint(eager=True)
-        met = members.join(leaders(members, slots), "band").join(
-            home.select(F.col("doc").alias("leader"), F.col("home").alias("leader_home")), "leader", "left")
-        met = met.withColumn("joined", F.col("home") == F.coalesce("leader_home", "leader")).checkpoint(eager=True)
-        pairs = met.where("not joined").select("doc", "leader").distinct()
-        checked = verified(pairs, sets).checkpoint(eager=True)
-        links = links.unionByName(checked.where("similar").select("doc", "leader"))
-        # Done with a band key: its leaders, and members that are linked with one of them.
-        done = met.join(checked, ["doc", "leader"], "left").where("joined or similar or doc = leader")
-        members = members.join(done.select("band", "doc").distinct(), ["band", "doc"], "left_anti")
-        slots *= 4
+        # Texts that lead, or follow the same leader already, need no comparison.
+        settled = (F.col("doc") == F.col("leader")) | (F.col("home") == F.col("leader_home"))
+        met = checkpointed(with_leaders(members, slots).withColumn("settled", F.coalesce(settled, F.lit(False))))
+        pairs = met.where("not settled and leader is not null").select("doc", "leader").distinct()
+        found = checkpointed(verified(pairs, sets).where("similar").select("doc", "leader"))
+        links = links.unionByName(found)
+        # A membership goes on with other leaders until it has led or is linked with one.
+        joined = met.where("not settled").join(found, ["doc", "leader"]).select("band", "doc").distinct()
+        members = checkpointed(met.groupBy(*columns).agg(F.bool_or("settled").alias("done")).where("not done").drop(
+            "done").join(joined, ["band", "doc"], "left_anti"))
         if not members.limit(1).count():
             return links
+        sets = checkpointed(sets.join(members.select("doc").distinct(), "doc", "left_semi"), 100_000)
+        slots *= 32
 
 
 def near_duplicate_classes(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
@@ -161,22 +174,21 @@ def near_duplicate_classes(docs: DataFrame, text: str = "text", key: str = "doc_
     words = F.array_remove(F.split(F.coalesce(F.col(text), F.lit("")), r"[\x20\x09-\x0D]+"), "")
     docs.select(F.col(key).alias("doc"), F.when(F.length(text) > 0, F.unhex(F.md5(text))).alias("content"),
                 sketched(F.transform(words, lambda w: F.xxhash64(w))).alias("s")) \
-        .select("doc", "content", "s.*").write.parquet(folder)
+        .select("doc", "content", "s.*", F.size("s.shingles").alias("n_shingles")).write.parquet(folder)
     sketches = spark.read.parquet(folder)
 
     equal = sketches.where("content is not null").groupBy("content").agg(F.min("doc").alias("doc"))
-    bands = sketches.select("doc", F.explode("bands").alias("band")).join(equal.select("doc"), "doc", "left_semi")
-    bands = bands.distinct().checkpoint(eager=True)
+    one_each = sketches.select("doc", "n_shingles", "bands").join(equal.select("doc"), "doc", "left_semi")
+    bands = one_each.select("doc", "n_shingles", F.explode("bands").alias("band")).checkpoint(eager=True)
     shared = bands.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     members = bands.join(shared, "band")
     popularity = members.groupBy("doc").agg(F.sum("n").alias("popularity"))
-    members = members.drop("n").join(popularity, "doc").checkpoint(eager=True)
-    sets = sketches.select("doc", "shingles").join(popularity.select("doc"), "doc", "left_semi") \
-        .dropDuplicates(["doc"]).checkpoint(eager=True)
+    members = checkpointed(members.drop("n").join(popularity, "doc"))
+    sets = checkpointed(sketches.select("doc", "shingles").join(popularity.select("doc"), "doc", "left_semi").dropDuplicates(
+        ["doc"]), 100_000)
 
     links = similar_links(members, sets)
-    linked = min_label_components(links.select(
-        F.explode(F.array("doc", "leader")).alias("node"), F.struct("doc", "leader").alias("group")))
+    linked = min_label_components(links.select(F.explode(F.array("doc", "leader")).alias("node"), F.col("leader").alias("group")))
     named = equal.join(linked, equal.doc == linked.node, "left").select(
         "content", F.coalesce("component", "doc").alias("class_id"))
     classes = sketches.select("doc", "content").join(named, "content", "left").select(

@@ -31,6 +31,8 @@ MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
 MIN_GROUP = 200
 SPREAD = 3.0
+#: Up to so many groups, of about 200 bytes each, the fences are broadcast and documents are not shuffled to meet them.
+BROADCAST_GROUPS = 100_000
 #: Measure and the slack added to its fence.
 SLACK = {
     "symbol_share": 0.05,
@@ -134,6 +136,9 @@ def fences(measured: DataFrame, lang: str = "lang", source: str = "source") -> D
 def judge(measured: DataFrame, limits: DataFrame, lang: str = "lang", source: str = "source") -> DataFrame:
     """Adds ``base_failed`` and ``kept`` to measured rows, by the fences of their language and source."""
     limits = limits.select(F.col("lang").alias("_lang"), F.col("source").alias("_source"), "fence")
+    limits = limits.checkpoint(eager=True)
+    if limits.count() <= BROADCAST_GROUPS:
+        limits = F.broadcast(limits)
     joined = measured.join(
         limits, F.col(lang).eqNullSafe(F.col("_lang")) & F.col(source).eqNullSafe(F.col("_source")), "left")
     # One least() instead of a chain of conditions: a filter on it stays above the join as a whole,
