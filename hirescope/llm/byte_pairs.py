@@ -19,8 +19,10 @@ from __future__ import annotations
 import base64
 import os
 import re
+from collections.abc import Iterator
 from functools import cache
 from hashlib import sha256
+from itertools import chain
 
 import duckdb
 import numpy as np
@@ -31,7 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, StringType, StructType
 
-MAX_PIECES = 700_000
+MAX_PIECES = 500_000
 #: The split pattern of the rank files; \s in it leaves out the control characters that Python's \s has.
 SPACE, OTHER = r"\p{White_Space}", r"\P{White_Space}"
 SPLIT = regex.compile(
@@ -145,21 +147,23 @@ class Codec:
             out[number] = bytes.fromhex(hexed)
         return out
 
-    def learn(self, texts: list[str]) -> None:
-        """Encodes and decodes the pieces of the texts that are not known yet."""
+    def round_trips(self, texts: list[str]) -> Iterator[tuple[tuple[bytes, ...], tuple[str, ...], tuple[bytes, ...]]]:
+        """For each text, by piece: its ids as bytes, its ids as text, and the bytes decoded from them."""
         if len(self.pieces) > MAX_PIECES:
             self.pieces.clear()
-        new = list({p for t in texts for p in PIECE.findall(t)} - self.pieces.keys())
+        split = [PIECE.findall(t) for t in texts]
+        self.learn(list(set(chain.from_iterable(split)) - self.pieces.keys()))
+        for pieces in split:
+            yield tuple(zip(*map(self.pieces.__getitem__, pieces))) or ((), (), ())
+
+    def learn(self, new: list[str]) -> None:
+        """Encodes and decodes pieces that are not known yet."""
         words = [[w.encode("utf-8", "replace") for w in SPLIT.findall(p)] for p in new]
         ids = self.encode_words([w for ws in words for w in ws])
         lists = [np.concatenate([ids[w] for w in ws]) for ws in words]
         for piece, tokens, decoded in zip(new, lists, self.decode(lists)):
             self.pieces[piece] = tokens.tobytes(), ",".join(map(str, tokens.tolist())), decoded
 
-    def parts(self, text: str) -> list[tuple[bytes, str, bytes]]:
-        """For each piece of a learned text: its ids as bytes, as text, and decoded."""
-        return list(map(self.pieces.__getitem__, PIECE.findall(text)))
-
 
 @cache
 def codec(path: str) -> Codec:
@@ -167,7 +171,7 @@ def codec(path: str) -> Codec:
     return Codec(path)
 
 
-def in_groups(texts: pa.Array, letters: int = 4_000_000):
+def in_groups(texts: pa.Array, letters: int = 8_000_000):
     """The texts of an Arrow column in lists of bounded total length; a null is an empty text."""
     group, size = [], 0
     for text in texts:
@@ -186,8 +190,7 @@ def encode_texts(docs: DataFrame, ranks: str, text: str = "text", into: str = "i
     def ids(texts: pa.Array) -> pa.Array:
         out = []
         for group in in_groups(texts):
-            codec(ranks).learn(group)
-            out += [np.frombuffer(b"".join(p[0] for p in codec(ranks).parts(t)), np.int32) for t in group]
+            out += [np.frombuffer(b"".join(ids), np.int32) for ids, _, _ in codec(ranks).round_trips(group)]
         return pa.array(out, pa.list_(pa.int32()))
 
     return docs.withColumn(into, ids(F.col(text)))
@@ -213,12 +216,10 @@ def round_trip_digests(docs: DataFrame, ranks: str, text: str = "text", into: st
     def digests(texts: pa.Array) -> pa.Array:
         counts, encoded, decoded = [], [], []
         for group in in_groups(texts):
-            codec(ranks).learn(group)
-            for text in group:
-                parts = codec(ranks).parts(text)
-                counts.append(sum(len(p[0]) for p in parts) // 4)
-                encoded.append(sha256(",".join([p[1] for p in parts]).encode()).hexdigest())
-                decoded.append(sha256(b"".join([p[2] for p in parts])).hexdigest())
+            for ids, names, content in codec(ranks).round_trips(group):
+                counts.append(sum(map(len, ids)) // 4)
+                encoded.append(sha256(",".join(names).encode()).hexdigest())
+                decoded.append(sha256(b"".join(content)).hexdigest())
         return pa.StructArray.from_arrays([pa.array(counts, pa.int64()), pa.array(encoded, pa.string()),
                                            pa.array(decoded, pa.string())], names=DIGESTS.names)
 

@@ -30,12 +30,10 @@ def samples():
 
 def test_ids_equal_the_library(ranks, library):
     codec, texts = Codec(ranks), samples()
-    codec.learn(texts)
-    for text in texts:
-        parts = codec.parts(text)
+    for text, (_, names, content) in zip(texts, codec.round_trips(texts)):
         want = library.encode_ordinary(text)
-        assert ",".join(p[1] for p in parts) == ",".join(map(str, want)), text[:80]
-        assert b"".join(p[2] for p in parts) == text.encode()
+        assert ",".join(names) == ",".join(map(str, want)), text[:80]
+        assert b"".join(content) == text.encode()
 
 
 def test_round_trip_over_tables(spark, tmp_path, ranks, library):
