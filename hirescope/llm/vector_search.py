@@ -42,10 +42,10 @@ def neighbour_graph(vectors: np.ndarray, count: int) -> np.ndarray:
     """The numbers of each vector's nearest others."""
     count = min(count, len(vectors) - 1)
     out = []
-    for start in range(0, len(vectors), 1000):
-        scores = vectors[start:start + 1000] @ vectors.T
+    for start in range(0, len(vectors), 100):  # in small blocks, as this runs on the driver
+        scores = vectors[start:start + 100] @ vectors.T
         scores[np.arange(len(scores)), start + np.arange(len(scores))] = -np.inf
-        out.append(np.argpartition(-scores, count - 1, axis=1)[:, :count])
+        out.append(np.argpartition(-scores, count - 1, axis=1)[:, :count].astype(np.int32))
     return np.concatenate(out)
 
 
