@@ -1,12 +1,10 @@
--- Time to fill per recruiter with at least five fills.
-WITH f AS (
-  SELECT lower(strip_accents(rtrim(r.recruiter_name))) AS k, r.recruiter_name, CASE WHEN epoch_us(a.applied_at) - epoch_us(r.opened_at) >= 0 THEN (epoch_us(a.applied_at) - epoch_us(r.opened_at)) // 86400000000 ELSE -((epoch_us(r.opened_at) - epoch_us(a.applied_at)) // 86400000000) END AS days
-  FROM job_requisitions r JOIN applications a ON a.requisition_id = r.id
-  WHERE r.status = 'filled' AND r.opened_at IS NOT NULL AND a.status = 'hired' AND r.recruiter_name IS NOT NULL
-), x AS (SELECT *, row_number() OVER (PARTITION BY k ORDER BY days) AS rn, count(*) OVER (PARTITION BY k) AS n,
-                sum(days) OVER (PARTITION BY k) AS s FROM f)
-SELECT min(recruiter_name) AS recruiter_name, max(n) AS filled_reqs,
-       sign(max(s)) * ((20 * abs(max(s)) + max(n)) // (2 * max(n))) / 10.0 AS avg_days_to_fill,
-       max(CASE WHEN rn = n // 4 THEN days END) AS p25_days, max(CASE WHEN rn = n // 2 THEN days END) AS median_days,
-       max(CASE WHEN rn = (3 * n) // 4 THEN days END) AS p75_days
-FROM x GROUP BY k HAVING max(n) >= 5
+-- Time to fill per recruiter_name: days are sorted into a list per group, and quartiles read at their positions in it.
+WITH fills AS (
+  SELECT recruiter_name, lower(strip_accents(rtrim(recruiter_name))) AS spelling, CAST(trunc((epoch_us(applied_at) - epoch_us(opened_at)) / 86400e6) AS BIGINT) AS days
+  FROM applications JOIN job_requisitions r ON r.id = requisition_id
+  WHERE applications.status = 'hired' AND opened_at IS NOT NULL AND r.status = 'filled' AND recruiter_name IS NOT NULL
+),
+g AS (SELECT min(recruiter_name) AS recruiter_name, list(days ORDER BY days) AS sorted, count(*) AS n, sum(days) AS total FROM fills GROUP BY spelling)
+SELECT recruiter_name, n AS filled_reqs, sign(total) * ((20 * abs(total) + n) // (2 * nullif(n, 0))) / 10.0 AS avg_days_to_fill,
+       sorted[n // 4] AS p25_days, sorted[n // 2] AS median_days, sorted[3 * n // 4] AS p75_days
+FROM g WHERE n >= 5

@@ -1,10 +1,10 @@
--- Days from opening to a hire's application per source, any requisition status.
-WITH f AS (
-  SELECT a.source AS k, CASE WHEN epoch_us(a.applied_at) - epoch_us(r.opened_at) >= 0 THEN (epoch_us(a.applied_at) - epoch_us(r.opened_at)) // 86400000000 ELSE -((epoch_us(r.opened_at) - epoch_us(a.applied_at)) // 86400000000) END AS days FROM applications a JOIN job_requisitions r ON a.requisition_id = r.id
-  WHERE a.status = 'hired' AND r.opened_at IS NOT NULL
-), x AS (SELECT k, days, row_number() OVER (PARTITION BY k ORDER BY days) AS rn, count(*) OVER (PARTITION BY k) AS n,
-                sum(days) OVER (PARTITION BY k) AS s FROM f)
-SELECT k AS source, max(n) AS total_hires, max(CASE WHEN rn = n // 4 THEN days END) AS p25_days,
-       max(CASE WHEN rn = n // 2 THEN days END) AS median_days, max(CASE WHEN rn = (3 * n) // 4 THEN days END) AS p75_days,
-       sign(max(s)) * ((20 * abs(max(s)) + max(n)) // (2 * max(n))) / 10.0 AS avg_days
-FROM x GROUP BY k
+-- Days from opening to hire per source: days are sorted into a list per group, and quartiles read at their positions in it.
+WITH fills AS (
+  SELECT source, CAST(trunc((epoch_us(applied_at) - epoch_us(opened_at)) / 86400e6) AS BIGINT) AS days
+  FROM applications JOIN job_requisitions r ON r.id = requisition_id
+  WHERE applications.status = 'hired' AND opened_at IS NOT NULL
+),
+g AS (SELECT source, list(days ORDER BY days) AS sorted, count(*) AS n, sum(days) AS total FROM fills GROUP BY source)
+SELECT source, n AS total_hires, sorted[n // 4] AS p25_days, sorted[n // 2] AS median_days, sorted[3 * n // 4] AS p75_days,
+       sign(total) * ((20 * abs(total) + n) // (2 * nullif(n, 0))) / 10.0 AS avg_days
+FROM g
