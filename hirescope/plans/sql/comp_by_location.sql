@@ -1,12 +1,11 @@
--- Accepted first-offer base salary per requisition location with at least ten offers.
-WITH o AS (
-  SELECT lower(strip_accents(rtrim(r.location))) AS k, r.location, o.base_salary
-  FROM offers o JOIN applications a ON o.application_id = a.id JOIN job_requisitions r ON a.requisition_id = r.id
-  WHERE o.offer_version = 1 AND o.status = 'accepted' AND r.location IS NOT NULL
-), x AS (SELECT *, row_number() OVER (PARTITION BY k ORDER BY base_salary) AS rn, count(*) OVER (PARTITION BY k) AS n FROM o)
-SELECT min(location) AS location, max(n) AS accepted_offers,
-       ((2 * CAST(sum(base_salary) * 100 AS HUGEINT) + 100 * max(n)) // (200 * max(n)))::DOUBLE AS avg_base_salary,
-       max(CASE WHEN rn = n // 4 THEN base_salary END) AS p25_base_salary,
-       max(CASE WHEN rn = n // 2 THEN base_salary END) AS median_base_salary,
-       max(CASE WHEN rn = (3 * n) // 4 THEN base_salary END) AS p75_base_salary
-FROM x GROUP BY k HAVING max(n) >= 10
+-- Accepted first offers per location with at least ten of them; means are rounded from whole cents.
+WITH g AS (
+  SELECT min(location) AS location, list(base_salary ORDER BY base_salary) AS sorted, count(*) AS n,
+         CAST(sum(100 * base_salary) AS HUGEINT) AS base_cents
+  FROM job_requisitions r JOIN applications a ON a.requisition_id = r.id JOIN offers ON application_id = a.id
+  WHERE offers.status = 'accepted' AND offer_version = 1 AND location IS NOT NULL
+  GROUP BY lower(strip_accents(rtrim(location)))
+)
+SELECT location, n AS accepted_offers, CAST((base_cents + 50 * n) // (100 * n) AS DOUBLE) AS avg_base_salary,
+       sorted[n // 4] AS p25_base_salary, sorted[n // 2] AS median_base_salary, sorted[3 * n // 4] AS p75_base_salary
+FROM g WHERE n >= 10

@@ -1,11 +1,12 @@
--- Time to fill per seniority level.
-WITH f AS (
-  SELECT r.seniority_level AS k, CASE WHEN epoch_us(a.applied_at) - epoch_us(r.opened_at) >= 0 THEN (epoch_us(a.applied_at) - epoch_us(r.opened_at)) // 86400000000 ELSE -((epoch_us(r.opened_at) - epoch_us(a.applied_at)) // 86400000000) END AS days FROM job_requisitions r JOIN applications a ON a.requisition_id = r.id
-  WHERE r.status = 'filled' AND r.opened_at IS NOT NULL AND a.status = 'hired' AND r.seniority_level IS NOT NULL
-), x AS (SELECT k, days, row_number() OVER (PARTITION BY k ORDER BY days) AS rn, count(*) OVER (PARTITION BY k) AS n,
-                sum(days) OVER (PARTITION BY k) AS s FROM f)
-SELECT CAST(list_position(['intern','entry','mid','senior','staff','manager','director','vp','executive'], k) AS INTEGER) AS seniority_order, k AS seniority_level, max(n) AS filled_requisitions,
-       sign(max(s)) * ((20 * abs(max(s)) + max(n)) // (2 * max(n))) / 10.0 AS avg_days_to_fill,
-       max(CASE WHEN rn = n // 4 THEN days END) AS p25_days, max(CASE WHEN rn = n // 2 THEN days END) AS median_days,
-       max(CASE WHEN rn = (3 * n) // 4 THEN days END) AS p75_days
-FROM x GROUP BY k
+-- Time to fill per seniority level: days are sorted into a list per level, and quartiles read at their positions in it.
+WITH fills AS (
+  SELECT seniority_level, CAST(trunc((epoch_us(applied_at) - epoch_us(opened_at)) / 86400e6) AS BIGINT) AS days
+  FROM applications JOIN job_requisitions r ON r.id = requisition_id
+  WHERE applications.status = 'hired' AND r.status = 'filled' AND opened_at IS NOT NULL AND seniority_level IS NOT NULL
+), g AS (
+  SELECT seniority_level, list(days ORDER BY days) AS sorted, count(*) AS n, sum(days) AS total FROM fills GROUP BY seniority_level
+)
+SELECT CAST(list_position(['intern', 'entry', 'mid', 'senior', 'staff', 'manager', 'director', 'vp', 'executive'], seniority_level) AS INTEGER) AS seniority_order,
+       seniority_level, n AS filled_requisitions, sign(total) * ((20 * abs(total) + n) // (2 * n)) / 10.0 AS avg_days_to_fill,
+       sorted[n // 4] AS p25_days, sorted[n // 2] AS median_days, sorted[3 * n // 4] AS p75_days
+FROM g
