@@ -6,7 +6,7 @@ Each stage takes the documents that the one before kept, stored as Parquet:
 2. importance resampling towards labelled good documents; unlike ones go
 3. near-duplicate removal; one document of each class stays
 4. personal data is replaced by markers
-5. the texts are tokenized and packed into sequences of fixed length
+5. the texts are tokenized and packed into sequences of fixed length, with their token ids
 """
 
 from __future__ import annotations
@@ -37,7 +37,7 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return packing.pack_documents(docs)
+    return packing.training_sequences(docs)
 
 
 STAGES = [

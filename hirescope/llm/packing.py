@@ -31,7 +31,7 @@ from pyspark.sql.types import ArrayType, BinaryType, LongType, StructType
 from tokenizers import Tokenizer
 
 from hirescope.operators.sampling import sequence_number
-from hirescope.session import shared_dir
+from hirescope.session import run_dir, shared_dir
 
 WINDOW = 4096
 GRAIN = 128
@@ -215,20 +215,36 @@ def pack(pieces: DataFrame, length: str = "length", order: tuple[str, ...] = ("d
 
 
 def sequences(packed: DataFrame) -> DataFrame:
-    """The token ids of each sequence, from packed pieces that carry ``ids``."""
-    parts = F.array_sort(F.collect_list(F.struct("offset", "ids")))  # at most WINDOW tokens
+    """The sequences of packed pieces that carry ``ids``: sequence_id, ``ids`` and the ``pieces`` they come from.
+
+    ``pieces`` has offset, doc_id, start and length, in the order of the sequence.
+    """
+    parts = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "start", "length", "ids")))  # at most WINDOW tokens
     return packed.groupBy("sequence_id").agg(parts.alias("parts")).select(
-        "sequence_id", F.aggregate("parts", F.lit(b""), lambda a, p: F.concat(a, p.ids)).alias("ids"))
+        "sequence_id", F.aggregate("parts", F.lit(b""), lambda a, p: F.concat(a, p.ids)).alias("ids"),
+        F.transform("parts", lambda p: p.dropFields("ids")).alias("pieces"))
+
 
+def default_tokenizer() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
-def pack_documents(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
-    """Every piece of the documents with its place: the ids themselves are replaced by their checksum."""
-    tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    pieces = tokenized_pieces(docs.select("doc_id", "text"), tokenizer).select(
-        "doc_id", "piece.start", "piece.length", F.crc32("piece.ids").alias("ids_crc32"), "piece.doc_tokens")
-    return pack(pieces)
+
+def training_sequences(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
+    """The documents as packed sequences of token ids (little-endian 32-bit numbers), with the pieces they come from.
+
+    Only keys and lengths are sorted for packing.  The ids are stored once, under a
+    number for each piece because document ids may repeat, and join their places afterwards.
+    """
+    folder = run_dir(docs.sparkSession, "token_pieces")
+    tokenized_pieces(docs.select("doc_id", "text"), tokenizer or default_tokenizer()).select(
+        F.monotonically_increasing_id().alias("number"), "doc_id", "piece.start", "piece.length", "piece.ids").write.parquet(folder)
+    stored = docs.sparkSession.read.parquet(folder)
+    places = pack(stored.drop("ids"), order=("doc_id", "start", "number"))
+    return sequences(places.join(stored.select("number", "ids"), "number"))
 
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The whole documents table packed into sequences."""
-    return pack_documents(spark.read.parquet(f"{tables_dir}/documents.parquet"))
+    """Every piece of the documents table with its place in a sequence and the checksum of its token ids."""
+    docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text")
+    return pack(tokenized_pieces(docs, default_tokenizer()).select(
+        "doc_id", "piece.start", "piece.length", F.crc32("piece.ids").alias("ids_crc32"), "piece.doc_tokens"))

@@ -6,7 +6,8 @@ import pytest
 from tokenizers import Tokenizer
 
 from hirescope.llm.packing import (
-    WINDOW, nonnegative_least_squares, pack, packed_documents, plan_sequences, sequences, tokenized_pieces, WordEncoder,
+    WINDOW, cuts, nonnegative_least_squares, pack, packed_documents, plan_sequences, sequences, tokenized_pieces,
+    training_sequences, WordEncoder,
 )
 
 
@@ -73,3 +74,21 @@ def test_sequences_hold_the_ids(spark, tokenizer):
     parts = [[*library.encode(t, add_special_tokens=False).ids, 2] for t in ("one two", "three")]
     assert len(rows) == 1 and sorted(np.frombuffer(rows[0].ids, "<u4")) == sorted(sum(parts, []))
     assert pack(pieces.where("false")).count() == 0
+
+
+def test_training_sequences_hold_every_token_of_every_row(spark, tokenizer):
+    texts = ["one two", "three", None, "word " * 5000, "one two", "other words"]
+    docs = spark.createDataFrame(list(zip([1, 2, 3, 4, 1, 1], texts)), "doc_id long, text string")  # an id may repeat
+    library, found = Tokenizer.from_file(tokenizer), {}
+    for row in training_sequences(docs, tokenizer).collect():
+        ids = np.frombuffer(row.ids, "<u4")
+        assert len(ids) == sum(p.length for p in row.pieces) <= WINDOW
+        for p in row.pieces:
+            found.setdefault((p.doc_id, p.start), []).append(ids[p.offset:p.offset + p.length].tolist())
+    want = {}
+    for doc_id, text in zip([1, 2, 3, 4, 1, 1], texts):
+        ids = [*library.encode(text or "", add_special_tokens=False).ids, 2]
+        for start, length in cuts(len(ids)):
+            want.setdefault((doc_id, start), []).append(ids[start:start + length])
+    assert {k: sorted(v) for k, v in found.items()} == {k: sorted(v) for k, v in want.items()}
+    assert training_sequences(docs.where("false"), tokenizer).count() == 0
