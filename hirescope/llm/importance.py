@@ -2,18 +2,23 @@
 
 Two generative models over hashed n-grams are counted: one on labelled good
 documents (the target), one on the whole corpus.  A document's weight is the
-logarithm of how much likelier the target model makes it, per n-gram.  The
-sample is drawn without replacement by Gumbel top-k: each weight gets Gumbel
-noise, seeded by the document's id, and the k largest are kept.
-
-How many are kept follows from the data: k is the number of documents whose
-weight is in the range of good documents that were held out of the target
-model.  Ordinary documents therefore stay, whatever share of the corpus they
-make up.
-
-Defined results for odd input: a text shorter than an n-gram, or null, has
-weight 0, which is even odds; rows that repeat an id share its noise; without
-labels every weight is 0 and everything is kept; an empty table stays empty.
+logarithm of how much likelier the target model makes its least likely passage,
+per n-gram.  A few insults in a long text lower it as much as a text that is
+junk throughout, where a mean over the text would hide them.  The sample is
+drawn without replacement by Gumbel top-k: each weight gets Gumbel noise, seeded
+by the document's id, and the k largest are kept.
+
+How many are kept follows from the labels: k is the number of documents above
+the cutoff that best parts good documents, held out of the target model, from
+those labelled bad or toxic.  Ordinary documents therefore stay, whatever share
+of the corpus they make up.
+
+Defined results for odd input: a text shorter than a passage is filled up with
+even odds, so a null or empty one has weight 0; rows that repeat an id share its
+noise; a document with contradicting labels counts as bad; without bad labels
+nothing tells a bad passage from a rare one, so whole texts are weighed and the
+cutoff lies far below the held-out good documents; without good labels every
+weight is 0 and everything is kept; an empty table stays empty.
 """
 
 from __future__ import annotations
@@ -33,12 +38,16 @@ from hirescope.session import shared_dir
 
 GRAM = 4
 BUCKETS = 1 << 16
-#: At most so many labelled good documents make the target model and its held-out part.
+#: At most so many labelled good documents make the target model and its held-out part, and so many bad ones the cutoff.
 TARGET_SAMPLE = 20_000
 #: Weights are fixed-point numbers, so sums do not depend on the order of addition.
 UNIT = 1 << 20
-#: N-grams of even odds that are added to each document, so that very short ones are not judged by chance.
+#: N-grams of even odds that are added to texts weighed as a whole, so that very short ones are not judged by chance.
 PRIOR = 50
+#: N-grams of a passage.
+PASSAGE = 12
+#: Losing a share of the good documents is as bad as keeping so many times that share of the bad ones.
+LOSS = 5
 #: N-grams that a document's weight counts for against the noise.
 SCALE = 200.0
 
@@ -62,6 +71,20 @@ def gram_sums(values: np.ndarray, borders: np.ndarray) -> tuple[np.ndarray, np.n
     return totals[np.minimum(first + count, len(totals) - 1)] - totals[first], count
 
 
+def lowest_passages(values: np.ndarray, borders: np.ndarray) -> np.ndarray:
+    """The smallest sum over ``PASSAGE`` neighbouring n-grams of each text; over all of them if it has fewer."""
+    lowest, count = gram_sums(values, borders)
+    long = count >= PASSAGE
+    if long.any():
+        totals = np.concatenate([[0], np.cumsum(values)])
+        sums = np.append(totals[PASSAGE:] - totals[:-PASSAGE], 0)
+        # Every other segment holds the passages inside a text, those between hold the ones that cross a border.
+        first = borders[:-1][long]
+        segments = np.column_stack([first, first + count[long] - PASSAGE + 1]).reshape(-1)
+        lowest[long] = np.minimum.reduceat(sums, segments)[::2]
+    return lowest
+
+
 def count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows (bucket, corpus, target) with the n-gram counts of a partition of (text, part)."""
     corpus, target = np.zeros(BUCKETS, np.int64), np.zeros(BUCKETS, np.int64)
@@ -83,11 +106,14 @@ def count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def with_target_part(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """(doc_id, text, part): part is 0 for target documents, 1 for held-out ones, null for all others."""
-    good = labels.where("quality = 1 and coalesce(toxic, 0) = 0").select("doc_id").distinct()
+    """(doc_id, text, part): part is 0 for target documents, 1 for held-out good ones, 2 for bad or toxic ones, null for all others."""
+    known = labels.where("quality is not null or toxic = 1").groupBy("doc_id").agg(
+        F.max(F.expr("coalesce(quality = 0, false) or coalesce(toxic = 1, false)")).alias("bad"))
     mixed = F.xxhash64("doc_id", F.lit(17))
-    good = good.orderBy(mixed).limit(TARGET_SAMPLE).select("doc_id", F.when(F.pmod(mixed, F.lit(5)) == 0, 1).otherwise(0).alias("part"))
-    return docs.select("doc_id", "text").join(F.broadcast(good), "doc_id", "left")  # TARGET_SAMPLE rows at most
+    good = known.where("not bad").orderBy(mixed).limit(TARGET_SAMPLE).select(
+        "doc_id", F.when(F.pmod(mixed, F.lit(5)) == 0, 1).otherwise(0).alias("part"))
+    bad = known.where("bad").orderBy(mixed).limit(TARGET_SAMPLE).select("doc_id", F.lit(2).alias("part"))
+    return docs.select("doc_id", "text").join(F.broadcast(good.unionByName(bad)), "doc_id", "left")  # 2 * TARGET_SAMPLE rows at most
 
 
 def fit_weights(marked: DataFrame) -> np.ndarray:
@@ -102,15 +128,19 @@ def fit_weights(marked: DataFrame) -> np.ndarray:
     return np.rint(UNIT * (np.log(target / target.sum()) - np.log(corpus / corpus.sum()))).astype(np.int64)
 
 
-def log_weight(text: str | Column, weights: np.ndarray) -> Column:
-    """A text's log weight per n-gram."""
+def log_weight(text: str | Column, weights: np.ndarray, whole: bool) -> Column:
+    """The log weight per n-gram of a text's least likely passage, or of the whole text."""
 
     @arrow_udf(DoubleType())
     def weigh(texts: pa.Array) -> pa.Array:
         out = np.zeros(len(texts))
         for row, content, borders in byte_slices(texts):
-            total, count = gram_sums(weights[gram_buckets(content)], borders)
-            out[row:row + len(total)] = total / UNIT / (count + PRIOR)
+            values = weights[gram_buckets(content)]
+            if whole:
+                total, count = gram_sums(values, borders)
+                out[row:row + len(total)] = total / UNIT / (count + PRIOR)
+            else:
+                out[row:row + len(borders) - 1] = lowest_passages(values, borders) / UNIT / PASSAGE
         return pa.array(out)
 
     return weigh(text)
@@ -122,23 +152,36 @@ def noisy(weight: str, key: str = "doc_id", seed: int = 0) -> Column:
     return F.col(weight) * SCALE - F.log(-F.log(uniform))
 
 
-def draw(docs: DataFrame, labels: DataFrame, seed: int = 0) -> tuple[DataFrame, np.ndarray, tuple]:
-    """The drawn (doc_id, log_weight, score), the fitted weights, and the last drawn (score, doc_id).
+def cutoff(good: np.ndarray, bad: np.ndarray) -> float:
+    """The weight from which documents count as good, by labelled ones that the target model has not seen."""
+    if not len(good):
+        return min(0.0, *bad) if len(bad) else 0.0
+    if not len(bad):
+        low, middle = np.quantile(good, [0.05, 0.5])
+        return min(0.0, middle - 4 * (middle - low))
+    good, bad = np.sort(good), np.sort(bad)
+    lost = np.arange(len(good)) / len(good)
+    kept = 1 - np.searchsorted(bad, good) / len(bad)
+    return min(0.0, good[np.argmin(LOSS * lost + kept)])
+
+
+def draw(docs: DataFrame, labels: DataFrame, seed: int = 0) -> tuple[DataFrame, Column, tuple]:
+    """The drawn (doc_id, log_weight, score), the log weight of column ``text``, and the last drawn (score, doc_id).
 
     Rows of a few numbers are sorted, never texts.
     """
     shared_dir(docs.sparkSession)
     marked = with_target_part(docs, labels)
-    weights = fit_weights(marked)
-    scored = marked.select("doc_id", "part", log_weight("text", weights).alias("log_weight")).withColumn(
+    weight = log_weight("text", fit_weights(marked), whole=not labels.where("quality = 0 or toxic = 1").limit(1).count())
+    scored = marked.select("doc_id", "part", weight.alias("log_weight")).withColumn(
         "score", noisy("log_weight", seed=seed)).checkpoint(eager=True)
-    low, middle = scored.where("part = 1").agg(
-        F.percentile_approx("log_weight", F.array(F.lit(0.05), F.lit(0.5)), 10_000)).first()[0] or (0.0, 0.0)
-    fence = min(0.0, middle - 4 * (middle - low))
+    # One row for each labelled document of the samples.
+    judged = scored.where("part > 0").groupBy("doc_id", "part").agg(F.min("log_weight").alias("log_weight")).toPandas()
+    fence = cutoff(*(judged.log_weight[judged.part == part].to_numpy() for part in (1, 2)))
     size = scored.where(F.col("log_weight") >= fence).count()
     ranked = sequence_number(scored.drop("part"), [F.col("score").desc(), "doc_id"], "_rank")
     last = ranked.where(F.col("_rank") == size).select("score", "doc_id").first()
-    return ranked.where(F.col("_rank") <= size).drop("_rank"), weights, last
+    return ranked.where(F.col("_rank") <= size).drop("_rank"), weight, last
 
 
 def resample(docs: DataFrame, labels: DataFrame, seed: int = 0) -> DataFrame:
@@ -147,10 +190,10 @@ def resample(docs: DataFrame, labels: DataFrame, seed: int = 0) -> DataFrame:
     Texts are weighed again against the last drawn score, which is cheaper than
     shuffling them to join the drawn ids.
     """
-    _, weights, last = draw(docs, labels, seed)
+    _, weight, last = draw(docs, labels, seed)
     if last is None:
         return docs.where(F.lit(False))
-    rows = docs.select(F.struct("*").alias("doc"), "doc_id", log_weight("text", weights).alias("log_weight"))
+    rows = docs.select(F.struct("*").alias("doc"), "doc_id", weight.alias("log_weight"))
     score = noisy("log_weight", seed=seed)
     tied = F.lit(True) if last.doc_id is None else F.col("doc_id").isNull() | (F.col("doc_id") <= last.doc_id)
     return rows.where((score > last.score) | ((score == last.score) & tied)).select("doc.*")

@@ -3,7 +3,7 @@ import os
 import numpy as np
 import pyarrow as pa
 
-from hirescope.llm.importance import gram_buckets, gram_sums, resample, resampled_documents
+from hirescope.llm.importance import PASSAGE, gram_buckets, gram_sums, lowest_passages, resample, resampled_documents
 from hirescope.llm.text_buffers import byte_slices
 
 
@@ -14,9 +14,11 @@ def test_sums_equal_a_loop_over_texts():
         seen = 0
         for row, content, borders in byte_slices(pa.array(["skipped", *texts])[1:], most):
             totals, counts = gram_sums(values[gram_buckets(content)], borders)
-            for text, total, count in zip(texts[row:], totals, counts):
+            lowest = lowest_passages(values[gram_buckets(content)], borders)
+            for text, total, count, least in zip(texts[row:], totals, counts, lowest):
                 alone = gram_buckets(np.frombuffer((text or "").encode(), np.uint8))
                 assert (total, count) == (values[alone].sum(), len(alone))
+                assert least == min(values[alone[i:i + PASSAGE]].sum() for i in range(max(1, len(alone) - PASSAGE + 1)))
                 seen += 1
         assert seen == len(texts)
 
@@ -27,8 +29,9 @@ def test_labelled_documents_are_told_apart(spark, data_root):
     drawn = resampled_documents(spark, tables).select("doc_id").toPandas().doc_id
     labels = spark.read.parquet(f"{tables}/labels.parquet").toPandas()
     kept = labels.doc_id.isin(drawn)
-    assert kept[labels.quality == 1].mean() > 0.98
+    assert kept[(labels.quality == 1) & (labels.toxic == 0)].mean() > 0.98
     assert kept[labels.quality == 0].mean() < 0.35
+    assert kept[(labels.quality == 1) & (labels.toxic == 1)].mean() < 0.4  # a quarter of them hold no toxic word
 
 
 def test_resample_keeps_columns_and_odd_rows(spark):
