@@ -1,11 +1,11 @@
 """Near-duplicate documents: ProbMinHash sketches, banding and exact verification.
 
 1. Equal texts are put together first; one of them stands for all.
-2. Each text's shingles (five words) weigh 1 + ln(occurrences).  ProbMinHash lets every
-   shingle arrive at random registers as a Poisson process of that rate; a
-   register keeps its first arrival, so two texts share a register with the
-   probability Jaccard similarity of their weighted shingles.  A shingle stops as
-   soon as it is later than every register.
+2. ProbMinHash lets each of a text's shingles (five words) arrive at random
+   registers as a Poisson process; a register keeps its first arrival.  All
+   shingles have the same rate, however often they occur, so two texts share a
+   register with the probability Jaccard similarity of their shingle sets, which
+   is what step 3 verifies.  A shingle stops as soon as it is later than every register.
 3. Bands of registers become keys.  Texts that share a key meet through a leader,
    not in pairs: the member that the largest groups share.  A member whose
    similarity with its leader, computed exactly on the shingle sets, is below the
@@ -102,7 +102,7 @@ def sketched(words: pa.Array) -> pa.Array:
     while row < len(words):
         end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + SLICE, side="right")) - 1)
         text, shingle, times = shingles(hashes[offsets[row]:offsets[end]], offsets[row:end + 1] - offsets[row])
-        keys = band_keys(sketch(text, shingle, 1 + np.log(times), end - row))
+        keys = band_keys(sketch(text, shingle, np.ones(len(times)), end - row))
         borders = np.searchsorted(text, np.arange(end - row + 1))
         some = np.diff(borders) > 0
         bands.append(pa.ListArray.from_arrays(

@@ -74,3 +74,13 @@ def test_hot_copies_and_empty_table(spark):
     classes = near_duplicate_classes(docs).toPandas()
     assert len(classes) == 2000 and (classes.class_id == 0).all() and (classes.class_size == 2000).all()
     assert near_duplicate_classes(docs.where("false")).count() == 0
+
+
+def test_repeated_passages_do_not_hide_a_copy(spark):
+    rng, texts = np.random.default_rng(5), []
+    for _ in range(40):
+        words = [f"w{i}" for i in rng.integers(0, 10**6, 400)]
+        texts += [" ".join(words + [f"a{i}" for i in range(40)]), " ".join(words + words[:200] * 9)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = near_duplicate_classes(docs).toPandas().set_index("doc_id").class_id.sort_index()
+    assert got.tolist() == direct_classes(texts) == [i - i % 2 for i in range(80)]
