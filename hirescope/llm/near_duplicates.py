@@ -11,7 +11,10 @@
    similarity with its leader, computed exactly on the shingle sets, is below the
    threshold goes on with other leaders of its group until it has been compared
    or has led, so a group of any size costs a few comparisons per member.
-4. Verified links make classes, whose smallest id names them.
+4. A text may resemble a follower of a leader but not the leader.  Distances obey
+   the triangle inequality, so the distances from the leader tell which followers
+   can be similar at all; those are compared too.
+5. Verified links make classes, whose smallest id names them.
 
 Defined results for odd input: texts without words have no shingles and are
 only grouped if equal and not empty; texts of one to four words count as one
@@ -116,11 +119,12 @@ def sketched(words: pa.Array) -> pa.Array:
 
 
 def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Adds ``similar``: whether the shingle sets of ``doc`` and ``leader`` reach the similarity."""
+    """Adds the Jaccard ``distance`` of the shingle sets of ``doc`` and ``leader``, and whether they are ``similar``."""
     joined = pairs.join(sets.withColumnRenamed("shingles", "a"), "doc")
     joined = joined.join(sets.select(F.col("doc").alias("leader"), F.col("shingles").alias("b")), "leader")
     both = F.size(F.array_intersect("a", "b"))
-    return joined.withColumn("similar", both >= SIMILARITY * (F.size("a") + F.size("b") - both)).drop("a", "b")
+    either = F.size("a") + F.size("b") - both
+    return joined.withColumns({"similar": both >= SIMILARITY * either, "distance": 1 - both / either}).drop("a", "b")
 
 
 def with_leaders(members: DataFrame, slots: int) -> DataFrame:
@@ -139,15 +143,15 @@ def with_leaders(members: DataFrame, slots: int) -> DataFrame:
 
 
 def similar_links(members: DataFrame, sets: DataFrame) -> DataFrame:
-    """Verified (doc, leader) links among texts that share band keys.
+    """Verified (doc, leader, distance) links among texts that share band keys.
 
     ``members`` has band, doc, n_shingles and popularity.
     """
     # First every text meets its most popular leader only, which joins most near copies.
     first = with_leaders(members.withColumn("home", F.col("doc")), 1).groupBy("doc").agg(
         F.max_by("leader", F.struct("popularity", "leader")).alias("leader")).where("doc <> leader")
-    links = checkpointed(verified(first, sets).where("similar").select("doc", "leader"))
-    members = checkpointed(members.join(links.withColumnRenamed("leader", "home"), "doc", "left").withColumn(
+    links = checkpointed(verified(first, sets).where("similar").select("doc", "leader", "distance"))
+    members = checkpointed(members.join(links.select("doc", F.col("leader").alias("home")), "doc", "left").withColumn(
         "home", F.coalesce("home", "doc")))
     columns, slots = members.columns, 1
     while True:
@@ -155,7 +159,7 @@ def similar_links(members: DataFrame, sets: DataFrame) -> DataFrame:
         settled = (F.col("doc") == F.col("leader")) | (F.col("home") == F.col("leader_home"))
         met = checkpointed(with_leaders(members, slots).withColumn("settled", F.coalesce(settled, F.lit(False))))
         pairs = met.where("not settled and leader is not null").select("doc", "leader").distinct()
-        found = checkpointed(verified(pairs, sets).where("similar").select("doc", "leader"))
+        found = checkpointed(verified(pairs, sets).where("similar").select("doc", "leader", "distance"))
         links = links.unionByName(found)
         # A membership goes on with other leaders until it has led or is linked with one.
         joined = met.where("not settled").join(found, ["doc", "leader"]).select("band", "doc").distinct()
@@ -167,6 +171,41 @@ def similar_links(members: DataFrame, sets: DataFrame) -> DataFrame:
         slots *= 32
 
 
+def linked_classes(links: DataFrame) -> DataFrame:
+    """(node, component) of all texts with links."""
+    return min_label_components(links.select(F.explode(F.array("doc", "leader")).alias("node"), F.col("leader").alias("group")))
+
+
+def follower_links(members: DataFrame, links: DataFrame, sets: DataFrame) -> DataFrame:
+    """Verified (doc, leader, distance) links with texts that left a band because they follow a leader.
+
+    ``links`` are those found through leaders.  Texts of one class need no comparison.
+    """
+    reach = 1 - SIMILARITY + 1e-9
+    nearest = links.unionByName(links.select(F.col("leader").alias("doc"), "leader", F.lit(0.0).alias("distance"))).groupBy(
+        "doc").agg(F.min(F.struct("distance", "leader")).alias("nearest")).select("doc", "nearest.*")
+    known = nearest.join(linked_classes(links).withColumnRenamed("node", "doc"), "doc")
+    known = checkpointed(members.select("band", "doc", "n_shingles").join(known, "doc", "left"))
+    followers = known.where("leader is not null")
+
+    # Every text meets the leaders of its bands' followers, if a follower has a comparable size.
+    led = followers.groupBy("band", "leader", F.col("component").alias("class")).agg(
+        F.min("n_shingles").alias("least"), F.max("n_shingles").alias("most"))
+    strangers = F.coalesce(F.col("component") != F.col("class"), F.lit(True))
+    comparable = (F.col("n_shingles") >= SIMILARITY * F.col("least")) & (F.col("most") >= SIMILARITY * F.col("n_shingles"))
+    pairs = known.drop("leader", "distance").join(led, "band").where(strangers & comparable).select("doc", "leader").distinct()
+    met = checkpointed(verified(pairs, sets))
+
+    # Then the followers that are far enough from their leader to be near the text.
+    near = met.where(~F.col("similar") & (F.col("distance") <= 2 * reach)).select("doc", "leader", F.col("distance").alias("away"))
+    near = known.select("band", "doc", "n_shingles").join(near, "doc")
+    others = followers.select("band", "leader", F.col("doc").alias("follower"), "distance", F.col("n_shingles").alias("size"))
+    sizes = (F.col("n_shingles"), F.col("size"))
+    possible = (F.col("away") <= F.col("distance") + reach) & (F.least(*sizes) >= SIMILARITY * F.greatest(*sizes))
+    pairs = near.join(others, ["band", "leader"]).where(possible).select("doc", F.col("follower").alias("leader")).distinct()
+    return met.unionByName(verified(pairs, sets)).where("similar").select("doc", "leader", "distance")
+
+
 def near_duplicate_classes(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
     """(``key``, class_id, class_size) for every document; a document without near copies is its own class."""
     spark = docs.sparkSession
@@ -188,7 +227,7 @@ def near_duplicate_classes(docs: DataFrame, text: str = "text", key: str = "doc_
         ["doc"]), 100_000)
 
     links = similar_links(members, sets)
-    linked = min_label_components(links.select(F.explode(F.array("doc", "leader")).alias("node"), F.col("leader").alias("group")))
+    linked = linked_classes(links.unionByName(follower_links(members, links, sets)))
     named = equal.join(linked, equal.doc == linked.node, "left").select(
         "content", F.coalesce("component", "doc").alias("class_id"))
     classes = sketches.select("doc", "content").join(named, "content", "left").select(

@@ -84,3 +84,21 @@ def test_repeated_passages_do_not_hide_a_copy(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     got = near_duplicate_classes(docs).toPandas().set_index("doc_id").class_id.sort_index()
     assert got.tolist() == direct_classes(texts) == [i - i % 2 for i in range(80)]
+
+
+def test_copies_of_a_follower_are_found(spark):
+    """Each group has close copies of one text, and a text that resembles one of the copies only."""
+    rng, texts = np.random.default_rng(6), []
+    for group in range(80):
+        base = [f"g{group}w{i}" for i in range(400)]
+        copies = [list(base) for _ in range(8)]
+        for copy in copies:
+            for i in rng.choice(400, 1):
+                copy[i] = f"c{rng.integers(10**9)}"
+        last = list(copies[0])
+        for i in range(5, 400, 50):
+            last[i] = f"l{rng.integers(10**9)}"
+        texts += [" ".join(x) for x in (*copies, last)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = near_duplicate_classes(docs).toPandas().set_index("doc_id").class_id.sort_index()
+    assert got.tolist() == [i - i % 9 for i in range(len(texts))]
