@@ -2,10 +2,13 @@
 
 A fixed cutoff ("reject if more than 5 % symbols") suits one kind of text and
 hurts another.  Here every measure of a document is compared with an upper
-fence taken from the documents of the same language and source: third
-quartile, plus three times the distance between the quartiles, plus a slack
-that keeps ordinary variation inside when a group hardly varies.  Quartiles
-come from KLL sketches, which merge: sketches are made per (language, source),
+fence taken from the documents of the same language and source: median, plus
+seven times its distance from the first quartile, plus a slack that keeps
+ordinary variation inside when a group hardly varies.  In a symmetric group this
+is the third quartile plus three times the distance between the quartiles, but
+nothing above the median counts, so junk cannot raise its own fence until it
+makes up half of a group.  Quantiles come from KLL sketches, which merge:
+sketches are made per (language, source),
 and a group of fewer than ``MIN_GROUP`` documents uses the merged sketch of its
 language, or of everything.
 
@@ -30,7 +33,7 @@ WINDOW = 8
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
 MIN_GROUP = 200
-SPREAD = 3.0
+SPREAD = 7.0
 #: Up to so many groups, of about 200 bytes each, the fences are broadcast and documents are not shuffled to meet them.
 BROADCAST_GROUPS = 100_000
 #: Measure and the slack added to its fence.
@@ -123,8 +126,8 @@ def fences(measured: DataFrame, lang: str = "lang", source: str = "source") -> D
     def fence(m: str) -> Column:
         sketch = F.when(F.col("n") >= MIN_GROUP, F.col(m)).when(
             F.col("lang_n") >= MIN_GROUP, F.col(f"lang_{m}")).otherwise(F.col(f"all_{m}"))
-        low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
-        return (high + SPREAD * (high - low) + SLACK[m]).alias(m)
+        low, middle = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.5))
+        return (middle + SPREAD * (middle - low) + SLACK[m]).alias(m)
 
     return (
         groups.alias("g").join(by_lang.alias("l"), F.col("g.lang").eqNullSafe(F.col("l.lang")))

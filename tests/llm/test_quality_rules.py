@@ -61,3 +61,10 @@ def test_null_groups_and_empty_table(spark):
     assert [r.kept for r in rules.score_documents(docs).collect()] == [True]
     assert rules.score_documents(docs.where("false")).count() == 0
     assert rules.keep_good(docs.where("false")).count() == 0
+
+
+def test_junk_does_not_raise_its_own_fence(spark):
+    """Two fifths of a source are made-up symbol noise."""
+    texts = [" ".join(f"w{i}x{j}{'###' * (i % 5 < 2)}" for j in range(30)) for i in range(500)]
+    kept = {r.doc_id for r in rules.score_documents(table(spark, texts)).where("kept").collect()}
+    assert kept == {i for i in range(500) if i % 5 >= 2}
