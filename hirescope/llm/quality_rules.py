@@ -8,9 +8,13 @@ ordinary variation inside when a group hardly varies.  In a symmetric group this
 is the third quartile plus three times the distance between the quartiles, but
 nothing above the median counts, so junk cannot raise its own fence until it
 makes up half of a group.  Quantiles come from KLL sketches, which merge:
-sketches are made per (language, source),
-and a group of fewer than ``MIN_GROUP`` documents uses the merged sketch of its
-language, or of everything.
+sketches are made per (language, source).
+
+The fewer documents a group has, the more the fence of its language counts, and
+for a rare language that of everything; there is no size at which verdicts
+switch.  A language's fence is never below its own, so long words are normal
+where all texts have them.  Sources have no such floor: one that holds a single
+document would always accept it.
 
 Only built-in expressions are used.  Texts are measured once; the sketches and
 the verdicts read the measures, which are a few numbers per document.
@@ -32,7 +36,8 @@ SYMBOLS = r"[#*$%&|<>]"
 WINDOW = 8
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
-MIN_GROUP = 200
+#: Documents that a group needs for its own fence to count as much as the broader one.
+HALF_TRUST = 200
 SPREAD = 7.0
 #: Up to so many groups, of about 200 bytes each, the fences are broadcast and documents are not shuffled to meet them.
 BROADCAST_GROUPS = 100_000
@@ -124,10 +129,16 @@ def fences(measured: DataFrame, lang: str = "lang", source: str = "source") -> D
     overall = groups.agg(*[F.kll_merge_agg_double(m).alias(f"all_{m}") for m in names])
 
     def fence(m: str) -> Column:
-        sketch = F.when(F.col("n") >= MIN_GROUP, F.col(m)).when(
-            F.col("lang_n") >= MIN_GROUP, F.col(f"lang_{m}")).otherwise(F.col(f"all_{m}"))
-        low, middle = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.5))
-        return (middle + SPREAD * (middle - low) + SLACK[m]).alias(m)
+        def own(sketch: str) -> Column:
+            low, middle = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.5))
+            return middle + SPREAD * (middle - low) + SLACK[m]
+
+        def blend(narrow: Column, broad: Column, n: str) -> Column:
+            return (F.col(n) * narrow + HALF_TRUST * broad) / (F.col(n) + HALF_TRUST)
+
+        by_language = own(f"lang_{m}")
+        by_language = F.greatest(by_language, blend(by_language, own(f"all_{m}"), "lang_n"))
+        return blend(own(m), by_language, "n").alias(m)
 
     return (
         groups.alias("g").join(by_lang.alias("l"), F.col("g.lang").eqNullSafe(F.col("l.lang")))

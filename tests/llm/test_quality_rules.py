@@ -68,3 +68,10 @@ def test_junk_does_not_raise_its_own_fence(spark):
     texts = [" ".join(f"w{i}x{j}{'###' * (i % 5 < 2)}" for j in range(30)) for i in range(500)]
     kept = {r.doc_id for r in rules.score_documents(table(spark, texts)).where("kept").collect()}
     assert kept == {i for i in range(500) if i % 5 >= 2}
+
+
+def test_a_rare_language_may_have_long_words(spark):
+    common = table(spark, [" ".join(f"w{i}x{j}" for j in range(30)) for i in range(1000)])
+    for count in (20, 199, 200):
+        rare = table(spark, [" ".join(f"{'long' * 5}{i}x{j}" for j in range(30)) for i in range(count)], lang="rare", source="b")
+        assert rules.keep_good(common.union(rare)).where("lang = 'rare'").count() == count
