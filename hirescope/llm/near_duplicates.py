@@ -238,9 +238,19 @@ def near_duplicate_classes(docs: DataFrame, text: str = "text", key: str = "doc_
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """One document of each class stays: the one whose id names it.  Rows without id stay."""
-    others = near_duplicate_classes(docs).where("doc_id <> class_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    """One row of each class stays: the one with the smallest id.
+
+    Rows are told apart by a stored number, so copies go even if they share an id
+    or have none, and different texts stay even if they share one.
+    """
+    folder = run_dir(docs.sparkSession, "numbered_documents")
+    docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")).write.parquet(folder)
+    stored = docs.sparkSession.read.parquet(folder)
+    classes = near_duplicate_classes(stored.select("row", "doc.text"), key="row").where("class_size > 1")
+    members = classes.join(stored.select("row", "doc.doc_id"), "row")
+    kept = members.groupBy("class_id").agg(F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "row")).alias("first"))
+    others = members.select("row").join(kept.select("first.row"), "row", "left_anti")
+    return stored.join(others, "row", "left_anti").select("doc.*")
 
 
 def document_classes(spark: SparkSession, tables_dir: str) -> DataFrame:

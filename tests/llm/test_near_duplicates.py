@@ -102,3 +102,10 @@ def test_copies_of_a_follower_are_found(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     got = near_duplicate_classes(docs).toPandas().set_index("doc_id").class_id.sort_index()
     assert got.tolist() == [i - i % 9 for i in range(len(texts))]
+
+
+def test_one_row_of_each_class_stays_whatever_its_id(spark):
+    rows = [(1, "a text that came twice"), (1, "a text that came twice"), (1, "another text under that id"),
+            (None, "a text without id"), (None, "a text without id"), (None, "one more"), (3, "one more")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(map(tuple, drop_near_duplicates(docs).collect()), key=str) == sorted({*rows} - {(None, "one more")}, key=str)
