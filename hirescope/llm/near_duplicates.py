@@ -7,14 +7,15 @@
    register with the probability Jaccard similarity of their shingle sets, which
    is what step 3 verifies.  A shingle stops as soon as it is later than every register.
 3. Bands of registers become keys.  Texts that share a key meet through a leader,
-   not in pairs: the member that the largest groups share.  A member whose
-   similarity with its leader, computed exactly on the shingle sets, is below the
-   threshold goes on with other leaders of its group until it has been compared
-   or has led, so a group of any size costs a few comparisons per member.
-4. A text may resemble a follower of a leader but not the leader.  Distances obey
+   not in pairs: the member that the largest groups share.  Their similarity is
+   computed exactly on the shingle sets.
+4. Members that do not resemble their leader are compared with each other only if
+   they also share one of their rarest shingles, as similar texts must.  A passage
+   that many texts have in common is not rare, so it brings no pairs together.
+5. A text may resemble a follower of a leader but not the leader.  Distances obey
    the triangle inequality, so the distances from the leader tell which followers
    can be similar at all; those are compared too.
-5. Verified links make classes, whose smallest id names them.
+6. Verified links make classes, whose smallest id names them.
 
 Defined results for odd input: texts without words have no shingles and are
 only grouped if equal and not empty; texts of one to four words count as one
@@ -26,7 +27,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StructType
@@ -127,48 +128,67 @@ def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return joined.withColumns({"similar": both >= SIMILARITY * either, "distance": 1 - both / either}).drop("a", "b")
 
 
-def with_leaders(members: DataFrame, slots: int) -> DataFrame:
-    """Each membership with up to ``slots`` leaders of its band key: the most popular member of each slot.
+def with_leaders(members: DataFrame) -> DataFrame:
+    """Each membership with the leader of its band key, the most popular member.
 
-    Only leaders are met whose number of shingles allows the similarity at all; a
-    membership that meets none stays with a null leader.
+    Only a leader is met whose number of shingles allows the similarity at all; other
+    memberships have a null leader.
     """
     best = F.max_by(F.struct(F.col("doc").alias("leader"), F.col("n_shingles").alias("leader_shingles"),
                              F.col("home").alias("leader_home")), F.struct("popularity", "doc"))
-    chosen = members.groupBy(F.col("band").alias("_band"), F.pmod(F.xxhash64("doc"), F.lit(slots))).agg(
-        best.alias("best")).select("_band", "best.*")
+    chosen = members.groupBy(F.col("band").alias("_band")).agg(best.alias("best")).select("_band", "best.*")
     sizes = (F.col("n_shingles"), F.col("leader_shingles"))
     comparable = F.least(*sizes) >= SIMILARITY * F.greatest(*sizes)
     return members.join(chosen, (F.col("band") == F.col("_band")) & comparable, "left").drop("_band", "leader_shingles")
 
 
-def similar_links(members: DataFrame, sets: DataFrame) -> DataFrame:
-    """Verified (doc, leader, distance) links among texts that share band keys.
+def pairs_by_rare_shingles(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs (doc, leader) of texts that share a band key and one of their rarest shingles.
+
+    With shingles ordered from rare to common, texts of a <= b shingles that are similar share
+    one among the first a - 2s/(1 + s) * a + 1 of the one and b - s * b + 1 of the other.
+    """
+    each = sets.join(members.select("doc").distinct(), "doc", "left_semi").select(
+        "doc", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+    shared = each.groupBy("shingle").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1")
+    held = each.join(shared, "shingle").groupBy("doc", "n").agg(
+        F.sort_array(F.collect_list(F.struct("texts", "shingle"))).alias("held"))
+
+    def prefix(share: float) -> Column:
+        # Shingles that no other text has come first and match nothing, so only the rest is kept.
+        alone = F.col("n") - F.size("held")
+        return F.greatest(F.lit(0), F.col("n") - F.ceil(share * F.col("n") - 1e-6) + 1 - alone).cast("int")
+
+    rare = held.select("doc", prefix(2 * SIMILARITY / (1 + SIMILARITY)).alias("short"), F.posexplode(
+        F.slice("held.shingle", F.lit(1), prefix(SIMILARITY))).alias("place", "shingle"))
+    keyed = checkpointed(members.select("band", "doc", "home", "n_shingles").join(rare, "doc"), 5_000_000)
+    a, b = keyed.where("place < short").alias("a"), keyed.alias("b")
+    in_order = F.struct("a.n_shingles", "a.doc") < F.struct("b.n_shingles", "b.doc")
+    comparable = F.col("a.n_shingles") >= SIMILARITY * F.col("b.n_shingles")
+    return a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.shingle") == F.col("b.shingle")) & in_order
+                  & comparable & (F.col("a.home") != F.col("b.home"))).select(
+        F.col("b.doc").alias("doc"), F.col("a.doc").alias("leader")).distinct()
+
+
+def similar_links(members: DataFrame, sets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Verified (doc, leader, distance) links among texts that share band keys: with leaders, and among the others.
 
     ``members`` has band, doc, n_shingles and popularity.
     """
     # First every text meets its most popular leader only, which joins most near copies.
-    first = with_leaders(members.withColumn("home", F.col("doc")), 1).groupBy("doc").agg(
+    first = with_leaders(members.withColumn("home", F.col("doc"))).groupBy("doc").agg(
         F.max_by("leader", F.struct("popularity", "leader")).alias("leader")).where("doc <> leader")
     links = checkpointed(verified(first, sets).where("similar").select("doc", "leader", "distance"))
     members = checkpointed(members.join(links.select("doc", F.col("leader").alias("home")), "doc", "left").withColumn(
         "home", F.coalesce("home", "doc")))
-    columns, slots = members.columns, 1
-    while True:
-        # Texts that lead, or follow the same leader already, need no comparison.
-        settled = (F.col("doc") == F.col("leader")) | (F.col("home") == F.col("leader_home"))
-        met = checkpointed(with_leaders(members, slots).withColumn("settled", F.coalesce(settled, F.lit(False))))
-        pairs = met.where("not settled and leader is not null").select("doc", "leader").distinct()
-        found = checkpointed(verified(pairs, sets).where("similar").select("doc", "leader", "distance"))
-        links = links.unionByName(found)
-        # A membership goes on with other leaders until it has led or is linked with one.
-        joined = met.where("not settled").join(found, ["doc", "leader"]).select("band", "doc").distinct()
-        members = checkpointed(met.groupBy(*columns).agg(F.bool_or("settled").alias("done")).where("not done").drop(
-            "done").join(joined, ["band", "doc"], "left_anti"))
-        if not members.limit(1).count():
-            return links
-        sets = checkpointed(sets.join(members.select("doc").distinct(), "doc", "left_semi"), 100_000)
-        slots *= 32
+    # Texts that lead, or follow the same leader already, need no comparison.
+    settled = (F.col("doc") == F.col("leader")) | (F.col("home") == F.col("leader_home"))
+    met = checkpointed(with_leaders(members).where(~F.coalesce(settled, F.lit(False))))
+    found = checkpointed(verified(met.where("leader is not null").select("doc", "leader").distinct(), sets).where(
+        "similar").select("doc", "leader", "distance"))
+    others = checkpointed(met.join(found, ["doc", "leader"], "left_anti"))
+    return links.unionByName(found), checkpointed(verified(pairs_by_rare_shingles(others, sets), sets).where(
+        "similar").select("doc", "leader", "distance"))
 
 
 def linked_classes(links: DataFrame) -> DataFrame:
@@ -226,8 +246,8 @@ def near_duplicate_classes(docs: DataFrame, text: str = "text", key: str = "doc_
     sets = checkpointed(sketches.select("doc", "shingles").join(popularity.select("doc"), "doc", "left_semi").dropDuplicates(
         ["doc"]), 100_000)
 
-    links = similar_links(members, sets)
-    linked = linked_classes(links.unionByName(follower_links(members, links, sets)))
+    led, paired = similar_links(members, sets)
+    linked = linked_classes(led.unionByName(paired).unionByName(follower_links(members, led, sets)))
     named = equal.join(linked, equal.doc == linked.node, "left").select(
         "content", F.coalesce("component", "doc").alias("class_id"))
     classes = sketches.select("doc", "content").join(named, "content", "left").select(

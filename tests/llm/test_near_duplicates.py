@@ -2,7 +2,7 @@ import numpy as np
 import pandas as pd
 
 from hirescope.llm.near_duplicates import (
-    REGISTERS, drop_near_duplicates, near_duplicate_classes, shingles, sketch,
+    REGISTERS, drop_near_duplicates, near_duplicate_classes, pairs_by_rare_shingles, shingles, sketch,
 )
 
 RNG = np.random.default_rng(11)
@@ -109,3 +109,20 @@ def test_one_row_of_each_class_stays_whatever_its_id(spark):
             (None, "a text without id"), (None, "a text without id"), (None, "one more"), (3, "one more")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     assert sorted(map(tuple, drop_near_duplicates(docs).collect()), key=str) == sorted({*rows} - {(None, "one more")}, key=str)
+
+
+def test_texts_around_a_common_passage_are_not_compared_in_pairs(spark):
+    """Texts that share a passage, just below the threshold, are few candidates; true copies among them are found."""
+    rng = np.random.default_rng(8)
+    passage, counts = [f"p{i}" for i in range(170)], []
+    for size in (100, 200):
+        words = [[*passage, *(f"u{x}" for x in rng.integers(0, 10**9, 34))] for _ in range(size)]
+        words += [[*w[:-3], "a", "b", "c"] for w in words[:10]]
+        sets = [sorted({hash(tuple(w[i:i + 5])) % 2**31 for i in range(len(w) - 4)}) for w in words]
+        members = spark.createDataFrame([(1, i, i, len(s)) for i, s in enumerate(sets)],
+                                        "band long, doc long, home long, n_shingles int")
+        found = {(r.doc % size, r.leader % size) for r in pairs_by_rare_shingles(
+            members, spark.createDataFrame(list(enumerate(sets)), "doc long, shingles array<int>")).collect()}
+        assert {(i, i) for i in range(10)} <= found
+        counts.append(len(found))
+    assert counts[1] <= 2 * counts[0] + 10
