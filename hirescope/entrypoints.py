@@ -16,7 +16,7 @@ from hirescope.plans import (
 )
 from hirescope.schema import Tables, open_tables, read_parquet_table
 from hirescope.session import prepare_session, run_dir
-from hirescope.sources import export
+from hirescope.sources import clean_load, export
 from hirescope.sources import tables as store
 from hirescope.streaming import feed
 
@@ -575,6 +575,11 @@ def validate_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store.validate_load(_open(spark, tables_dir))
 
 
+def load_clean_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the consistent rows of all tables into a new folder and quarantine the others."""
+    return clean_load.load_clean(_open(spark, tables_dir), run_dir(spark, "load_clean_dataset"))
+
+
 def append_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Append all applications to a new applications table; orphan rows make the batch fail validation."""
     t = _open(spark, tables_dir)

@@ -17,7 +17,7 @@ import uuid
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirescope.functions.expressions import text_key, zoneless
@@ -40,7 +40,7 @@ EMPTY_MARK = "\u0000empty\u0000"
 CSV_WRITE_TIMESTAMP = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 CSV_READ_TIMESTAMP = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
 
-# Columns whose uniqueness the source schema declares, per table.
+# Columns whose uniqueness the source schema declares, per table; ``id`` is unique in all of them.
 UNIQUE_KEYS = {
     "job_requisitions": [("req_code",)],
     "candidates": [("email",)],
@@ -119,7 +119,7 @@ def conform(df: DataFrame, name: str, as_of, id_floor: int = 0) -> DataFrame:
     becomes NULL, which validation then reports); absent columns take the
     schema default or NULL.  Rows without an id get consecutive new ids above
     ``id_floor`` in a content order that does not depend on partitioning.
-    Missing ``created_at``/``updated_at`` become ``as_of``.
+    Absent ``created_at``/``updated_at`` columns become ``as_of``; given NULLs stay.
     """
     from hirescope.operators.sampling import sequence_number
 
@@ -131,10 +131,10 @@ def conform(df: DataFrame, name: str, as_of, id_floor: int = 0) -> DataFrame:
             c = F.col(f.name).try_cast(f.dataType)
         elif f.name in defaults:
             c = F.lit(defaults[f.name]).cast(f.dataType)
+        elif f.name in ("created_at", "updated_at"):
+            c = zoneless(as_of)
         else:
             c = F.lit(None).cast(f.dataType)
-        if f.name in ("created_at", "updated_at"):
-            c = F.coalesce(c, zoneless(as_of))
         cols.append(c.alias(f.name))
     typed = df.select(*cols)
     with_id = typed.where(F.col("id").isNotNull())
@@ -148,24 +148,21 @@ def conform(df: DataFrame, name: str, as_of, id_floor: int = 0) -> DataFrame:
 
 # Validation ------------------------------------------------------------------
 
-def _row_reasons(df: DataFrame, spec: TableSpec) -> DataFrame:
-    """NOT NULL, enum and length violations, evaluated in one pass over the rows."""
+def row_faults(spec: TableSpec) -> Column:
+    """The NOT NULL, enum and length violations of a row, as an array of reasons."""
     checks = []
     for c in spec.required:
-        if c == "id":
-            continue
         checks.append(F.when(F.col(c).isNull(), F.lit(f"not_null:{c}")))
     for c, domain in spec.enums.items():
         checks.append(F.when(F.col(c).isNotNull() & ~F.col(c).isin(*domain), F.lit(f"enum:{c}")))
     for c, limit in spec.lengths.items():
         checks.append(F.when(F.length(c) > limit, F.lit(f"length:{c}")))
-    reasons = F.filter(F.array(*checks), lambda x: x.isNotNull())
-    return df.select("id", F.explode(reasons).alias("reason"))
+    return F.filter(F.array(*checks), lambda x: x.isNotNull())
 
 
 def _unique_reasons(df: DataFrame, spec: TableSpec, existing: DataFrame | None) -> list[DataFrame]:
     out = []
-    for key in UNIQUE_KEYS.get(spec.name, []):
+    for key in [("id",), *UNIQUE_KEYS.get(spec.name, [])]:
         cols = list(key)
         keyed = [text_key(c).alias(f"_u{i}") if c in TEXT_UNIQUE else F.col(c).alias(f"_u{i}") for i, c in enumerate(cols)]
         names = [f"_u{i}" for i in range(len(cols))]
@@ -199,8 +196,9 @@ def validate_rows(df: DataFrame, name: str, existing: DataFrame | None = None,
     target; foreign keys against ``parents`` (table name -> DataFrame).
     """
     spec = SPECS[name]
-    parts = [_row_reasons(df, spec), *_unique_reasons(df, spec, existing), *_fk_reasons(df, spec, parents or {})]
-    reasons = reduce(DataFrame.unionByName, parts)
+    faults = df.select("id", F.explode(row_faults(spec)).alias("reason"))
+    parts = [faults, *_unique_reasons(df, spec, existing), *_fk_reasons(df, spec, parents or {})]
+    reasons = reduce(DataFrame.unionByName, parts).distinct()
     return reasons.select(F.lit(name).alias("table_name"), "id", "reason")
 
 

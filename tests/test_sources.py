@@ -91,3 +91,14 @@ def test_conform_casts_defaults_and_new_ids(spark):
     assert sorted([out["REQ-B"]["id"], out["REQ-C"]["id"]]) == [101, 102]
     assert out["REQ-B"]["headcount"] is None and out["REQ-C"]["salary_currency"] == "USD"
     assert out["REQ-C"]["created_at"] == as_of and out["REQ-C"]["opened_at"] is None
+
+
+def test_repeated_and_missing_ids_are_reported_once_and_stop_an_append(spark):
+    t = tables(spark, cands=[{"id": 1}, {"id": 1, "email": "second@example.test"}, {"id": None, "email": "x@example.test"}])
+    got = sorted((str(r["id"]), r["reason"]) for r in store.validate_rows(t.cands, "candidates").collect())
+    assert got == [("1", "unique:id"), ("None", "not_null:id")]
+    target = os.path.join(scratch(), "candidates")
+    assert store.append_table(t.cands.where("email <> 'second@example.test' and id = 1"), "candidates", target).first()[
+        "rows_appended"] == 1
+    again = store.append_table(t.cands.where("email = 'second@example.test'"), "candidates", target).first()
+    assert (again["rows_invalid"], again["rows_appended"]) == (1, 0)
