@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from hirescope import jobs
 from hirescope.operators import inject, prepare, sampling
 from hirescope.plans import (
-    context, funnel, modeling, offers, people, profiling, quality, recruiters, representation, sources, time_to_fill,
+    capacity, context, funnel, incremental, modeling, offers, people, profiling, progression, quality, recruiters,
+    representation, sources, time_to_fill,
 )
 from hirescope.schema import Tables, open_tables, read_parquet_table
 from hirescope.session import prepare_session, run_dir
@@ -641,6 +642,24 @@ def stage_changes_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed.stream_stage_changes_by_day(spark, tables_dir, work, file_glob="stage_feed.parquet")
 
 
+# capacity and progress
+
+def stage_backlog_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return capacity.stage_backlog_by_day(_open(spark, tables_dir))
+
+
+def headcount_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return capacity.headcount_forecast(_open(spark, tables_dir))
+
+
+def stage_time_in_pipeline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return capacity.stage_time_in_pipeline(_open(spark, tables_dir))
+
+
+def progression_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return progression.progression_cube(_open(spark, tables_dir))
+
+
 # people, models and batch jobs
 
 def candidate_entity_resolution(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -665,6 +684,10 @@ def source_hire_odds_adjusted(spark: SparkSession, tables_dir: str) -> DataFrame
     return modeling.source_hire_odds_adjusted(_open(spark, tables_dir))
 
 
+def referral_bonus_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return modeling.referral_bonus_effect(_open(spark, tables_dir))
+
+
 def approx_stage_duration_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return modeling.approx_stage_duration_quantiles(_open(spark, tables_dir))
 
@@ -673,6 +696,10 @@ def approx_distinct_candidates_by_month(spark: SparkSession, tables_dir: str) ->
     return modeling.approx_distinct_candidates_by_month(_open(spark, tables_dir))
 
 
+def incremental_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return incremental.incremental_scorecard(_open(spark, tables_dir))
+
+
 def quality_gated_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _open(spark, tables_dir)
     work = run_dir(spark, "quality_gated_publish")

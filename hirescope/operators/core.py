@@ -158,36 +158,23 @@ def duplicate_groups(df: DataFrame, keys: Mapping[str, str | Column], count_name
     return out.select(*keys.keys(), count_name)
 
 
-HOT_KEY_ROWS = 1_000_000
+def sequence_violations(df: DataFrame, key: str, position: str, order: Sequence[str | Column]) -> DataFrame:
+    """Distinct keys whose positions are not 1, 2, ..., n in the order given by ``order``.
 
-
-def sequence_violations(df: DataFrame, key: str, position: str, order: Sequence[str | Column],
-                        hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
-    """Distinct keys where some row's stored position differs from its row number under ``order``.
-
-    Keys with at most ``hot_key_rows`` rows are numbered by a window per key.
-    Keys above it, found with one partial aggregate, are numbered by a
-    range-partitioned global sort (``number_within``) that spreads each of them
-    over many tasks.  There are at most rows / hot_key_rows such keys, so their
-    list is small enough to broadcast.
+    Each row meets the row at the next position: it counts for its own place and, as a
+    successor, for the place before.  A key is in order exactly if every place from 1 on
+    that has a successor holds one row, which is not after its successor.  Rows are
+    grouped by key and place, so a key with very many rows is spread over all tasks.
     """
-    from hirescope.operators.sampling import number_within
-
-    extra = [c for c in order if isinstance(c, str) and c not in (key, position)]
-    rows = df.select(key, position, *extra)
-    hot = rows.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > hot_key_rows).select(key)
-    w = Window.partitionBy(key).orderBy(*_cols(order))
-    if hot.limit(1).count() == 0:
-        numbered = rows.withColumn("_rn", F.row_number().over(w))
-    else:
-        hot = hot.checkpoint(eager=True)
-        cold = rows.join(F.broadcast(hot), key, "left_anti").withColumn("_rn", F.row_number().over(w))
-        numbered = cold.unionByName(number_within(rows.join(F.broadcast(hot), key, "left_semi"), [key], order, "_rn"))
-    return (
-        numbered.where(F.col(position).isNull() | (F.col(position) != F.col("_rn")))
-        .select(key)
-        .distinct()
-    )
+    when = F.struct(*_cols(order))
+    none = F.when(F.lit(False), when)
+    places = df.select(key, F.explode(F.array(
+        F.struct(F.col(position).cast("long").alias("place"), F.lit(1).alias("held"), when.alias("here"), none.alias("next")),
+        F.struct((F.col(position).cast("long") - 1).alias("place"), F.lit(0).alias("held"), none.alias("here"), when.alias("next")),
+    )).alias("_p")).select(key, "_p.*")
+    met = places.groupBy(key, "place").agg(F.sum("held").alias("held"), F.max("here").alias("here"), F.min("next").alias("next"))
+    wrong = F.when(F.col("place") >= 1, (F.col("held") != 1) | F.coalesce(F.col("here") > F.col("next"), F.lit(False)))
+    return met.where(wrong.otherwise(F.col("place").isNull() | (F.col("held") > 0))).select(key).distinct()
 
 
 def latest_rows(df: DataFrame, key: str, order: str) -> DataFrame:

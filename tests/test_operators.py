@@ -56,14 +56,23 @@ def test_sequence_violations_tie_break_by_id(spark):
     assert got == [2]
 
 
-def test_sequence_violations_hot_key_path_agrees(spark):
-    rows = [(i, 1 if i < 300 else 2, p, t) for i, (p, t) in enumerate(
-        [(k + 1, k) for k in range(300)] + [(1, 5), (3, 6), (2, 7)])]
-    rows[10] = (10, 1, 99, 10)
-    df = spark.createDataFrame(rows, "id long, app long, pos int, t long")
-    plain = sorted(r[0] for r in sequence_violations(df, "app", "pos", ["t", "id"]).collect())
-    split = sorted(r[0] for r in sequence_violations(df, "app", "pos", ["t", "id"], hot_key_rows=100).collect())
-    assert plain == split == [1, 2]
+def test_sequence_violations_match_numbering_the_rows(spark):
+    rnd = random.Random(4)
+    rows = [(1, p + 1, p, p) for p in range(300)]  # one long key in order
+    for app in range(2, 300):
+        n = rnd.randint(1, 4)
+        positions = list(range(1, n + 1))
+        if rnd.random() < 0.5:
+            positions[rnd.randrange(n)] = rnd.choice([None, 0, 1, 2, 3, 5])
+        rows += [(app, p, rnd.choice([i, i, i, 0]), i) for i, p in enumerate(positions)]
+    expected = set()
+    for app in {r[0] for r in rows}:
+        numbered = sorted((t, i, p) for a, p, t, i in rows if a == app) if all(r[1] for r in rows if r[0] == app) else None
+        if numbered is None or [p for _, _, p in numbered] != list(range(1, len(numbered) + 1)):
+            expected.add(app)
+    df = spark.createDataFrame(rows, "app long, pos int, t long, id long")
+    got = [r[0] for r in sequence_violations(df, "app", "pos", ["t", "id"]).collect()]
+    assert sorted(got) == sorted(expected) and 50 < len(got) < 298
 
 
 def test_bucketed_quantiles_match_sorting(spark):
