@@ -16,15 +16,17 @@ sequences; extra columns of the pieces are carried along.
 
 from __future__ import annotations
 
+import json
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cache
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import regex
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf, pandas_udf
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructType
@@ -39,25 +41,61 @@ DEPTH = 6
 END_TOKEN = 2
 MAX_WORDS = 500_000
 WORD = re.compile(r"[\S\x1c-\x1f]+")
+#: Characters up to U+024F whose lower case is one character and that no other character composes with.
+LATIN = re.compile("[!-~\u00a1-\u012f\u0131-\u024f]+")
 
 
 class WordEncoder:
     """Token ids of texts for a tokenizer that drops white space, so that every word stands alone.
 
-    The ids of recent words are kept, as little-endian 32-bit numbers.
+    The tokenizer must lower-case texts and split them by one pattern, and end each part
+    with a token that closes words.  Then new words of Latin letters, digits and signs are
+    put together from the ids of their parts, which repeat far more often than words do.
+    New parts are encoded together as one text.  Other words, and those that hold a
+    special string, are encoded whole.  Ids are kept as little-endian 32-bit numbers.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
+        rules = json.loads(self.tokenizer.to_str())
+        self.part = regex.compile(rules["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
+        self.special = re.compile("|".join(re.escape(t["content"]) for t in rules["added_tokens"]) or "(?!)")
+        vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
+        self.closing = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.closing[[i for token, i in vocabulary.items() if token.endswith(rules["model"]["end_of_word_suffix"])]] = True
         self.known: dict[str, bytes] = {}
+        self.parts: dict[str, bytes] = {}
+
+    def encode_whole(self, texts: list[str]) -> list[bytes]:
+        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [np.array(f.ids, "<u4").tobytes() for f in found]
+
+    def encode_parts(self, parts: list[str]) -> list[bytes]:
+        """Ids of each part, from encoding all of them as one text."""
+        ids = np.frombuffer(self.encode_whole([" ".join(parts)])[0], "<u4")
+        ends = np.flatnonzero(self.closing[ids]) + 1
+        if len(ends) != len(parts):
+            return self.encode_whole(parts)
+        flat, ends = ids.tobytes(), (4 * ends).tolist()
+        return [flat[a:b] for a, b in zip([0, *ends], ends)]
+
+    def learn(self, words: list[str]) -> None:
+        """Adds the ids of new words."""
+        plain = {w: self.part.findall(w.lower()) for w in words if LATIN.fullmatch(w) and not self.special.search(w)}
+        whole = [w for w in words if w not in plain]
+        self.known.update(zip(whole, self.encode_whole(whole)))
+        new = list({p for parts in plain.values() for p in parts if p not in self.parts})
+        if new:
+            self.parts.update(zip(new, self.encode_parts(new)))
+        for word, parts in plain.items():
+            self.known[word] = b"".join([self.parts[p] for p in parts])
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
-        if len(self.known) > MAX_WORDS:
-            self.known.clear()
+        for kept in (self.known, self.parts):
+            if len(kept) > MAX_WORDS:
+                kept.clear()
         split = [WORD.findall(t) for t in texts]
-        new = list({w for words in split for w in words} - self.known.keys())
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[word] = np.array(found.ids, "<u4").tobytes()
+        self.learn([w for w in {w for words in split for w in words} if w not in self.known])
         for words in split:
             yield b"".join(map(self.known.__getitem__, words))
 
@@ -234,13 +272,25 @@ def training_sequences(docs: DataFrame, tokenizer: str | None = None) -> DataFra
 
     Only keys and lengths are sorted for packing.  The ids are stored once, under a
     number for each piece because document ids may repeat, and join their places afterwards.
+    On the way they take two bytes each if the vocabulary allows it.
     """
+    tokenizer = tokenizer or default_tokenizer()
+    width = "<u2" if Tokenizer.from_file(tokenizer).get_vocab_size() <= 1 << 16 else "<u4"
+
+    def recoded(before: str, after: str) -> Callable[[Column], Column]:
+        @arrow_udf(BinaryType())
+        def recode(ids: pa.Array) -> pa.Array:
+            return pa.array([np.frombuffer(i.as_buffer(), before).astype(after).tobytes() for i in ids], pa.binary())
+        return recode
+
     folder = run_dir(docs.sparkSession, "token_pieces")
-    tokenized_pieces(docs.select("doc_id", "text"), tokenizer or default_tokenizer()).select(
-        F.monotonically_increasing_id().alias("number"), "doc_id", "piece.start", "piece.length", "piece.ids").write.parquet(folder)
+    tokenized_pieces(docs.select("doc_id", "text"), tokenizer).select(
+        F.monotonically_increasing_id().alias("number"), "doc_id", "piece.start", "piece.length",
+        recoded("<u4", width)(F.col("piece.ids")).alias("ids")).write.parquet(folder)
     stored = docs.sparkSession.read.parquet(folder)
     places = pack(stored.drop("ids"), order=("doc_id", "start", "number"))
-    return sequences(places.join(stored.select("number", "ids"), "number"))
+    packed = sequences(places.join(stored.select("number", "ids"), "number"))
+    return packed.withColumn("ids", recoded(width, "<u4")(F.col("ids")))
 
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -92,3 +92,15 @@ def test_training_sequences_hold_every_token_of_every_row(spark, tokenizer):
             want.setdefault((doc_id, start), []).append(ids[start:start + length])
     assert {k: sorted(v) for k, v in found.items()} == {k: sorted(v) for k, v in want.items()}
     assert training_sequences(docs.where("false"), tokenizer).count() == 0
+
+
+def test_words_put_together_from_parts_have_the_librarys_ids(tokenizer):
+    # Made-up words at the borders of what may be split before encoding.
+    words = ["O'Reilly's", "we'VE'll", "x<|endoftext|>y", "İ!", "aİ", "'ſ", "é!", "ÀÉ½²3", "soft­hyphen", "a\x1cb", "Ⅷ8", "<|", "ΑΣ", "ŉ", "1234", "--a--",
+             "naïve", "漢字kana", "ǅungla", "K9", "́x", "¿qué?"]
+    texts = [" ".join(words), *words, "", "   ", "".join(words)]
+    encoder = WordEncoder(tokenizer)
+    for _ in range(2):  # the second time from the cache
+        for text, ids in zip(texts, encoder.encode(texts)):
+            expected = encoder.tokenizer.encode(text, add_special_tokens=False).ids
+            assert np.frombuffer(ids, "<u4").tolist() == expected, text
