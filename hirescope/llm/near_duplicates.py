@@ -9,13 +9,11 @@
 3. Bands of registers become keys.  Texts that share a key meet through a leader,
    not in pairs: the member that the largest groups share.  Their similarity is
    computed exactly on the shingle sets.
-4. Members that do not resemble their leader are compared with each other only if
-   they also share one of their rarest shingles, as similar texts must.  A passage
-   that many texts have in common is not rare, so it brings no pairs together.
-5. A text may resemble a follower of a leader but not the leader.  Distances obey
-   the triangle inequality, so the distances from the leader tell which followers
-   can be similar at all; those are compared too.
-6. Verified links make classes, whose smallest id names them.
+4. Verified links make classes.  A text may resemble another one but not its leader,
+   so texts of different classes that share a key are compared too, if they also share
+   one of their rarest shingles, as similar texts must.  A passage that many texts have
+   in common is not rare, so it brings no pairs together.
+5. All links together make the final classes, whose smallest id names them.
 
 Defined results for odd input: texts without words have no shingles and are
 only grouped if equal and not empty; texts of one to four words count as one
@@ -120,12 +118,11 @@ def sketched(words: pa.Array) -> pa.Array:
 
 
 def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Adds the Jaccard ``distance`` of the shingle sets of ``doc`` and ``leader``, and whether they are ``similar``."""
+    """Adds whether the shingle sets of ``doc`` and ``leader`` are ``similar``."""
     joined = pairs.join(sets.withColumnRenamed("shingles", "a"), "doc")
     joined = joined.join(sets.select(F.col("doc").alias("leader"), F.col("shingles").alias("b")), "leader")
     both = F.size(F.array_intersect("a", "b"))
-    either = F.size("a") + F.size("b") - both
-    return joined.withColumns({"similar": both >= SIMILARITY * either, "distance": 1 - both / either}).drop("a", "b")
+    return joined.withColumn("similar", both >= SIMILARITY * (F.size("a") + F.size("b") - both)).drop("a", "b")
 
 
 def with_leaders(members: DataFrame) -> DataFrame:
@@ -143,9 +140,10 @@ def with_leaders(members: DataFrame) -> DataFrame:
 
 
 def pairs_by_rare_shingles(members: DataFrame, sets: DataFrame) -> DataFrame:
-    """Pairs (doc, leader) of texts that share a band key and one of their rarest shingles.
+    """Pairs (doc, leader) of texts of different classes that share a band key and one of their rarest shingles.
 
-    With shingles ordered from rare to common, texts of a <= b shingles that are similar share
+    ``members`` has band, doc, n_shingles and the text's class so far, ``home``.  With
+    shingles ordered from rare to common, texts of a <= b shingles that are similar share
     one among the first a - 2s/(1 + s) * a + 1 of the one and b - s * b + 1 of the other.
     """
     each = sets.join(members.select("doc").distinct(), "doc", "left_semi").select(
@@ -161,34 +159,39 @@ def pairs_by_rare_shingles(members: DataFrame, sets: DataFrame) -> DataFrame:
 
     rare = held.select("doc", prefix(2 * SIMILARITY / (1 + SIMILARITY)).alias("short"), F.posexplode(
         F.slice("held.shingle", F.lit(1), prefix(SIMILARITY))).alias("place", "shingle"))
-    keyed = checkpointed(members.select("band", "doc", "home", "n_shingles").join(rare, "doc"), 5_000_000)
-    a, b = keyed.where("place < short").alias("a"), keyed.alias("b")
-    in_order = F.struct("a.n_shingles", "a.doc") < F.struct("b.n_shingles", "b.doc")
-    comparable = F.col("a.n_shingles") >= SIMILARITY * F.col("b.n_shingles")
-    return a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.shingle") == F.col("b.shingle")) & in_order
-                  & comparable & (F.col("a.home") != F.col("b.home"))).select(
+    keyed = members.select("band", "doc", "home", "n_shingles").join(rare, "doc").select(
+        "band", "shingle", "doc", "home", "n_shingles", (F.col("place") < F.col("short")).alias("first"))
+
+    # Texts of a key's largest class only meet texts of other classes, never each other.
+    largest = keyed.groupBy("band", "shingle", "home").agg(F.count(F.lit(1)).alias("n")).groupBy("band", "shingle").agg(
+        F.max_by("home", F.struct("n", "home")).alias("largest"), F.count(F.lit(1)).alias("classes")).where("classes > 1")
+    keyed = checkpointed(keyed.join(largest.drop("classes"), ["band", "shingle"]), 5_000_000)
+    a, b = keyed.where("home <> largest").alias("a"), keyed.alias("b")
+    once = (F.col("b.home") == F.col("b.largest")) | (F.col("a.doc") < F.col("b.doc"))
+    sizes = (F.col("a.n_shingles"), F.col("b.n_shingles"))
+    in_prefix = F.when(sizes[0] < sizes[1], F.col("a.first")).when(sizes[0] > sizes[1], F.col("b.first")).otherwise(
+        F.col("a.first") | F.col("b.first"))
+    return a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.shingle") == F.col("b.shingle"))
+                  & (F.col("a.home") != F.col("b.home")) & once & in_prefix
+                  & (F.least(*sizes) >= SIMILARITY * F.greatest(*sizes))).select(
         F.col("b.doc").alias("doc"), F.col("a.doc").alias("leader")).distinct()
 
 
-def similar_links(members: DataFrame, sets: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Verified (doc, leader, distance) links among texts that share band keys: with leaders, and among the others.
+def leader_links(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Verified (doc, leader) links of texts with the leaders of their band keys.
 
     ``members`` has band, doc, n_shingles and popularity.
     """
     # First every text meets its most popular leader only, which joins most near copies.
     first = with_leaders(members.withColumn("home", F.col("doc"))).groupBy("doc").agg(
         F.max_by("leader", F.struct("popularity", "leader")).alias("leader")).where("doc <> leader")
-    links = checkpointed(verified(first, sets).where("similar").select("doc", "leader", "distance"))
+    links = checkpointed(verified(first, sets).where("similar").select("doc", "leader"))
     members = checkpointed(members.join(links.select("doc", F.col("leader").alias("home")), "doc", "left").withColumn(
         "home", F.coalesce("home", "doc")))
     # Texts that lead, or follow the same leader already, need no comparison.
-    settled = (F.col("doc") == F.col("leader")) | (F.col("home") == F.col("leader_home"))
-    met = checkpointed(with_leaders(members).where(~F.coalesce(settled, F.lit(False))))
-    found = checkpointed(verified(met.where("leader is not null").select("doc", "leader").distinct(), sets).where(
-        "similar").select("doc", "leader", "distance"))
-    others = checkpointed(met.join(found, ["doc", "leader"], "left_anti"))
-    return links.unionByName(found), checkpointed(verified(pairs_by_rare_shingles(others, sets), sets).where(
-        "similar").select("doc", "leader", "distance"))
+    met = with_leaders(members).where((F.col("doc") != F.col("leader")) & (F.col("home") != F.col("leader_home")))
+    found = verified(met.select("doc", "leader").distinct(), sets).where("similar").select("doc", "leader")
+    return links.unionByName(checkpointed(found))
 
 
 def linked_classes(links: DataFrame) -> DataFrame:
@@ -196,34 +199,14 @@ def linked_classes(links: DataFrame) -> DataFrame:
     return min_label_components(links.select(F.explode(F.array("doc", "leader")).alias("node"), F.col("leader").alias("group")))
 
 
-def follower_links(members: DataFrame, links: DataFrame, sets: DataFrame) -> DataFrame:
-    """Verified (doc, leader, distance) links with texts that left a band because they follow a leader.
-
-    ``links`` are those found through leaders.  Texts of one class need no comparison.
-    """
-    reach = 1 - SIMILARITY + 1e-9
-    nearest = links.unionByName(links.select(F.col("leader").alias("doc"), "leader", F.lit(0.0).alias("distance"))).groupBy(
-        "doc").agg(F.min(F.struct("distance", "leader")).alias("nearest")).select("doc", "nearest.*")
-    known = nearest.join(linked_classes(links).withColumnRenamed("node", "doc"), "doc")
-    known = checkpointed(members.select("band", "doc", "n_shingles").join(known, "doc", "left"))
-    followers = known.where("leader is not null")
-
-    # Every text meets the leaders of its bands' followers, if a follower has a comparable size.
-    led = followers.groupBy("band", "leader", F.col("component").alias("class")).agg(
-        F.min("n_shingles").alias("least"), F.max("n_shingles").alias("most"))
-    strangers = F.coalesce(F.col("component") != F.col("class"), F.lit(True))
-    comparable = (F.col("n_shingles") >= SIMILARITY * F.col("least")) & (F.col("most") >= SIMILARITY * F.col("n_shingles"))
-    pairs = known.drop("leader", "distance").join(led, "band").where(strangers & comparable).select("doc", "leader").distinct()
-    met = checkpointed(verified(pairs, sets))
-
-    # Then the followers that are far enough from their leader to be near the text.
-    near = met.where(~F.col("similar") & (F.col("distance") <= 2 * reach)).select("doc", "leader", F.col("distance").alias("away"))
-    near = known.select("band", "doc", "n_shingles").join(near, "doc")
-    others = followers.select("band", "leader", F.col("doc").alias("follower"), "distance", F.col("n_shingles").alias("size"))
-    sizes = (F.col("n_shingles"), F.col("size"))
-    possible = (F.col("away") <= F.col("distance") + reach) & (F.least(*sizes) >= SIMILARITY * F.greatest(*sizes))
-    pairs = near.join(others, ["band", "leader"]).where(possible).select("doc", F.col("follower").alias("leader")).distinct()
-    return met.unionByName(verified(pairs, sets)).where("similar").select("doc", "leader", "distance")
+def links_between_classes(members: DataFrame, links: DataFrame, sets: DataFrame) -> DataFrame:
+    """Verified (doc, leader) links of texts that share a band key but are not in one class by ``links``."""
+    known = linked_classes(links).select(F.col("node").alias("doc"), F.col("component").alias("home"))
+    members = checkpointed(members.select("band", "doc", "n_shingles").join(known, "doc", "left").withColumn(
+        "home", F.coalesce("home", "doc")))
+    mixed = members.groupBy("band").agg(F.min("home").alias("least"), F.max("home").alias("most")).where("least < most")
+    apart = members.join(mixed.select("band"), "band", "left_semi")
+    return verified(pairs_by_rare_shingles(apart, sets), sets).where("similar").select("doc", "leader")
 
 
 def near_duplicate_classes(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
@@ -246,8 +229,8 @@ def near_duplicate_classes(docs: DataFrame, text: str = "text", key: str = "doc_
     sets = checkpointed(sketches.select("doc", "shingles").join(popularity.select("doc"), "doc", "left_semi").dropDuplicates(
         ["doc"]), 100_000)
 
-    led, paired = similar_links(members, sets)
-    linked = linked_classes(led.unionByName(paired).unionByName(follower_links(members, led, sets)))
+    led = leader_links(members, sets)
+    linked = linked_classes(led.unionByName(links_between_classes(members, led, sets)))
     named = equal.join(linked, equal.doc == linked.node, "left").select(
         "content", F.coalesce("component", "doc").alias("class_id"))
     classes = sketches.select("doc", "content").join(named, "content", "left").select(
