@@ -26,7 +26,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hirescope.schema import OUTCOME, RATING, STAGE, STAGE_FEED_SCHEMA
+from hirescope.schema import OUTCOME, RATING, STAGE, STAGE_FEED_SCHEMA, read_parquet_table
 
 STAGE_COLUMNS = ("id", "application_id", "stage_name", "stage_order", "entered_at", "exited_at", "outcome",
                  "interviewer_name", "scorecard_rating", "notes")
@@ -90,6 +90,16 @@ def conformed_view(feed: DataFrame) -> DataFrame:
     return conform_stage_feed(feed).drop("_exit_blank", "_rating_blank", "_entry_blank")
 
 
+def stream_path(spark: SparkSession, tables_dir: str) -> str:
+    """Where a stream finds the feed stored as ``stage_feed.parquet`` under ``tables_dir``, a file or a folder of files.
+
+    A stream accepts a single file only through a pattern, so the last letter is written as one.
+    """
+    # A pattern without a match would be an empty stream; reading the table reports that it is missing.
+    read_parquet_table(spark, tables_dir, "stage_feed")
+    return f"{tables_dir.rstrip('/')}/stage_feed.parque[t]"
+
+
 def land_stage_feed(spark: SparkSession, feed_dir: str, landing: str, checkpoint: str,
                     file_glob: str = "*.parquet", max_files_per_trigger: int | None = None,
                     on_batch: Callable[[SparkSession, int], None] | None = None) -> None:

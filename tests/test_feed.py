@@ -5,11 +5,13 @@ import os
 import tempfile
 
 import pyarrow.parquet as pq
+import pytest
 
 from pyspark.sql import functions as F
 
 from builders import tables, ts
 from helpers import as_rows
+from hirescope import entrypoints
 from hirescope.schema import STAGE_FEED_SCHEMA
 from hirescope.streaming import feed
 
@@ -95,3 +97,24 @@ def test_repeat_deliveries_counted_on_their_own_day(spark):
     assert got == {(dt.date(2025, 11, 2), 1), (dt.date(2025, 11, 4), 1)}
     firsts = {r["event_id"]: r["first_received_at"] for r in feed.first_deliveries(landed).collect()}
     assert firsts == {"e1": dt.datetime(2025, 11, 2, 11), "e2": dt.datetime(2025, 11, 3, 9)}
+
+
+def stored_tables(spark, parts):
+    """A tables folder whose feed has three changes; it is a folder of ``parts`` files, or one file if 0."""
+    folder = tempfile.mkdtemp(prefix="hirescope-tables-")
+    t = tables(spark, reqs=[{}], cands=[{}], apps=[{}], stages=[{}])
+    for name, df in t.by_name().items():
+        df.write.parquet(f"{folder}/{name}.parquet")
+    changes = raw(spark, [{"event_id": f"e{i}", "stage_id": i, "outcome": "advanced"} for i in (1, 2)]
+                  + [{"event_id": "e3", "stage_id": 3, "application_id": 42}])
+    if parts:
+        changes.repartition(parts).write.parquet(f"{folder}/stage_feed.parquet")
+    else:
+        pq.write_table(changes.toArrow(), f"{folder}/stage_feed.parquet")
+    return folder
+
+
+@pytest.mark.parametrize("parts", [0, 3])
+def test_ingest_reads_a_feed_of_one_file_or_many(spark, parts):
+    stages = entrypoints.ingest_stage_feed(spark, stored_tables(spark, parts))
+    assert sorted((r["id"], r["outcome"]) for r in stages.collect()) == [(1, "advanced"), (2, "advanced")]
