@@ -60,7 +60,7 @@ def nightly_refresh(spark: SparkSession, tables_dir: str, out_dir: str,
     out = out_dir.rstrip("/")
     t = open_tables(spark, tables_dir)
     steps = []
-    feed.land_stage_feed(spark, tables_dir, f"{out}/landed", f"{out}/_checkpoint", file_glob="stage_feed.parquet")
+    feed.land_stage_feed(spark, feed.stream_path(spark, tables_dir), f"{out}/landed", f"{out}/_checkpoint", file_glob="*")
     landed = feed.read_landed(spark, f"{out}/landed")
     stages, quarantine = feed.upsert_stages(t.stages, landed, t.apps)
     quarantine.write.mode("errorifexists").parquet(f"{out}/quarantine")

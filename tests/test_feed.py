@@ -13,6 +13,7 @@ from builders import tables, ts
 from helpers import as_rows
 from hirescope import entrypoints
 from hirescope.schema import STAGE_FEED_SCHEMA
+from hirescope.sources import tables as store
 from hirescope.streaming import feed
 
 
@@ -118,3 +119,10 @@ def stored_tables(spark, parts):
 def test_ingest_reads_a_feed_of_one_file_or_many(spark, parts):
     stages = entrypoints.ingest_stage_feed(spark, stored_tables(spark, parts))
     assert sorted((r["id"], r["outcome"]) for r in stages.collect()) == [(1, "advanced"), (2, "advanced")]
+
+
+def test_nightly_refresh_takes_in_a_feed_of_many_files(spark):
+    steps = entrypoints.nightly_refresh(spark, stored_tables(spark, 3)).collect()
+    assert all(r["status"] == "ok" for r in steps)
+    stages = store.read_replaced(spark, "pipeline_stages", steps[0]["output"])
+    assert sorted((r["id"], r["outcome"]) for r in stages.collect()) == [(1, "advanced"), (2, "advanced")]
