@@ -126,3 +126,11 @@ def test_nightly_refresh_takes_in_a_feed_of_many_files(spark):
     assert all(r["status"] == "ok" for r in steps)
     stages = store.read_replaced(spark, "pipeline_stages", steps[0]["output"])
     assert sorted((r["id"], r["outcome"]) for r in stages.collect()) == [(1, "advanced"), (2, "advanced")]
+
+
+def test_daily_counts_read_a_feed_of_many_files(spark):
+    folder = stored_tables(spark, 3)
+    changes = entrypoints.stage_changes_by_day(spark, folder).collect()
+    assert [tuple(r) for r in changes] == [(dt.date(2025, 11, 2), "applied", 3, 0)]
+    checks = entrypoints.feed_quality_by_day(spark, folder).collect()
+    assert [tuple(r) for r in checks] == [(dt.date(2025, 11, 2), "unknown_application", 1)]
