@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hirescope.functions.expressions import normalized_email, text_key
+from hirescope.functions.expressions import is_plain, normalized_email, plain_key, text_key
 from hirescope.operators.graph import min_label_components
 from hirescope.schema import Tables
 
@@ -18,6 +18,23 @@ def _group_ids(cands: DataFrame, keys: list, kind: int) -> DataFrame:
     return keyed.join(groups, names).select(F.col("id").alias("node"), "group")
 
 
+def _may_share_phone(cands: DataFrame) -> DataFrame:
+    """The candidates whose phone can equal another one's, as ``text_key`` compares it.
+
+    Comparing collated text is slow, so bytes rule out plain phones that occur once.  The few
+    phones with other characters are looked up among all.
+    """
+    reached = cands.where(F.col("phone").isNotNull()).select("id", "first_name", "last_name", "phone")
+    plain = reached.where(is_plain("phone")).withColumn("_phone", plain_key("phone"))
+    shared = plain.groupBy("_phone").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
+    found = plain.join(shared, "_phone", "left_semi").drop("_phone")
+    special = reached.where(~is_plain("phone")).select(text_key("phone").alias("_phone"))
+    if special.isEmpty():
+        return found
+    others = reached.withColumn("_phone", text_key("phone")).join(special, "_phone", "left_semi").drop("_phone")
+    return found.unionByName(others)
+
+
 def candidate_entity_resolution(t: Tables) -> DataFrame:
     """One row per candidate: its person (smallest candidate id of its connected component) and the person's size.
 
@@ -28,8 +45,7 @@ def candidate_entity_resolution(t: Tables) -> DataFrame:
     cands = t.cands
     by_email = _group_ids(cands.where(F.col("email").isNotNull()), [normalized_email("email")], 0)
     by_phone = _group_ids(
-        cands.where(F.col("phone").isNotNull()),
-        [text_key("first_name"), text_key("last_name"), text_key("phone")], 1)
+        _may_share_phone(cands), [text_key("first_name"), text_key("last_name"), text_key("phone")], 1)
     alone = cands.select(F.col("id").alias("node"), (F.col("id") * 2).alias("group"))
     members = by_email.unionByName(by_phone).unionByName(alone)
     comps = min_label_components(members)

@@ -2,7 +2,10 @@
 
 import random
 
+from pyspark.sql import functions as F
+
 from builders import tables
+from hirescope.functions.expressions import is_plain, plain_key, text_key
 from hirescope.plans import people
 
 
@@ -47,6 +50,33 @@ def test_components_follow_chains(spark):
     assert got == brute_components(rows)
 
 
+def test_plain_keys_are_equal_exactly_when_text_keys_are(spark):
+    chars = [chr(c) for c in range(0x20, 0x7F)]
+    values = spark.createDataFrame([(f"{a}{b}",) for a in chars for b in chars] + [("",), ("a  ",)], "v string")
+    assert values.where(~is_plain("v")).count() == 0
+    both = values.agg(F.count_distinct(text_key("v")).alias("text"), F.count_distinct(plain_key("v")).alias("plain"),
+                      F.count_distinct(text_key("v"), plain_key("v")).alias("pairs")).first()
+    assert both["text"] == both["plain"] == both["pairs"]
+    assert spark.createDataFrame([("é",), ("\uff15",), ("5\n",), ("\t",)], "v string").where(is_plain("v")).count() == 0
+
+
+def test_phones_and_names_match_whatever_case_accents_or_digits(spark):
+    # Made-up people; the third phone has full-width digits.
+    same = {"first_name": "José", "last_name": "Lee", "phone": "555 x1"}
+    t = tables(spark, cands=[same, {**same, "first_name": "JOSE ", "phone": "555 X1 "},
+                             {**same, "phone": "\uff15\uff15\uff15 x1"}, {**same, "last_name": "Li"},
+                             {**same, "phone": "555 x2"}, {**same, "phone": None}])
+    got = {r["candidate_id"]: r["person_id"] for r in people.candidate_entity_resolution(t).collect()}
+    assert got == {1: 1, 2: 1, 3: 1, 4: 4, 5: 5, 6: 6}
+
+
+def test_names_are_compared_only_where_phones_may_be_equal(spark):
+    # Made-up phones; the last one has full-width digits.
+    phones = ["555 x1", "555 X1 ", "555 x2", None, "777", "\uff17\uff17\uff17"]
+    t = tables(spark, cands=[{"phone": p} for p in phones])
+    assert {r["id"] for r in people._may_share_phone(t.cands).collect()} == {1, 2, 5, 6}
+
+
 def test_merge_is_idempotent(spark):
     t = tables(spark, cands=[{"email": "x.y@example.test"}, {"email": "xy@example.test"}],
                apps=[{"candidate_id": 2}, {"candidate_id": 1}, {"candidate_id": 77}])
