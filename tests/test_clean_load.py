@@ -44,6 +44,19 @@ def test_rejection_passes_down_and_one_row_of_each_key_is_loaded(spark):
                        5: ["fk:candidate_id"], 6: ["enum:status"]}
 
 
+def test_only_keys_are_compared_and_rows_keep_their_own_verdict(spark, monkeypatch):
+    compared, store_rows = [], clean_load.checkpointed
+    monkeypatch.setattr(clean_load, "checkpointed", lambda df: compared.append(df.columns) or store_rows(df))
+    # Made-up rows; id 1 comes twice, once with an unknown application.
+    t = tables(spark, apps=[{}], stages=[{"id": 1}, {"id": 1, "application_id": 9}, {"id": 2, "application_id": 9},
+                                         {"id": 3, "notes": "kept"}, {"id": 4, "outcome": "lost"}])
+    rows = clean_load.judge(t.stages, "pipeline_stages", {"applications": t.apps}).collect()
+    assert sorted((r["id"], r["application_id"], r["notes"], r["reasons"]) for r in rows) == [
+        (1, 1, None, ["unique:id"]), (1, 9, None, ["unique:id", "fk:application_id"]), (2, 9, None, ["fk:application_id"]),
+        (3, 1, "kept", []), (4, 1, None, ["enum:outcome"])]
+    assert compared and not any("notes" in columns for columns in compared)
+
+
 def test_loaded_tables_pass_validation_and_load_again_whole(spark, data_root):
     first, second = scratch(), scratch()
     counts = clean_load.load_clean(open_tables(spark, f"{data_root}/sf0.001"), first).collect()
