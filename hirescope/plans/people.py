@@ -11,10 +11,11 @@ from hirescope.schema import Tables
 
 
 def _group_ids(cands: DataFrame, keys: list, kind: int) -> DataFrame:
-    """(candidate id, group id) where the group id is 2 * (smallest member id) + kind."""
+    """(candidate id, group id) of groups that link candidates; the group id is 2 * (smallest member id) + kind."""
     keyed = cands.select("id", *[k.alias(f"_k{i}") for i, k in enumerate(keys)])
     names = [f"_k{i}" for i in range(len(keys))]
-    groups = keyed.groupBy(*names).agg((F.min("id") * 2 + kind).alias("group"))
+    groups = keyed.groupBy(*names).agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
+    groups = groups.select(*names, (F.col("first") * 2 + kind).alias("group"))
     return keyed.join(groups, names).select(F.col("id").alias("node"), "group")
 
 

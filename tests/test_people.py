@@ -77,6 +77,11 @@ def test_names_are_compared_only_where_phones_may_be_equal(spark):
     assert {r["id"] for r in people._may_share_phone(t.cands).collect()} == {1, 2, 5, 6}
 
 
+def test_only_groups_that_link_candidates_are_joined_back(spark):
+    cands = tables(spark, cands=[{"email": e} for e in ("a@x.test", "b@x.test", "a@x.test")]).cands
+    assert sorted(tuple(r) for r in people._group_ids(cands, [F.col("email")], 0).collect()) == [(1, 2), (3, 2)]
+
+
 def test_merge_is_idempotent(spark):
     t = tables(spark, cands=[{"email": "x.y@example.test"}, {"email": "xy@example.test"}],
                apps=[{"candidate_id": 2}, {"candidate_id": 1}, {"candidate_id": 77}])
