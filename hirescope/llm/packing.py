@@ -19,14 +19,13 @@ from __future__ import annotations
 import json
 import os
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import regex
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf, pandas_udf
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructType
@@ -39,32 +38,35 @@ WINDOW = 4096
 GRAIN = 128
 DEPTH = 6
 END_TOKEN = 2
-MAX_WORDS = 500_000
+MAX_WORDS = 300_000
 WORD = re.compile(r"[\S\x1c-\x1f]+")
-#: Characters up to U+024F whose lower case is one character and that no other character composes with.
-LATIN = re.compile("[!-~\u00a1-\u012f\u0131-\u024f]+")
+#: Texts of white space, Latin letters and common signs, whose lower case and splitting need no Unicode tables.
+PLAIN = re.compile("[\t-\r -~\x85\xa0-\u012f\u0131-\u0239\u023b-\u023d\u023f-\u024f\u2010-\u2027\u2030-\u205e]*")
+LETTERS, NUMBERS = "a-zªµºß-öø-ʯ", "0-9²³¹¼½¾"
+#: The tokenizer's split pattern for plain texts in lower case.
+PLAIN_PARTS = re.compile(rf"[{LETTERS}]+|[{NUMBERS}]|'(?:[stmd]|re|ve|ll)|[^\s{LETTERS}{NUMBERS}]+")
+SPLIT_RULE = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
 
 class WordEncoder:
     """Token ids of texts for a tokenizer that drops white space, so that every word stands alone.
 
-    The tokenizer must lower-case texts and split them by one pattern, and end each part
-    with a token that closes words.  Then new words of Latin letters, digits and signs are
-    put together from the ids of their parts, which repeat far more often than words do.
-    New parts are encoded together as one text.  Other words, and those that hold a
-    special string, are encoded whole.  Ids are kept as little-endian 32-bit numbers.
+    The tokenizer must lower-case texts and end each part of its split pattern with a
+    token that closes words.  Plain texts are put together from the ids of their parts,
+    which repeat a lot; new parts are encoded together as one text.  Texts with other
+    characters or special strings are put together from words that are encoded whole.
+    Ids are kept as little-endian 32-bit numbers.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         rules = json.loads(self.tokenizer.to_str())
-        self.part = regex.compile(rules["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
+        self.splits_plainly = rules["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"] == SPLIT_RULE
         self.special = re.compile("|".join(re.escape(t["content"]) for t in rules["added_tokens"]) or "(?!)")
         vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
         self.closing = np.zeros(max(vocabulary.values()) + 1, bool)
         self.closing[[i for token, i in vocabulary.items() if token.endswith(rules["model"]["end_of_word_suffix"])]] = True
         self.known: dict[str, bytes] = {}
-        self.parts: dict[str, bytes] = {}
 
     def encode_whole(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -79,23 +81,17 @@ class WordEncoder:
         flat, ends = ids.tobytes(), (4 * ends).tolist()
         return [flat[a:b] for a, b in zip([0, *ends], ends)]
 
-    def learn(self, words: list[str]) -> None:
-        """Adds the ids of new words."""
-        plain = {w: self.part.findall(w.lower()) for w in words if LATIN.fullmatch(w) and not self.special.search(w)}
-        whole = [w for w in words if w not in plain]
-        self.known.update(zip(whole, self.encode_whole(whole)))
-        new = list({p for parts in plain.values() for p in parts if p not in self.parts})
-        if new:
-            self.parts.update(zip(new, self.encode_parts(new)))
-        for word, parts in plain.items():
-            self.known[word] = b"".join([self.parts[p] for p in parts])
-
     def encode(self, texts: list[str]) -> Iterator[bytes]:
-        for kept in (self.known, self.parts):
-            if len(kept) > MAX_WORDS:
-                kept.clear()
-        split = [WORD.findall(t) for t in texts]
-        self.learn([w for w in {w for words in split for w in words} if w not in self.known])
+        split, parts, words = [], set(), set()
+        for text in texts:
+            plain = self.splits_plainly and PLAIN.fullmatch(text) and not self.special.search(text)
+            split.append(PLAIN_PARTS.findall(text.lower()) if plain else WORD.findall(text))
+            (parts if plain else words).update(split[-1])
+        if len(self.known) > MAX_WORDS:  # frequent words are among these texts too
+            self.known = {w: self.known[w] for w in parts | words if w in self.known}
+        for new, encode in ((parts, self.encode_parts), (words, self.encode_whole)):
+            new = [w for w in new if w not in self.known]
+            self.known.update(zip(new, encode(new)))
         for words in split:
             yield b"".join(map(self.known.__getitem__, words))
 
@@ -118,11 +114,11 @@ def cuts(length: int) -> list[tuple[int, int]]:
 PIECE = StructType().add("start", LongType()).add("length", LongType()).add("ids", BinaryType()).add("doc_tokens", LongType())
 
 
-def tokenized_pieces(docs: DataFrame, tokenizer: str, text: str = "text", into: str = "piece") -> DataFrame:
+def tokenized_pieces(docs: DataFrame, tokenizer: str, text: str = "text", into: str = "piece", width: int = 4) -> DataFrame:
     """One row per piece: the document's columns but ``text``, and the struct ``piece``.
 
-    ``piece`` has start, length, ids (little-endian 32-bit numbers) and doc_tokens,
-    the document's length with its end token.
+    ``piece`` has start, length, ids (little-endian numbers of ``width`` bytes) and
+    doc_tokens, the document's length with its end token.
     """
     end = np.array([END_TOKEN], "<u4").tobytes()
 
@@ -132,7 +128,9 @@ def tokenized_pieces(docs: DataFrame, tokenizer: str, text: str = "text", into:
         for start in range(0, len(texts), 500):
             for ids in encoder.encode([t.as_py() or "" for t in texts[start:start + 500]]):
                 ids += end
-                rows += [(s, n, ids[4 * s:4 * (s + n)], len(ids) // 4) for s, n in cuts(len(ids) // 4)]
+                total = len(ids) // 4
+                ids = ids if width == 4 else np.frombuffer(ids, "<u4").astype(f"<u{width}").tobytes()
+                rows += [(s, n, ids[width * s:width * (s + n)], total) for s, n in cuts(total)]
                 ends.append(len(rows))
         starts, lengths, parts, totals = zip(*rows) if rows else ((), (), (), ())
         flat = pa.StructArray.from_arrays([pa.array(starts, pa.int64()), pa.array(lengths, pa.int64()),
@@ -275,22 +273,20 @@ def training_sequences(docs: DataFrame, tokenizer: str | None = None) -> DataFra
     On the way they take two bytes each if the vocabulary allows it.
     """
     tokenizer = tokenizer or default_tokenizer()
-    width = "<u2" if Tokenizer.from_file(tokenizer).get_vocab_size() <= 1 << 16 else "<u4"
+    width = 2 if Tokenizer.from_file(tokenizer).get_vocab_size() <= 1 << 16 else 4
 
-    def recoded(before: str, after: str) -> Callable[[Column], Column]:
-        @arrow_udf(BinaryType())
-        def recode(ids: pa.Array) -> pa.Array:
-            return pa.array([np.frombuffer(i.as_buffer(), before).astype(after).tobytes() for i in ids], pa.binary())
-        return recode
+    @arrow_udf(BinaryType())
+    def widened(ids: pa.Array) -> pa.Array:
+        return pa.array([np.frombuffer(i.as_buffer(), f"<u{width}").astype("<u4").tobytes() for i in ids], pa.binary())
 
     folder = run_dir(docs.sparkSession, "token_pieces")
-    tokenized_pieces(docs.select("doc_id", "text"), tokenizer).select(
+    tokenized_pieces(docs.select("doc_id", "text"), tokenizer, width=width).select(
         F.monotonically_increasing_id().alias("number"), "doc_id", "piece.start", "piece.length",
-        recoded("<u4", width)(F.col("piece.ids")).alias("ids")).write.parquet(folder)
+        "piece.ids").write.parquet(folder)
     stored = docs.sparkSession.read.parquet(folder)
     places = pack(stored.drop("ids"), order=("doc_id", "start", "number"))
     packed = sequences(places.join(stored.select("number", "ids"), "number"))
-    return packed.withColumn("ids", recoded(width, "<u4")(F.col("ids")))
+    return packed.withColumn("ids", widened("ids"))
 
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

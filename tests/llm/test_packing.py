@@ -6,7 +6,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from hirescope.llm.packing import (
-    WINDOW, cuts, nonnegative_least_squares, pack, packed_documents, plan_sequences, sequences, tokenized_pieces,
+    PLAIN, WINDOW, cuts, nonnegative_least_squares, pack, packed_documents, plan_sequences, sequences, tokenized_pieces,
     training_sequences, WordEncoder,
 )
 
@@ -104,3 +104,34 @@ def test_words_put_together_from_parts_have_the_librarys_ids(tokenizer):
         for text, ids in zip(texts, encoder.encode(texts)):
             expected = encoder.tokenizer.encode(text, add_special_tokens=False).ids
             assert np.frombuffer(ids, "<u4").tolist() == expected, text
+
+
+def test_frequent_words_stay_known_and_memory_is_bounded(tokenizer, monkeypatch):
+    monkeypatch.setattr("hirescope.llm.packing.MAX_WORDS", 100)
+    encoder, asked = WordEncoder(tokenizer), []
+    whole = encoder.encode_whole
+    monkeypatch.setattr(encoder, "encode_whole", lambda texts: asked.extend(" ".join(texts).split()) or whole(texts))
+    for start in range(0, 2000, 50):
+        # Made-up words, each in one text only, beside a frequent one.
+        texts = [f"Common {''.join(chr(97 + int(d)) for d in str(i))}, Common" for i in range(start, start + 50)]
+        for text, ids in zip(texts, encoder.encode(texts)):
+            assert np.frombuffer(ids, "<u4").tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+        assert len(encoder.known) <= 160
+    assert asked.count("common") == 1
+
+
+def test_plain_characters_have_the_librarys_ids(tokenizer):
+    characters = [chr(c) for c in range(0x2100) if PLAIN.fullmatch(chr(c))]
+    texts = [text for c in characters for text in (f"a{c}", f"{c}a", f"1{c}{c}1", f"-{c}-", f"'{c}", f"{c}'s")]
+    encoder = WordEncoder(tokenizer)
+    for text, ids in zip(texts, encoder.encode(texts)):
+        assert np.frombuffer(ids, "<u4").tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids, text
+
+
+def test_narrow_pieces_hold_the_same_ids(spark, tokenizer):
+    docs = spark.createDataFrame([(1, "one two"), (2, None)], "doc_id long, text string")
+    pieces = tokenized_pieces(docs, tokenizer, width=2).select("doc_id", "piece.*")
+    want = tokenized_pieces(docs, tokenizer).select("doc_id", "piece.*").collect()
+    for narrow, wide in zip(pieces.collect(), want):
+        assert np.frombuffer(narrow.ids, "<u2").tolist() == np.frombuffer(wide.ids, "<u4").tolist()
+        assert (narrow.doc_id, narrow.start, narrow.length, narrow.doc_tokens) == (wide.doc_id, wide.start, wide.length, wide.doc_tokens)
