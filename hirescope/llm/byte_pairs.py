@@ -6,9 +6,8 @@ neighbouring tokens with the merge table and contracts each word's leftmost
 pair of minimum rank, until no pair can be merged.  Decoding joins tokens with
 their bytes and puts them together by an ordered aggregation.
 
-Texts are cut where white space follows a word, which the split pattern never
-crosses.  The pieces repeat a lot, so the results of up to ``MAX_PIECES``
-pieces are kept by the worker; whole texts are put together from them.
+The words of the split pattern repeat a lot, so the results of about
+``MAX_WORDS`` words are kept by the worker; whole texts are put together from them.
 
 Defined results for odd input: a null text counts as empty and has no tokens;
 a word of any length is one word.
@@ -33,25 +32,30 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, StringType, StructType
 
-MAX_PIECES = 500_000
+MAX_WORDS = 400_000
 #: The split pattern of the rank files; \s in it leaves out the control characters that Python's \s has.
 SPACE, OTHER = r"\p{White_Space}", r"\P{White_Space}"
 SPLIT = regex.compile(
     rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^\p{{White_Space}}\p{{L}}\p{{N}}]+|{SPACE}+(?!{OTHER})|{SPACE}+")
-PIECE = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
+#: Texts of white space, Latin letters and common signs, and the same split pattern for them without Unicode tables.
+PLAIN = re.compile("[\t-\r -~\x85\xa0-\u024f\u2010-\u2027\u2030-\u205e]*")
+LETTERS, NUMBERS = "A-Za-zªµºÀ-ÖØ-öø-ɏ", "0-9²³¹¼½¾"
+PLAIN_SPLIT = re.compile(
+    rf" ?[{LETTERS}]+|'(?:[stmd]|re|ve|ll)| ?[{NUMBERS}]+| ?[^\s{LETTERS}{NUMBERS}]+|\s+(?!\S)|\s+")
 #: Words of more bytes contract many pairs in a round, or they would take a round for each.
 LONG_WORD = 64
 
 # ``spot`` is the word's number times 2**32 plus the position of a token's first byte.
 # A token that its left neighbour has taken in stays as a row without id.
+# The leftmost pair of minimum rank is the smallest number made of its rank and the places of both tokens, 6 bits each.
 CONTRACT_ONE = """
 with recursive state(spot, id) using key (spot) as (
     select spot, id from bytes
     union all
-    select spot, case when spot = pick.spot_ then pick.merged when spot = pick.gone then null else id end
+    select spot, case when (spot & 63) = ((pair >> 6) & 63) then pair >> 12 when (spot & 63) = (pair & 63) then null else id end
     from (select * from state where id is not null) s
     join (
-        select spot >> 32 as word, unnest(min({'merged': merged, 'spot_': spot, 'gone': next_spot}))
+        select spot >> 32 as word, min((merged::bigint << 12) + ((spot & 63) << 6) + (next_spot & 63)) as pair
         from (select spot, id, lead(id) over (order by spot) as next, lead(spot) over (order by spot) as next_spot
               from state where id is not null)
         join merges on first = id and second = next
@@ -111,16 +115,17 @@ class Codec:
         first, second, merged = (pa.array(c, pa.int32()) for c in zip(*merges))
         self.table("merges", first=first, second=second, merged=merged)
         self.table("vocabulary", id=pa.array(self.ranks.values(), pa.int32()), hex=[t.hex() for t in self.ranks])
-        self.pieces: dict[str, tuple[bytes, str, bytes]] = {}
+        #: By word: its ids as bytes, its ids as text, and the bytes decoded from them.
+        self.known: tuple[dict[str, bytes], dict[str, str], dict[str, bytes]] = ({}, {}, {})
 
     def table(self, name: str, **columns) -> None:
         self.db.register("given", pa.table(columns))
         self.db.execute(f"create or replace table {name} as select * from given")
         self.db.unregister("given")
 
-    def encode_words(self, words: list[bytes]) -> dict[bytes, np.ndarray]:
+    def encode_words(self, words: list[bytes]) -> dict[bytes, list[int]]:
         """The token ids of each distinct word.  A word that is a token itself stays whole."""
-        out = {w: np.array([self.ranks[w]], np.int32) for w in words if w in self.ranks}
+        out = {w: [self.ranks[w]] for w in words if w in self.ranks}
         rest = [w for w in dict.fromkeys(words) if w and w not in out]
         for part, query in (([w for w in rest if len(w) <= LONG_WORD], CONTRACT_ONE),
                             ([w for w in rest if len(w) > LONG_WORD], CONTRACT_MANY)):
@@ -131,38 +136,46 @@ class Codec:
                 spots = (np.repeat(np.arange(len(part)), lengths) << 32) + np.arange(len(content)) - starts
                 self.table("bytes", spot=spots, id=self.byte_ids[content])
                 got = self.db.execute(query).fetchnumpy()
-                cuts = np.searchsorted(got["spot"], np.arange(1, len(part)) << 32)
-                out.update(zip(part, np.split(np.asarray(got["id"], np.int32), cuts)))
+                cuts = np.searchsorted(got["spot"], np.arange(len(part) + 1) << 32).tolist()
+                ids = got["id"].tolist()
+                out.update((w, ids[a:b]) for w, a, b in zip(part, cuts, cuts[1:]))
         return out
 
-    def decode(self, lists: list[np.ndarray]) -> list[bytes]:
+    def decode(self, lists: list[list[int]]) -> list[bytes]:
         """The bytes of each list of token ids."""
         lengths = [len(x) for x in lists]
         if not sum(lengths):
             return [b""] * len(lists)
-        ids = np.concatenate(lists)
+        ids = np.fromiter(chain.from_iterable(lists), np.int32)
         self.table("tokens", list_number=np.repeat(np.arange(len(lists)), lengths), place=np.arange(len(ids)), id=ids)
         out = [b""] * len(lists)
         for number, hexed in self.db.execute(DECODE).fetchall():
             out[number] = bytes.fromhex(hexed)
         return out
 
-    def round_trips(self, texts: list[str]) -> Iterator[tuple[tuple[bytes, ...], tuple[str, ...], tuple[bytes, ...]]]:
-        """For each text, by piece: its ids as bytes, its ids as text, and the bytes decoded from them."""
-        if len(self.pieces) > MAX_PIECES:
-            self.pieces.clear()
-        split = [PIECE.findall(t) for t in texts]
-        self.learn(list(set(chain.from_iterable(split)) - self.pieces.keys()))
-        for pieces in split:
-            yield tuple(zip(*map(self.pieces.__getitem__, pieces))) or ((), (), ())
+    def round_trips(self, texts: list[str]) -> Iterator[tuple[Iterator[bytes], Iterator[str], Iterator[bytes]]]:
+        """For each text, by word: its ids as bytes, its ids as text, and the bytes decoded from them.
+
+        Read them before the next text's.
+        """
+        split = [(PLAIN_SPLIT if PLAIN.fullmatch(t) else SPLIT).findall(t) for t in texts]
+        used: set[str] = set()
+        used.update(*split)
+        if len(self.known[0]) > MAX_WORDS:  # frequent words are among these texts too
+            self.known = tuple({w: kept[w] for w in used if w in kept} for kept in self.known)
+        self.learn([w for w in used if w not in self.known[0]])
+        for words in split:
+            yield tuple(map(kept.__getitem__, words) for kept in self.known)
 
     def learn(self, new: list[str]) -> None:
-        """Encodes and decodes pieces that are not known yet."""
-        words = [[w.encode("utf-8", "replace") for w in SPLIT.findall(p)] for p in new]
-        ids = self.encode_words([w for ws in words for w in ws])
-        lists = [np.concatenate([ids[w] for w in ws]) for ws in words]
-        for piece, tokens, decoded in zip(new, lists, self.decode(lists)):
-            self.pieces[piece] = tokens.tobytes(), ",".join(map(str, tokens.tolist())), decoded
+        """Encodes and decodes words that are not known yet."""
+        content = [w.encode("utf-8", "replace") for w in new]
+        found = self.encode_words(content)
+        lists = [found[w] for w in content]
+        ids, names, decoded = self.known
+        ids.update((w, np.array(x, np.int32).tobytes()) for w, x in zip(new, lists))
+        names.update((w, ",".join(map(str, x))) for w, x in zip(new, lists))
+        decoded.update(zip(new, self.decode(lists)))
 
 
 @cache
@@ -201,7 +214,7 @@ def decode_tokens(docs: DataFrame, ranks: str, ids: str = "ids", into: str = "co
 
     @arrow_udf(BinaryType())
     def content(lists: pa.Array) -> pa.Array:
-        return pa.array(codec(ranks).decode([np.array(x.as_py() or [], np.int32) for x in lists]), pa.binary())
+        return pa.array(codec(ranks).decode([x.as_py() or [] for x in lists]), pa.binary())
 
     return docs.withColumn(into, content(F.col(ids)))
 
@@ -216,9 +229,10 @@ def round_trip_digests(docs: DataFrame, ranks: str, text: str = "text", into: st
     def digests(texts: pa.Array) -> pa.Array:
         counts, encoded, decoded = [], [], []
         for group in in_groups(texts):
-            for ids, names, content in codec(ranks).round_trips(group):
-                counts.append(sum(map(len, ids)) // 4)
-                encoded.append(sha256(",".join(names).encode()).hexdigest())
+            for _, names, content in codec(ranks).round_trips(group):
+                listed = ",".join(names)
+                counts.append(listed.count(",") + bool(listed))
+                encoded.append(sha256(listed.encode()).hexdigest())
                 decoded.append(sha256(b"".join(content)).hexdigest())
         return pa.StructArray.from_arrays([pa.array(counts, pa.int64()), pa.array(encoded, pa.string()),
                                            pa.array(decoded, pa.string())], names=DIGESTS.names)

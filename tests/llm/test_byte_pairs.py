@@ -5,7 +5,7 @@ from hashlib import sha256
 import pytest
 import tiktoken
 
-from hirescope.llm.byte_pairs import Codec, decode_tokens, document_round_trips, encode_texts
+from hirescope.llm.byte_pairs import PLAIN, Codec, decode_tokens, document_round_trips, encode_texts
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -48,3 +48,25 @@ def test_round_trip_over_tables(spark, tmp_path, ranks, library):
         assert rows[i].n_tokens == len(want)
         assert rows[i].ids_sha256 == sha256(",".join(map(str, want)).encode()).hexdigest()
         assert rows[i].decoded_sha256 == sha256((text or "").encode()).hexdigest()
+
+
+def test_frequent_words_stay_known_and_memory_is_bounded(ranks, library, monkeypatch):
+    monkeypatch.setattr("hirescope.llm.byte_pairs.MAX_WORDS", 100)
+    codec, learned = Codec(ranks), []
+    learn = codec.learn
+    monkeypatch.setattr(codec, "learn", lambda words: learned.extend(words) or learn(words))
+    for start in range(0, 1000, 50):
+        # Made-up words, each in one text only, beside a frequent one.
+        texts = [f"Common {''.join(chr(97 + int(d)) for d in str(i))}, Common" for i in range(start, start + 50)]
+        for text, (ids, names, content) in zip(texts, codec.round_trips(texts)):
+            assert ",".join(names) == ",".join(map(str, library.encode_ordinary(text)))
+            assert b"".join(content) == text.encode()
+        assert all(len(kept) <= 160 for kept in codec.known)
+    assert learned.count(" Common") == 1
+
+
+def test_plain_characters_have_the_librarys_ids(ranks, library):
+    characters = [chr(c) for c in range(0x2100) if PLAIN.fullmatch(chr(c))]
+    texts = [text for c in characters for text in (f"a{c} {c}", f" {c}a", f"1{c}{c}1", f"- {c}-", f"'{c}", f"{c}'s", f"  {c}  ")]
+    for text, (_, names, _) in zip(texts, Codec(ranks).round_trips(texts)):
+        assert ",".join(names) == ",".join(map(str, library.encode_ordinary(text))), text
