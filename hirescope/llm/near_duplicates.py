@@ -10,9 +10,9 @@
    not in pairs: the member that the largest groups share.  Their similarity is
    computed exactly on the shingle sets.
 4. Verified links make classes.  A text may resemble another one but not its leader,
-   so texts of different classes that share a key are compared too, if they also share
-   one of their rarest shingles, as similar texts must.  A passage that many texts have
-   in common is not rare, so it brings no pairs together.
+   so texts of different classes that share a key are compared too, if they differ from
+   a common leader in the same shingles, as similar texts then must.  A passage that many
+   texts have in common is no such difference, so it brings no pairs together.
 5. All links together make the final classes, whose smallest id names them.
 
 Defined results for odd input: texts without words have no shingles and are
@@ -117,12 +117,17 @@ def sketched(words: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays([pa.concat_arrays(bands), pa.concat_arrays(sets)], names=["bands", "shingles"])
 
 
+def similar(both: Column, a: Column, b: Column) -> Column:
+    """Whether sets of ``a`` and ``b`` shingles that have ``both`` in common are similar."""
+    return both >= SIMILARITY * (a + b - both)
+
+
 def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Adds whether the shingle sets of ``doc`` and ``leader`` are ``similar``."""
     joined = pairs.join(sets.withColumnRenamed("shingles", "a"), "doc")
     joined = joined.join(sets.select(F.col("doc").alias("leader"), F.col("shingles").alias("b")), "leader")
     both = F.size(F.array_intersect("a", "b"))
-    return joined.withColumn("similar", both >= SIMILARITY * (F.size("a") + F.size("b") - both)).drop("a", "b")
+    return joined.withColumn("similar", similar(both, F.size("a"), F.size("b"))).drop("a", "b")
 
 
 def with_leaders(members: DataFrame) -> DataFrame:
@@ -140,41 +145,50 @@ def with_leaders(members: DataFrame) -> DataFrame:
 
 
 def pairs_by_rare_shingles(members: DataFrame, sets: DataFrame) -> DataFrame:
-    """Pairs (doc, leader) of texts of different classes that share a band key and one of their rarest shingles.
+    """Pairs (doc, leader) that link texts of different classes sharing a band key, if anything does.
 
-    ``members`` has band, doc, n_shingles and the text's class so far, ``home``.  With
-    shingles ordered from rare to common, texts of a <= b shingles that are similar share
-    one among the first a - 2s/(1 + s) * a + 1 of the one and b - s * b + 1 of the other.
+    ``members`` has band, doc and the text's class so far, ``home``, named by a text.  All
+    texts of a key are described by their differences from one leader: the shingles they add
+    to it and those they lack.  Texts that resemble the leader are paired with it alone.  Any
+    others can only be similar if they share enough differences, so they meet through the
+    rarest of these.  What a whole group has in common is no difference and brings no pairs.
     """
-    each = sets.join(members.select("doc").distinct(), "doc", "left_semi").select(
-        "doc", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
-    shared = each.groupBy("shingle").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1")
-    held = each.join(shared, "shingle").groupBy("doc", "n").agg(
-        F.sort_array(F.collect_list(F.struct("texts", "shingle"))).alias("held"))
-
-    def prefix(share: float) -> Column:
-        # Shingles that no other text has come first and match nothing, so only the rest is kept.
-        alone = F.col("n") - F.size("held")
-        return F.greatest(F.lit(0), F.col("n") - F.ceil(share * F.col("n") - 1e-6) + 1 - alone).cast("int")
-
-    rare = held.select("doc", prefix(2 * SIMILARITY / (1 + SIMILARITY)).alias("short"), F.posexplode(
-        F.slice("held.shingle", F.lit(1), prefix(SIMILARITY))).alias("place", "shingle"))
-    keyed = members.select("band", "doc", "home", "n_shingles").join(rare, "doc").select(
-        "band", "shingle", "doc", "home", "n_shingles", (F.col("place") < F.col("short")).alias("first"))
-
-    # Texts of a key's largest class only meet texts of other classes, never each other.
-    largest = keyed.groupBy("band", "shingle", "home").agg(F.count(F.lit(1)).alias("n")).groupBy("band", "shingle").agg(
-        F.max_by("home", F.struct("n", "home")).alias("largest"), F.count(F.lit(1)).alias("classes")).where("classes > 1")
-    keyed = checkpointed(keyed.join(largest.drop("classes"), ["band", "shingle"]), 5_000_000)
+    leaders = members.groupBy("band", "home").agg(F.count(F.lit(1)).alias("n")).groupBy("band").agg(
+        F.max_by("home", F.struct("n", "home")).alias("leader"))
+    met = members.join(leaders, "band").select("doc", "home", "leader").distinct()
+    met = met.join(sets.withColumnRenamed("shingles", "a"), "doc").join(
+        sets.select(F.col("doc").alias("leader"), F.col("shingles").alias("b")), "leader")
+    added, lacking = F.array_except("a", "b"), F.array_except("b", "a")
+
+    # Texts a and b are similar if ratio * (shared differences) >= cost of a + cost of b - free.
+    ratio = (1 + SIMILARITY) / SIMILARITY
+    met = checkpointed(met.select(
+        "leader", "doc", "home", similar(F.size("a") - F.size(added), F.size("a"), F.size("b")).alias("near"),
+        (F.size(added) + (ratio - 1) * F.size(lacking)).alias("cost"), ((ratio - 2) * F.size("b")).alias("free"),
+        F.concat(added, lacking).alias("differences")), 50_000)
+
+    # A difference that only one class has is shared by no pair.  Texts of the largest class
+    # with a difference only meet texts of other classes, never each other.
+    each = met.withColumn("shingle", F.explode("differences")).drop("differences")
+    shared = each.groupBy("leader", "shingle", "home").agg(F.count(F.lit(1)).alias("n")).groupBy("leader", "shingle").agg(
+        F.sum("n").alias("texts"), F.max_by("home", F.struct("n", "home")).alias("largest"),
+        F.count(F.lit(1)).alias("classes")).where("classes > 1").drop("classes")
+    text = ["leader", "doc", "home", "near", "cost", "free"]
+    held = each.join(shared, ["leader", "shingle"]).groupBy(*text).agg(
+        F.sort_array(F.collect_list(F.struct("texts", "shingle", "largest")), asc=False).alias("held"))
+    # A pair's rarest shared difference is followed by all its others, so enough must be left there.
+    keyed = held.select(*text, F.posexplode("held").alias("left", "one")).select(
+        *text, "one.shingle", "one.largest", (F.col("left") + 1).alias("left"))
+    enough = F.when(F.col("near"), ratio * F.col("left") >= F.col("cost") - 1e-6).otherwise(
+        (ratio - 1) * F.col("left") >= F.col("cost") - F.col("free") - 1e-6)
+    keyed = checkpointed(keyed.where(enough), 5_000_000)
     a, b = keyed.where("home <> largest").alias("a"), keyed.alias("b")
     once = (F.col("b.home") == F.col("b.largest")) | (F.col("a.doc") < F.col("b.doc"))
-    sizes = (F.col("a.n_shingles"), F.col("b.n_shingles"))
-    in_prefix = F.when(sizes[0] < sizes[1], F.col("a.first")).when(sizes[0] > sizes[1], F.col("b.first")).otherwise(
-        F.col("a.first") | F.col("b.first"))
-    return a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.shingle") == F.col("b.shingle"))
-                  & (F.col("a.home") != F.col("b.home")) & once & in_prefix
-                  & (F.least(*sizes) >= SIMILARITY * F.greatest(*sizes))).select(
-        F.col("b.doc").alias("doc"), F.col("a.doc").alias("leader")).distinct()
+    pairs = a.join(b, (F.col("a.leader") == F.col("b.leader")) & (F.col("a.shingle") == F.col("b.shingle"))
+                   & (F.col("a.home") != F.col("b.home")) & once & ~(F.col("a.near") & F.col("b.near"))
+                   & (ratio * F.least("a.left", "b.left") >= F.col("a.cost") + F.col("b.cost") - F.col("a.free") - 1e-6))
+    return pairs.select(F.col("b.doc").alias("doc"), F.col("a.doc").alias("leader")).unionByName(
+        met.where("near and home <> leader").select("doc", "leader")).distinct()
 
 
 def leader_links(members: DataFrame, sets: DataFrame) -> DataFrame:

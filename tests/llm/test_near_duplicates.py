@@ -126,3 +126,22 @@ def test_texts_around_a_common_passage_are_not_compared_in_pairs(spark):
         assert {(i, i) for i in range(10)} <= found
         counts.append(len(found))
     assert counts[1] <= 2 * counts[0] + 10
+
+
+def test_texts_just_outside_a_large_class_are_not_compared_with_each_member(spark):
+    """Texts that resemble no member of a class are few candidates; those that resemble one member only find it."""
+    def changed(words, *places):
+        return [f"n{rng.integers(10**9)}" if i in places else w for i, w in enumerate(words)]
+
+    rng, base = np.random.default_rng(9), [f"b{i}" for i in range(150)]
+    for size in (50, 150):
+        close = [changed(base, 5 + i % 30, 45 + i % 30) for i in range(size)]
+        apart = [changed(base, *(5 + i * 7 % 30 + x for x in (0, 30, 70, 100))) for i in range(size)]
+        linked = [changed(w, 65 + i, 95 + i) for i, w in enumerate(close[:10])]
+        sets = [sorted({hash(tuple(w[i:i + 5])) % 2**31 for i in range(146)}) for w in (base, *close, *apart, *linked)]
+        members = spark.createDataFrame([(1, i, i if i > size else 0, len(s)) for i, s in enumerate(sets)],
+                                        "band long, doc long, home long, n_shingles int")
+        found = {frozenset(r) for r in pairs_by_rare_shingles(
+            members, spark.createDataFrame(list(enumerate(sets)), "doc long, shingles array<int>")).collect()}
+        assert {frozenset((1 + i, 1 + 2 * size + i)) for i in range(10)} <= found
+        assert len(found) <= 10 + size // 5
