@@ -7,7 +7,7 @@ import pytest
 
 from builders import tables, ts
 from hirescope.plans import incremental, quality
-from hirescope.schema import open_tables
+from hirescope.schema import Tables, open_tables
 
 SINCE = ts(2024, 6, 1)
 NEW = {"created_at": ts(2024, 6, 2)}
@@ -64,6 +64,36 @@ def test_hire_for_an_old_requisition(spark):
     assert changed(tables(spark, **base(reqs=[role], apps=[app])))["dq_filled_requisitions_have_at_least_one_hire"] == (0, 1)
 
 
+def test_history_is_scanned_for_touched_rows_only_and_not_for_each_rule(spark):
+    t = tables(spark, **base(cands=[{}, NEW], stages=[{"stage_order": 2, "entered_at": ts(2024, 2, 1), **NEW}]))
+    scans = {}
+
+    def counted(name, df):
+        scans[name] = read = spark.sparkContext.accumulator(0)
+
+        def reading(row):
+            read.add(1)
+            return row
+
+        return spark.createDataFrame(df.rdd.map(reading), df.schema)
+
+    assert changes(Tables(*[counted(*x) for x in t.by_name().items()]))["dq_no_orphan_stages"] == (0, 0)
+    # Once for the new rows and once for those of touched applications; candidates also once for each rule on equal texts.
+    assert scans["pipeline_stages"].value == 2 * t.stages.count()
+    assert scans["candidates"].value == 5 * t.cands.count()
+
+
+def test_missing_keys_texts_and_creation_times(spark):
+    """Rows without a creation time are new, and missing texts are equal to each other."""
+    nameless = {"first_name": None, "phone": "1"}
+    assert changed(tables(spark, **base(cands=[nameless, {**nameless, "created_at": None}]))) == {
+        "dq_no_duplicate_candidates_by_name_phone": (1, 0)}
+    lost = {"application_id": None, "entered_at": ts(2024, 1, 3)}
+    assert changed(tables(spark, **base(stages=[lost, {**lost, **NEW}]))) == {
+        "dq_no_orphan_stages": (1, 0), "dq_stage_chronological_within_application": (1, 0),
+        "dq_stage_order_unique_per_application": (1, 0)}
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_changes_match_full_validation(spark, data_root, folder):
     """By counts for every rule, and by keys for the rules whose keys compare exactly."""
