op8_vector_search: add up exact scores only for pairs that may be nearest

Symptom: Comparing blocks of vectors took most of the search's CPU time, nearly all of it in Python.
Evidence: On 0.02 GB of vectors Python used 1340 CPU seconds a GB; the stage that compares blocks took 29 s of task time. It added up every pair component by component and sorted all scores of each query.
Fix: A matrix product now finds the few rows that can be among a query's nearest, within its rounding error, and only their scores are added up exactly and sorted. Copies of a vector are compared once.
Effect: at 0.6 GB of input CPU 267 -> 192 s, shuffle 0.14 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 9 -> 4 s, peak JVM execution memory of a task 106 -> 106 MB; at 6 GB of input CPU 8205 -> 1281 s, shuffle 9.51 -> 9.51 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 61 -> 16 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 0.6 GB of input CPU 234 -> 165 s, shuffle 0.11 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 7 -> 3 s, peak JVM execution memory of a task 106 -> 106 MB.

@@ -163,25 +163,54 @@ def routed(router: Router | None, vector: Column) -> Column:
     return ranks(vector)
 
 
-def block_nearest(queries: pa.Table, rows: pa.Table) -> pa.Table:
-    """The nearest of a block of rows for each of a block of queries.
+def pair_scores(q: np.ndarray, x: np.ndarray, asks: np.ndarray, row: np.ndarray) -> np.ndarray:
+    """Inner products of rows of ``q`` and of ``x``, given by their numbers; a pair that comes repeatedly is computed once.
 
     Products are added in component order, so equal vectors get equal scores in any block.
     """
+    pairs, pair = np.unique(asks * len(x) + row, return_inverse=True)
+    asks, row = np.divmod(pairs, len(x))
+    scores = np.zeros(len(pairs))
+    for a, b in zip(q.T, x.T):
+        scores += a[asks] * b[row]
+    return scores[pair]
+
+
+def may_be_nearest(q: np.ndarray, x: np.ndarray, rough: np.ndarray) -> np.ndarray:
+    """Where ``rough``, the scores from a matrix product, leaves open whether a row is one of the ``NEAREST``.
+
+    Its rounding depends on the shape of the block, so a row stays if it is as good as the
+    last of the nearest within the rounding of both.
+    """
+    if rough.shape[1] <= NEAREST:
+        return np.ones_like(rough, bool)
+    last = np.partition(rough, -NEAREST, axis=1)[:, -NEAREST]
+    largest = q.shape[1] * np.abs(q).max() * np.abs(x).max()
+    rounding = 2 * q.shape[1] * np.finfo(float).eps * largest + np.finfo(float).tiny
+    return ~(rough < (last - 2 * rounding)[:, None])
+
+
+def block_nearest(queries: pa.Table, rows: pa.Table) -> pa.Table:
+    """The nearest of a block of rows for each of a block of queries."""
     names = ["query_id", "vec_id", "score"]
+    found = [pa.table([pa.array([], t) for t in (pa.int64(), pa.int64(), pa.float64())], names=names)]
     if not queries.num_rows or not rows.num_rows:
-        return pa.table([pa.array([], t) for t in (pa.int64(), pa.int64(), pa.float64())], names=names)
+        return found[0]
     rows = rows.sort_by("vec_id")
     q, x = (matrix(t["vector"].combine_chunks()) for t in (queries, rows))
     q_ids, x_ids = queries["query_id"].to_numpy(), rows["vec_id"].to_numpy()
-    scores = np.zeros((len(q), len(x)))
-    for a, b in zip(q.T, x.T):
-        scores += a[:, None] * b
-    scores[q_ids[:, None] == x_ids] = -np.inf
-    best = np.argsort(-scores, axis=1, kind="stable")[:, :NEAREST]
-    found = np.take_along_axis(scores, best, axis=1)
-    real = found > -np.inf
-    return pa.table([np.repeat(q_ids, real.sum(axis=1)), x_ids[best][real], found[real]], names=names)
+    kinds, kind = np.unique(x, axis=0, return_inverse=True)  # copies of a vector are compared once
+    for start in range(0, len(q), 100):  # in small blocks, so that their scores take little memory
+        some, ids = q[start:start + 100], q_ids[start:start + 100]
+        others = ids[:, None] != x_ids
+        rough = np.where(others, (some @ kinds.T)[:, kind], -np.inf)
+        asks, row = np.nonzero(others & may_be_nearest(some, kinds, rough))
+        scores = pair_scores(some, kinds, asks, kind[row])
+        order = np.lexsort((row, -scores, asks))
+        rank = np.arange(len(asks)) - np.searchsorted(asks, asks)  # pairs are in order of their query before and after
+        best = order[(rank < NEAREST) & (scores[order] > -np.inf)]
+        found.append(pa.table([ids[asks[best]], x_ids[row[best]], scores[best]], names=names))
+    return pa.concat_tables(found)
 
 
 def nearest_vectors(vectors: DataFrame, queries: Column, key: str = "vec_id", vector: str = "embedding") -> DataFrame:

@@ -1,9 +1,11 @@
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from hirescope.llm import vector_search
 from hirescope.llm.vector_search import balanced_partitions, embedding_neighbours, nearest_vectors, neighbour_graph
 
 
@@ -23,6 +25,43 @@ def test_partitions_are_balanced_and_keep_neighbours():
     assert (part[graph] == part[:, None]).mean() > 0.7
 
 
+def block(name, ids, vectors):
+    return pa.table({name: pa.array(ids, pa.int64()), "vector": pa.array(list(vectors), pa.list_(pa.float64()))})
+
+
+@pytest.mark.parametrize("kind", ["different", "copies", "whole numbers", "repeated ids", "few rows"])
+def test_blocks_are_compared_exactly(kind):
+    """Scores are sums in component order, to the last bit; equal scores are ordered by id."""
+    rng = np.random.default_rng(2)
+    q, x = rng.normal(size=(130, 24)), rng.normal(size=(12 if kind == "few rows" else 500, 24))
+    ids = rng.permutation(len(x))
+    if kind == "copies":
+        x[::2], q[:9] = x[0], x[0]
+    elif kind == "whole numbers":
+        q, x = np.round(q), np.round(x)
+    elif kind == "repeated ids":
+        ids = ids // 30
+    expected = []
+    for i, query in enumerate(q):
+        scores = np.zeros(len(x))
+        for a, b in zip(query, x.T):
+            scores += a * b
+        order = [j for j in np.lexsort([ids, -scores]) if ids[j] != i]
+        expected += [(i, ids[j], scores[j]) for j in order[:20]]
+    got = vector_search.block_nearest(block("query_id", range(len(q)), q), block("vec_id", ids, x))
+    assert sorted(zip(*[c.to_pylist() for c in got.columns])) == sorted(expected)
+
+
+def test_only_pairs_that_may_be_nearest_are_added_up(monkeypatch):
+    compared = []
+    pair_scores = vector_search.pair_scores
+    monkeypatch.setattr(vector_search, "pair_scores", lambda q, x, asks, row: compared.append(len(asks)) or pair_scores(q, x, asks, row))
+    rng = np.random.default_rng(3)
+    vectors = rng.normal(size=(1000, 24))
+    vector_search.block_nearest(block("query_id", range(200), vectors[:200]), block("vec_id", range(1000), vectors))
+    assert sum(compared) == 200 * 20
+
+
 def test_recall_on_real_vectors(spark, data_root):
     tables = os.path.join(data_root, "sf0.1")
     found = embedding_neighbours(spark, tables).toPandas()
