dq_stage_chronological_within_application: shuffle one row per block of places

Symptom: The check of stage order shuffled more data than the stage table takes on disk.
Evidence: On 0.08 GB it wrote and read 89 MB of shuffle data in 2,707,826 rows. Each stage row was sent twice, for its own place and the place before, and was sorted before grouping.
Fix: Rows are grouped by key and block of eight places, so partial aggregates combine an application's stages before the shuffle and no sort is needed. Long keys are still spread over tasks.
Effect: at 1 GB of input CPU 250 -> 174 s, shuffle 0.93 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 12 -> 6 s, peak JVM execution memory of a task 403 -> 218 MB; at 6 GB of input CPU 685 -> 338 s, shuffle 5.56 -> 2.22 GB, spill 0.00 -> 0.00 GB, read 1.44 -> 1.44 GB, longest task 16 -> 6 s, peak JVM execution memory of a task 537 -> 336 MB; with hot keys, at 1 GB of input CPU 282 -> 161 s, shuffle 0.82 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 12 -> 5 s, peak JVM execution memory of a task 403 -> 189 MB.

@@ -158,23 +158,32 @@ def duplicate_groups(df: DataFrame, keys: Mapping[str, str | Column], count_name
     return out.select(*keys.keys(), count_name)
 
 
-def sequence_violations(df: DataFrame, key: str, position: str, order: Sequence[str | Column]) -> DataFrame:
+def sequence_violations(df: DataFrame, key: str, position: str, order: Sequence[str | Column], places: int = 8) -> DataFrame:
     """Distinct keys whose positions are not 1, 2, ..., n in the order given by ``order``.
 
-    Each row meets the row at the next position: it counts for its own place and, as a
-    successor, for the place before.  A key is in order exactly if every place from 1 on
-    that has a successor holds one row, which is not after its successor.  Rows are
-    grouped by key and place, so a key with very many rows is spread over all tasks.
+    A key is in order exactly if every place from 1 on that has a successor holds one row,
+    which is not after its successor.  Rows are grouped by key and block of ``places``
+    places, with the first place of the next block.  So partial aggregates leave one row per
+    block to shuffle, and a key with very many rows is spread over all tasks.
     """
-    when = F.struct(*_cols(order))
-    none = F.when(F.lit(False), when)
-    places = df.select(key, F.explode(F.array(
-        F.struct(F.col(position).cast("long").alias("place"), F.lit(1).alias("held"), when.alias("here"), none.alias("next")),
-        F.struct((F.col(position).cast("long") - 1).alias("place"), F.lit(0).alias("held"), none.alias("here"), when.alias("next")),
-    )).alias("_p")).select(key, "_p.*")
-    met = places.groupBy(key, "place").agg(F.sum("held").alias("held"), F.max("here").alias("here"), F.min("next").alias("next"))
-    wrong = F.when(F.col("place") >= 1, (F.col("held") != 1) | F.coalesce(F.col("here") > F.col("next"), F.lit(False)))
-    return met.where(wrong.otherwise(F.col("place").isNull() | (F.col("held") > 0))).select(key).distinct()
+    # Places count from 0 here; a row without a position stands before the first.
+    place = F.coalesce(F.col(position).cast("long"), F.lit(0)) - 1
+    block = place - F.pmod(place, F.lit(places))
+    opens_next = (place == block) & (place > 0)
+    names = [f"_o{i}" for i in range(len(order))]
+    rows = df.select(F.col(key), place.alias("_place"), *[c.alias(n) for c, n in zip(_cols(order), names)], F.explode(
+        F.when(opens_next, F.array(block - places, block)).otherwise(F.array(block))).alias("_block"))
+    here = [F.col("_place") - F.col("_block") == i for i in range(places + 1)]
+    # Where a place holds one row, the maximum of each column is that row's value.
+    met = rows.groupBy(key, "_block").agg(
+        *[F.count_if(h).alias(f"_held{i}") for i, h in enumerate(here)],
+        *[F.max(F.when(h, F.col(n))).alias(f"{n}_{i}") for i, h in enumerate(here) for n in names])
+    held = [F.col(f"_held{i}") for i in range(places + 1)]
+    when = [F.struct(*[F.col(f"{n}_{i}") for n in names]) for i in range(places + 1)]
+    wrong = F.col("_block") < 0
+    for i in range(places):
+        wrong = wrong | (held[i] > 1) | ((held[i + 1] > 0) & ((held[i] == 0) | (when[i] > when[i + 1])))
+    return met.where(wrong).select(key).distinct()
 
 
 def latest_rows(df: DataFrame, key: str, order: str) -> DataFrame:

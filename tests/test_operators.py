@@ -75,6 +75,53 @@ def test_sequence_violations_match_numbering_the_rows(spark):
     assert sorted(got) == sorted(expected) and 50 < len(got) < 298
 
 
+def test_sequence_violations_of_long_and_odd_keys(spark):
+    """Gaps, repeats and swaps anywhere in a key, and missing keys, positions and times, which come first."""
+    rnd = random.Random(5)
+    rows, expected = [], set()
+    for app in [None, *range(400)]:
+        own = [[p, p // 3 + 1, p] for p in range(1, rnd.randint(2, 36))]
+        change = rnd.choice(["none", "gap", "repeat", "swap", "no position", "no first time", "no last time"])
+        at = rnd.randrange(len(own))
+        if change == "gap":
+            own[at][0] = len(own) + 1
+        elif change == "repeat":
+            own.append(list(own[at]))
+        elif change == "swap":
+            own[at][0], own[0][0] = own[0][0], own[at][0]
+        elif change == "no position":
+            own[at][0] = None
+        elif change != "none":
+            own[0 if change == "no first time" else -1][1] = None
+        numbered = sorted(own, key=lambda r: (r[1] or 0, r[2]))
+        if [r[0] for r in numbered] != list(range(1, len(own) + 1)):
+            expected.add(app)
+        rows += [(app, *r) for r in own]
+    rnd.shuffle(rows)
+    df = spark.createDataFrame(rows, "app long, pos int, t long, id long")
+    got = [r[0] for r in sequence_violations(df, "app", "pos", ["t", "id"]).collect()]
+    assert len(got) == len(set(got)) and set(got) == expected and 100 < len(got) < 390
+    assert sequence_violations(df.where("false"), "app", "pos", ["t", "id"]).count() == 0
+
+
+def test_sequence_violations_shuffle_one_row_per_short_key(spark):
+    df = spark.range(0, 4000, 1, 2).selectExpr("id div 4 as app", "int(id % 4) + 1 as pos", "id as t", "id")
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # so that the plan that ran can be read
+    try:
+        found = sequence_violations(df, "app", "pos", ["t", "id"])
+        assert found.collect() == []
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    plans, shuffled = [found._jdf.queryExecution().executedPlan()], 0
+    while plans:
+        plan = plans.pop()
+        if plan.metrics().contains("shuffleRecordsWritten"):
+            shuffled += plan.metrics().apply("shuffleRecordsWritten").value()
+        plans += [plan.children().apply(i) for i in range(plan.children().size())]
+    assert shuffled == 1000
+
+
 def test_bucketed_quantiles_match_sorting(spark):
     rnd = random.Random(9)
     rows = [(g, rnd.randint(-500, 50_000) / 100) for g in range(20) for _ in range(rnd.randint(1, 400))]
